@@ -47,17 +47,22 @@ def top_with_ties(df: DataFrame, metric: str) -> DataFrame:
 def global_sequence(df: DataFrame, order: Sequence[str], name: str, partitions: int | None = None) -> DataFrame:
     """Number all rows 1..N in ascending ``order`` without a single-task window.
 
-    Rows are range-partitioned and sorted on ``order``; each partition's row
+    Rows are range-partitioned and sorted on ``order`` and their in-partition
+    position is saved to the shared checkpoint folder; each partition's row
     count is summed into an offset (one small row per partition, broadcast),
     and a row's number is its partition offset plus its position.  Rows equal
     on ``order`` take consecutive numbers in any order.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The position id depends on the physical layout, so it is computed once
+    # and saved with a reliable checkpoint before it is used twice; adaptive
+    # re-planning of later joins can then never shift it.
     ordered = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftrightunsigned("_mid", 33))
+        .checkpoint(eager=True)
     )
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
