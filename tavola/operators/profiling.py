@@ -163,10 +163,10 @@ def pairwise_corr(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     aggs = []
     for k, (a, b) in enumerate(pairs):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs += [
-            F.count_if(both).alias(f"_n{k}"),
-            F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"_r{k}"),
-        ]
+        x, y = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
+        # Pearson r over complete pairs; a constant column gives NULL instead of a division error.
+        r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+        aggs += [F.count_if(both).alias(f"_n{k}"), r.alias(f"_r{k}")]
     agg = df.agg(*aggs)
     rows = [[F.lit(a), F.lit(b), F.col(f"_n{k}"), F.col(f"_r{k}")] for k, (a, b) in enumerate(pairs)]
     return _long(agg, rows, ["col_a", "col_b", "n", "corr"])
