@@ -15,7 +15,7 @@ topping lookups on order lines use a one-row map built from the toppings table
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.functions.text import (
@@ -53,15 +53,19 @@ RUN_COLUMNS = ["runner_id", "pickup_time", "distance_km", "duration_min", "cance
 # --------------------------------------------------------------------------
 
 def refine_runs(raw_runs: DataFrame) -> DataFrame:
-    """One typed row per order from the raw runner feed (re-sent copies collapse)."""
-    return raw_runs.select(
+    """One typed row per order from the raw runner feed.
+
+    Re-sent rows are exact copies, so they collapse with a hash ``distinct``
+    on the raw columns (rows of one order_id are copies by the feed's contract).
+    """
+    return raw_runs.distinct().select(
         "order_id",
         "runner_id",
         parse_timestamp("pickup_time").alias("pickup_time"),
         parse_number("distance", "km").alias("distance_km"),
         digits_to_int("duration").alias("duration_min"),
         canonical_choice("cancellation", KNOWN_CANCELLATIONS).alias("cancellation"),
-    ).dropDuplicates(["order_id"])
+    )
 
 
 def refine_orders(raw_orders: DataFrame) -> DataFrame:
@@ -418,11 +422,11 @@ def ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_report(lines_df: DataFrame, ratings_df: DataFrame) -> DataFrame:
     """One row per delivered pizza with rating, times, order size and speed."""
-    dl = delivered(lines_df)
-    sizes = lines_df.groupBy("order_id").agg(F.count(F.lit(1)).alias("total_number_pizza"))
+    # Lines come from a join on order_id, so the per-order count needs no further shuffle.
+    sized = lines_df.withColumn("total_number_pizza", F.count(F.lit(1)).over(Window.partitionBy("order_id")))
     return (
-        dl.join(ratings_df, "order_id", "left")
-        .join(sizes, "order_id", "left")
+        delivered(sized)
+        .join(ratings_df, "order_id", "left")
         .select(
             "customer_id",
             "order_id",
