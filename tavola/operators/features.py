@@ -9,6 +9,7 @@ task retries.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -118,7 +119,16 @@ def sample_n(df: DataFrame, n: int, id_col: str, seed: int = 0) -> DataFrame:
     ever holds the sample.
     """
     ranked = df.withColumn("_h", key_hash(id_col, seed=seed))
-    numbered = global_sequence(ranked, ["_h", id_col], "_rank")
+    total = df.count()
+    if n >= total:
+        return df
+    # The hash is uniform on [0, 2^32): keep only rows under a threshold that
+    # leaves a wide margin above n, and fall back to all rows if it is short.
+    share = min(1.0, (n + 10 * math.sqrt(n) + 1000) / total)
+    candidates = ranked.filter(F.col("_h") < F.lit(int(share * 2**32)))
+    if share >= 1.0 or candidates.count() < n:
+        candidates = ranked
+    numbered = global_sequence(candidates, ["_h", id_col], "_rank")
     return numbered.filter(F.col("_rank") <= n).drop("_h", "_rank")
 
 

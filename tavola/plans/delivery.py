@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.functions.text import (
-    all_integers,
     canonical_choice,
     digits_to_int,
     int_list,
@@ -858,3 +857,41 @@ SELECT order_id, customer_id, pizza_id, exclusions, extras, order_time,
   list_filter([CASE WHEN bad_p THEN 'pizza_id' END, CASE WHEN bad_x THEN 'exclusions' END,
                CASE WHEN bad_e THEN 'extras' END], lambda x: x IS NOT NULL) AS reasons
 FROM f WHERE bad_p OR bad_x OR bad_e"""
+
+
+def runner_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per runner and order week (Friday start, year in the key): orders, deliveries, mean speed and pickup wait.
+
+    The week of an order is that of its order time; waits follow the
+    per-order truncated mean of the pickup-wait question.
+    """
+    lines_df = _lines(spark, base_dir)
+    per_order = lines_df.groupBy("order_id", "runner_id").agg(
+        F.min("order_time").alias("order_time"),
+        F.min("cancellation").alias("cancellation"),
+        F.min("distance_km").alias("distance_km"),
+        F.min("duration_min").alias("duration_min"),
+        F.sum(minute_boundaries("order_time", "pickup_time")).alias("_s"),
+        F.count("pickup_time").alias("_c"),
+    ).withColumn("wait", F.expr("_s div _c"))
+    week = F.year("order_time").alias("year"), week_number(F.to_date("order_time")).alias("week_num")
+    return per_order.groupBy("runner_id", *week).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("cancellation").isNull()).alias("delivered_orders"),
+        F.avg(F.when(F.col("cancellation").isNull(), speed_kmh())).alias("avg_speed_km_per_hour"),
+        F.expr("sum(wait) div count(wait)").alias("avg_pickup_min"),
+    )
+
+
+RUNNER_WEEKLY_SQL = _LINES_WITH + f"""
+, per_order AS (
+  SELECT order_id, runner_id, min(order_time) AS order_time, min(cancellation) AS cancellation,
+         min(distance_km) AS distance_km, min(duration_min) AS duration_min,
+         CAST(trunc(sum({_sql_minutes('order_time', 'pickup_time')}) / count(pickup_time)) AS BIGINT) AS wait
+  FROM lines GROUP BY order_id, runner_id)
+SELECT runner_id, CAST(year(order_time) AS INTEGER) AS year,
+  CAST(floor((dayofyear(order_time) - 1 + ((dayofweek(date_trunc('year', order_time)) - 5 + 7) % 7)) / 7) + 1 AS INTEGER) AS week_num,
+  count(*) AS orders, count(*) FILTER (WHERE cancellation IS NULL) AS delivered_orders,
+  avg(CASE WHEN cancellation IS NULL THEN {_SPEED_SQL} END) AS avg_speed_km_per_hour,
+  CAST(trunc(sum(wait) / count(wait)) AS BIGINT) AS avg_pickup_min
+FROM per_order GROUP BY 1, 2, 3"""

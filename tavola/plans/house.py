@@ -55,12 +55,7 @@ def prepare(houses: DataFrame, seed: int = 0) -> DataFrame:
     df = ordinal_encode(df, {k: v for k, v in SCALES.items() if k in present})
     text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string" and f.name != "split"]
     numeric = [c for c in df.columns if c not in text and c not in (ID, TARGET, "split")]
-    indicators = []
-    names = []
-    for c in text:
-        for v in vocabulary(df, c):
-            indicators.append(F.when(F.col(c) == v, F.lit(1.0)).otherwise(F.lit(0.0)))
-            names.append(f"{c}_{v}")
+    indicators = [F.when(F.col(c) == v, F.lit(1.0)).otherwise(F.lit(0.0)) for c in text for v in vocabulary(df, c)]
     feats = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in numeric] + indicators
     return df.select(ID, "split", F.col(TARGET).cast("double").alias("label"), F.array(*feats).alias("features"))
 

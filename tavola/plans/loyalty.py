@@ -318,3 +318,23 @@ SELECT s.customer_id, CAST(sum(m.price) AS BIGINT) AS total_sales, count(DISTINC
   min(s.order_date) AS first_visit, max(s.order_date) AS last_visit
 FROM diner_sales s LEFT JOIN diner_menu m ON s.product_id = m.product_id
 LEFT JOIN diner_members b ON s.customer_id = b.customer_id GROUP BY s.customer_id"""
+
+
+def monthly_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spend, visit days and points per customer per calendar month, split by membership at the time."""
+    flagged = _flagged(spark, base_dir).withColumn("month", F.trunc("order_date", "month"))
+    per_day = flagged.groupBy("customer_id", "month", "member", "order_date").agg(
+        F.sum("price").cast("bigint").alias("_spend"), F.sum(points_expr()).alias("_score")
+    )
+    return per_day.groupBy("customer_id", "month", "member").agg(
+        F.sum("_spend").alias("total_sales"),
+        F.count(F.lit(1)).alias("visited_days"),
+        F.coalesce(F.sum("_score"), F.lit(0)).cast("bigint").alias("total_score"),
+    )
+
+
+MONTHLY_SPEND_SQL = f"""
+SELECT customer_id, date_trunc('month', order_date)::DATE AS month, member,
+  CAST(sum(price) AS BIGINT) AS total_sales, count(DISTINCT order_date) AS visited_days,
+  CAST(coalesce(sum(CAST(price AS BIGINT) * CASE WHEN product_name = 'sushi' THEN 20 ELSE 10 END), 0) AS BIGINT) AS total_score
+FROM ({_FLAGGED_SQL}) GROUP BY 1, 2, 3"""

@@ -89,3 +89,38 @@ DRIVER_SEASON_SQL = """
 SELECT series, season, driver, count(*) AS races, count(*) FILTER (WHERE grid = 1) AS poles,
        count(*) FILTER (WHERE podium = 1) AS wins, count(*) FILTER (WHERE podium BETWEEN 1 AND 3) AS top3, min(podium) AS best_finish
 FROM (SELECT DISTINCT * FROM race_results) GROUP BY 1, 2, 3"""
+
+
+def circuit_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per (trimmed) circuit, the driver(s) with the most poles and the most wins; ties kept.
+
+    Counts are per (circuit, driver) over all series and seasons with exact
+    repeats removed; the maxima are taken over these small aggregated rows.
+    """
+    from tavola.operators.relational import modes_per_group
+
+    counts = (
+        _results(spark, base_dir)
+        .distinct()
+        .groupBy(F.trim("circuit_id").alias("circuit_id"), "driver")
+        .agg(F.count_if(F.col("grid") == 1).alias("n_poles"), F.count_if(F.col("podium") == 1).alias("n_wins"))
+    )
+    poles_top = modes_per_group(counts.filter(F.col("n_poles") > 0), ["circuit_id"], "n_poles").select(
+        "circuit_id", F.lit("poles").alias("record"), "driver", F.col("n_poles").alias("n")
+    )
+    wins_top = modes_per_group(counts.filter(F.col("n_wins") > 0), ["circuit_id"], "n_wins").select(
+        "circuit_id", F.lit("wins").alias("record"), "driver", F.col("n_wins").alias("n")
+    )
+    return poles_top.unionByName(wins_top)
+
+
+CIRCUIT_RECORDS_SQL = """
+WITH c AS (
+  SELECT trim(circuit_id) AS circuit_id, driver, count(*) FILTER (WHERE grid = 1) AS n_poles,
+         count(*) FILTER (WHERE podium = 1) AS n_wins
+  FROM (SELECT DISTINCT * FROM race_results) GROUP BY 1, 2)
+SELECT circuit_id, 'poles' AS record, driver, n_poles AS n FROM c
+WHERE n_poles > 0 AND n_poles = (SELECT max(n_poles) FROM c c2 WHERE c2.circuit_id = c.circuit_id)
+UNION ALL
+SELECT circuit_id, 'wins', driver, n_wins FROM c
+WHERE n_wins > 0 AND n_wins = (SELECT max(n_wins) FROM c c2 WHERE c2.circuit_id = c.circuit_id)"""

@@ -21,6 +21,7 @@ from tavola.operators.models import boosted, fit_ols, lasso, regression_metrics,
 from tavola.operators.profiling import fit_line
 from tavola.plans.rentals import drop_outliers, listings, model_rows
 from tavola.session import model_location, table_location
+from tavola.sources import publish
 from tavola.sources.tables import read_table, write_table
 
 CATEGORICAL = ["type", "interior", "neighborhood"]
@@ -40,8 +41,10 @@ def fit_encoder(rows: DataFrame) -> PipelineModel:
     stages = [
         StringIndexer(inputCols=CATEGORICAL, outputCols=[f"_idx_{c}" for c in CATEGORICAL],
                       handleInvalid="keep", stringOrderType="alphabetAsc"),
+        # The indexer's last index is its bucket for NULL and unseen values; dropping the
+        # last category leaves one slot per vocabulary entry and all zeros for that bucket.
         OneHotEncoder(inputCols=[f"_idx_{c}" for c in CATEGORICAL], outputCols=[f"_vec_{c}" for c in CATEGORICAL],
-                      dropLast=True, handleInvalid="keep"),
+                      dropLast=True),
         SQLTransformer(statement=f"SELECT *, {numeric_sql} FROM __THIS__"),
         VectorAssembler(inputCols=[f"_vec_{c}" for c in CATEGORICAL] + [f"_num_{c}" for c in NUMERIC],
                         outputCol="features"),
@@ -49,10 +52,6 @@ def fit_encoder(rows: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(rows)
 
 
-def _drop_helpers(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith(("_idx_", "_vec_", "_num_"))])
-
-
 def _rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return model_rows(listings(spark, base_dir), read_table(spark, base_dir, "postcode_areas"))
 
@@ -90,12 +89,15 @@ def fit_models(rows: DataFrame, seed: int = 0):
     return models, test
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, location: str) -> str:
+    """Save the pipeline as a new version under ``location``; returns its path."""
+    return publish.save_model(model, location)
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(spark: SparkSession, location: str) -> PipelineModel | None:
+    """The newest saved pipeline under ``location``, or None."""
+    path = publish.latest_model_path(spark, location)
+    return PipelineModel.load(path) if path else None
 
 
 def models(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
@@ -123,12 +125,12 @@ def fit_lines(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
 
 def saved_or_trained(spark: SparkSession, base_dir: str) -> PipelineModel:
     """The saved Lasso pipeline of ``base_dir``; trained and saved first when there is none."""
-    path = model_location(spark, base_dir, MODEL_NAME)
-    try:
-        return load_model(path)
-    except Exception:
+    location = model_location(spark, base_dir, MODEL_NAME)
+    model = load_model(spark, location)
+    if model is None:
         models(spark, base_dir)
-        return load_model(path)
+        model = load_model(spark, location)
+    return model
 
 
 def score(model: PipelineModel, requests: DataFrame) -> DataFrame:
@@ -163,10 +165,10 @@ def train_and_publish(spark: SparkSession, base_dir: str, seed: int = 0) -> Data
     rentals.geocode(spark, base_dir)
     rows = model_rows(clean, read_table(spark, base_dir, "postcode_areas"))
     fitted, test = fit_models(rows, seed)
-    save_model(fitted["lasso"], model_location(spark, base_dir, MODEL_NAME))
+    location = model_location(spark, base_dir, MODEL_NAME)
+    save_model(fitted["lasso"], location)
     requests = drop_outliers(rows).select(*KEY, *CATEGORICAL, *NUMERIC)
-    write_table(score(load_model(model_location(spark, base_dir, MODEL_NAME)), requests),
-                table_location(spark, base_dir, "rent_scores"))
+    write_table(score(load_model(spark, location), requests), table_location(spark, base_dir, "rent_scores"))
     out = None
     for name in ("ols", "boosted", "lasso"):
         m = regression_metrics(fitted[name].transform(test)).select(

@@ -160,3 +160,33 @@ def price_quantiles_approx(spark: SparkSession, base_dir: str, accuracy: int = 1
     return rows.groupBy("neighborhood").agg(F.count(F.lit(1)).alias("listings"), q.alias("_q")).select(
         "neighborhood", "listings", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q2"), F.col("_q")[2].alias("q3")
     )
+
+
+def price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings seen again at a different price: one row per listing and price change.
+
+    Cards are ordered by (page_id, card_pos) within each (zipcode, address);
+    a row is kept where the parsed price differs from the previous card's.
+    The window runs over the cards of one listing, a handful of rows.
+    """
+    from pyspark.sql import Window
+
+    zip_num, zip_char, _, _ = split_into("zipcode", " ", 4)
+    _, address = split_into("title", " ", 2)
+    cards = extract_cards(read_table(spark, base_dir, "listing_pages")).select(
+        F.concat(zip_num, zip_char).alias("zipcode"),
+        address.alias("address"),
+        "page_id",
+        "card_pos",
+        digits_to_int("price").alias("price"),
+    )
+    w = Window.partitionBy("zipcode", "address").orderBy("page_id", "card_pos")
+    with_prev = cards.select(
+        "*",
+        F.lag("price").over(w).alias("old_price"),
+        F.lag("page_id").over(w).alias("old_page_id"),
+        F.row_number().over(w).alias("_n"),
+    )
+    return with_prev.filter((F.col("_n") > 1) & ~F.col("price").eqNullSafe(F.col("old_price"))).select(
+        "zipcode", "address", "old_page_id", "page_id", "old_price", F.col("price").alias("new_price")
+    )

@@ -143,5 +143,13 @@ def card_extractor(card_tag: str = "section", card_class: str = CARD_CLASS, fiel
 
 
 def extract_cards(pages: DataFrame) -> DataFrame:
-    """One row per listing card of ``pages`` (``page_id``, ``html``), in document order."""
-    return pages.select("page_id", "html").mapInPandas(card_extractor(), CARD_SCHEMA)
+    """One row per listing card of ``pages`` (``page_id``, ``html``), in document order.
+
+    Parsing is the costly step, so pages stored in fewer partitions than the
+    cluster has cores (one large file, say) are spread out first.
+    """
+    src = pages.select("page_id", "html")
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if src.rdd.getNumPartitions() < cores:
+        src = src.repartition(cores, "page_id")
+    return src.mapInPandas(card_extractor(), CARD_SCHEMA)

@@ -1,15 +1,17 @@
 """Reading the raw tables with explicit schemas and writing result tables.
 
 Raw inputs are read with declared schemas (never inferred) so that a dirty
-text column stays text and types do not drift between files.  Writes replace
-the previous table in one Spark job; the returned DataFrame reads the written
-files back, which also cuts the lineage of long job chains.
+text column stays text and types do not drift between files.  Writes publish
+a new version of the table; the returned DataFrame reads the written files
+back, which also cuts the lineage of long job chains.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tavola.sources.publish import publish, read_latest
+
 # Declared schemas of the operational tables, as the jobs receive them.
 SCHEMAS = {
     "customer_orders": (
@@ -51,12 +53,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str, schema: str | None
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the written table."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Publish ``df`` as the new current version of the table at ``path``; return the written rows.
+
+    The previous version stays in place (see ``tavola.sources.publish``).
+    """
+    return publish(df, path, partition_by=partition_by)
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current version of a table written with ``write_table``, or None."""
+    return read_latest(spark, path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, multiline: bool = False) -> DataFrame:
@@ -66,6 +72,6 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, multilin
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Export a table as header CSV files (``mode`` 'overwrite' or 'append')."""
-    df.write.mode(mode).option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str, append: bool = False) -> None:
+    """Export a table as header CSV files into a new folder, or add files to it with ``append``."""
+    df.write.mode("append" if append else "errorifexists").option("header", True).csv(path)

@@ -6,16 +6,16 @@ writes results so that replaying a micro-batch after a failure cannot count a
 row twice:
 
 * ``orders_hourly``: per micro-batch, lines are reduced to
-  (hour, order_id) counts and written to a folder named after the batch id
-  (a replay overwrites the same folder); the hourly table is rebuilt from
-  these partial counts, so late rows land in their own hour.
+  (hour, order_id) counts and published under the batch id (a replay adds an
+  identical attempt, and one attempt per batch id is read); the hourly table
+  is rebuilt from these partial counts, so late rows land in their own hour.
 * ``points_running``: a stateful streaming aggregation (state kept in the
-  checkpoint) whose complete result replaces the totals table each batch.
+  checkpoint) whose complete result is published as the current totals.
 * ``pages_cards``: stateless card extraction appended through the file sink,
   whose commit log makes the output exactly-once.
 * ``runs_upsert``: each micro-batch is merged into a versioned refined-runs
-  table keyed by order_id; version N is rebuilt from version N - 1, so a
-  replayed batch rewrites the same version.
+  table keyed by order_id; the version of batch N is built from the newest
+  version of an earlier batch, so a replayed batch yields the same content.
 
 All jobs run with ``availableNow`` triggers: they process what has arrived
 and stop; running them again resumes from the checkpoint.
@@ -30,7 +30,8 @@ from tavola.plans.delivery import REFINED_RUNS_SQL, refine_runs
 from tavola.plans.loyalty import points_expr
 from tavola.session import stream_location
 from tavola.sources.cards import CARD_SCHEMA, card_extractor
-from tavola.sources.tables import SCHEMAS, read_table
+from tavola.sources.publish import latest_version, publish, read_latest, version_path, versions
+from tavola.sources.tables import SCHEMAS, read_table, write_table
 
 
 def read_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -66,13 +67,22 @@ def orders_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
         partial = batch.groupBy(F.window("order_time", "1 hour").start.alias("window_start"), "order_id").agg(
             F.count(F.lit(1)).alias("n")
         )
-        partial.write.mode("overwrite").parquet(f"{root}/partials/batch_id={batch_id}")
+        publish(partial, f"{root}/partials", key=batch_id)
 
     stream = read_stream(spark, base_dir, "customer_orders")
     _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{root}/checkpoint"))
-    hourly = hourly_counts(spark.read.parquet(f"{root}/partials"))
-    hourly.write.mode("overwrite").parquet(f"{root}/hourly")
-    return spark.read.parquet(f"{root}/hourly")
+    return write_table(hourly_counts(committed_batches(spark, f"{root}/partials")), f"{root}/hourly")
+
+
+def committed_batches(spark: SparkSession, location: str) -> DataFrame:
+    """Rows of per-batch outputs published under ``location``, one completed attempt per batch.
+
+    A replayed micro-batch publishes a second, identical attempt; only the
+    first logged attempt of each batch id is read.
+    """
+    log = versions(spark, location)
+    chosen = log.groupBy("key").agg(F.min("version").alias("v"))
+    return spark.read.parquet(location).join(F.broadcast(chosen.select("v")), "v", "left_semi").drop("v")
 
 
 def points_running(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,14 +97,19 @@ def points_running(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/totals")
+        publish(batch, f"{root}/totals", key=batch_id)
 
     _run(
         totals.writeStream.outputMode("complete")
         .foreachBatch(write_batch)
         .option("checkpointLocation", f"{root}/checkpoint")
     )
-    return spark.read.parquet(f"{root}/totals")
+    current = read_latest(spark, f"{root}/totals")
+    return current if current is not None else totals_empty(spark)
+
+
+def totals_empty(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "customer_id string, total_score bigint")
 
 
 def pages_cards(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,33 +136,26 @@ def merge_by_key(current: DataFrame | None, updates: DataFrame, key: str) -> Dat
 
 
 def runs_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The refined runs table kept current by merging arriving runner rows on order_id."""
-    root = stream_location(spark, base_dir, "runs_upsert")
-    versions = f"{root}/versions"
-    log = f"{root}/log"
-
-    def committed(before: int | None = None) -> int | None:
-        try:
-            done = spark.read.parquet(log)
-        except Exception:
-            return None
-        if before is not None:
-            done = done.filter(F.col("version") < before)
-        return done.agg(F.max("version")).first()[0]
+    """The refined runs table kept current by merging arriving runner rows on order_id.
+
+    Micro-batch N publishes a version built from the newest version of an
+    earlier batch; a replayed batch rebuilds the same content from the same
+    predecessor.
+    """
+    table = f"{stream_location(spark, base_dir, 'runs_upsert')}/table"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = committed(before=batch_id)
-        current = spark.read.parquet(f"{versions}/v={prev}") if prev is not None else None
-        merged = merge_by_key(current, refine_runs(batch), "order_id")
-        merged.write.mode("overwrite").parquet(f"{versions}/v={batch_id}")
-        spark.createDataFrame([(batch_id,)], "version long").write.mode("append").parquet(log)
+        prev = latest_version(spark, table, before_key=batch_id)
+        current = spark.read.parquet(version_path(table, prev)) if prev is not None else None
+        publish(merge_by_key(current, refine_runs(batch), "order_id"), table, key=batch_id)
 
     stream = read_stream(spark, base_dir, "runner_orders")
-    _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{root}/checkpoint"))
-    latest = committed()
-    if latest is None:
+    checkpoint = f"{stream_location(spark, base_dir, 'runs_upsert')}/checkpoint"
+    _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
+    current = read_latest(spark, table)
+    if current is None:
         return refine_runs(read_table(spark, base_dir, "runner_orders").limit(0))
-    return spark.read.parquet(f"{versions}/v={latest}")
+    return current
 
 
 # Reference SQL (DuckDB): what the streams converge to over the whole tables.

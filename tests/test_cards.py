@@ -60,3 +60,10 @@ def test_clean_listings(spark, tmp_tables):
         "Apartment", "Lindhaven", "Lakeside", 75, 3, 1980)
     b = rows[("1011AB", "Otherweg 3")]
     assert b.city == "Lind" and b.district == "Haven Old Side" and b.monthly_price_euro is None
+
+
+def test_price_changes(spark, tmp_tables):
+    write(tmp_tables, "listing_pages", "page_id bigint, url string, fetched_at timestamp_ntz, html string",
+          [(7, "u", dt.datetime(2022, 1, 1), PAGE)])
+    rows = [tuple(r) for r in rentals.price_changes(spark, tmp_tables).collect()]
+    assert rows == [("1069GW", "Somestraat 12-2", 7, 7, 1980, 2100)]

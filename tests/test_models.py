@@ -81,3 +81,28 @@ def test_confusion_matrix_and_metrics(spark):
     assert cm == {(0, 0): 0, (0, 1): 1, (1, 0): 0, (1, 1): 2}
     m = regression_metrics(spark.createDataFrame([(1.0, 1.5), (3.0, 2.5)], "label double, prediction double")).first()
     assert m.mse == pytest.approx(0.25) and m.rmse == pytest.approx(0.5) and m.r2 == pytest.approx(0.75)
+
+
+def test_rent_features_vocabularies_and_unknowns(spark):
+    from tavola.plans.rent_model import features_frame, fit_encoder, score
+
+    rows = spark.createDataFrame([
+        ("1011AA", "a 1", "Apartment", "Furnished", "Old Harbour", 2, 50, 1500),
+        ("1011AB", "a 2", "House", "Unfernished", None, 3, 80, 2100),
+        ("1011AC", "a 3", "Apartment", "Upholstered", "Canal Ring", None, 60, 1700),
+        ("1011AD", "a 4", "Room", "Furnished", "Canal Ring", 1, 250, 900),       # area outlier, still in vocabularies
+    ], "zipcode string, address string, type string, interior string, neighborhood string, room int, "
+       "area_square_meter int, monthly_price_euro int")
+    feats = {r.zipcode: r.features for r in features_frame(rows).collect()}
+    assert set(feats) == {"1011AA", "1011AB", "1011AC"}
+    # types: Apartment, House, Room; interiors: Furnished, Unfernished, Upholstered; areas: Canal Ring, Old Harbour
+    assert feats["1011AA"] == [1, 0, 0, 1, 0, 0, 0, 1, 2, 50]
+    assert feats["1011AB"] == [0, 1, 0, 0, 1, 0, 0, 0, 3, 80]
+    assert feats["1011AC"] == [1, 0, 0, 0, 0, 1, 1, 0, 0, 60]
+    enc = fit_encoder(rows)
+    unseen = spark.createDataFrame([("z", "q", "Boat", None, "Mars", 9, 10)],
+                                   "zipcode string, address string, type string, interior string, neighborhood string, "
+                                   "room int, area_square_meter int")
+    vec = enc.transform(unseen).first().features.toArray().tolist()
+    assert vec == [0, 0, 0, 0, 0, 0, 0, 0, 9, 10]
+    assert score is not None
