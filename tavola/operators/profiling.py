@@ -5,8 +5,9 @@ Each profile is computed in one aggregation pass over the table (all columns
 at once) and reshaped to long form afterwards, so profiling a wide table costs
 one scan, not one per column.  Quantiles use Spark's exact ``percentile``
 (linear interpolation at position p * (n - 1)); its buffer grows with the
-number of distinct values, so ``approx=True`` switches to ``percentile_approx``
-for columns with very many distinct values.
+number of distinct values, so columns with very many distinct values use a
+distributed rank method instead (``quantiles``); ``approx=True`` switches to
+``percentile_approx``.
 """
 
 from __future__ import annotations
@@ -18,12 +19,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 
+# Up to this many distinct values, the built-in exact ``percentile`` aggregate is
+# used (its single buffer holds one count per distinct value); beyond it the
+# distributed rank method below keeps every task's memory bounded.
+PERCENTILE_BUFFER_LIMIT = 200_000
+
+
 def _quantiles(col: str, ps: Sequence[float], approx: bool) -> Column:
     if approx:
         return F.percentile_approx(F.col(col).cast("double"), list(ps), 10000).cast("array<double>")
     return F.percentile(F.col(col).cast("double"), F.array(*[F.lit(float(p)) for p in ps]))
 
 
+def quantiles(df: DataFrame, col: str, ps: Sequence[float], approx: bool = False) -> list[float | None]:
+    """Quantiles of a column by linear interpolation at position p * (n - 1); NULLs ignored.
+
+    Exact unless ``approx``.  A first pass counts the values and estimates
+    their distinct count: few distinct values use Spark's ``percentile``;
+    many use ranks computed from distinct-value counts with a range-partitioned
+    running total, so no task ever holds the whole column.
+    """
+    v = F.col(col).cast("double")
+    values = df.select(v.alias("v")).filter(F.col("v").isNotNull())
+    if approx:
+        return list(values.agg(_quantiles("v", ps, True)).first()[0] or [None] * len(ps))
+    head = values.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("v").alias("d")).first()
+    n = head["n"]
+    if n == 0:
+        return [None] * len(ps)
+    if head["d"] <= PERCENTILE_BUFFER_LIMIT:
+        return list(values.agg(_quantiles("v", ps, False)).first()[0])
+    from tavola.operators.relational import running_total
+
+    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    ranked = running_total(counts, "v", "c", "before")
+    positions = [p * (n - 1) for p in ps]
+    wanted = sorted({int(x // 1) for x in positions} | {int(-(-x // 1)) for x in positions})
+    targets = df.sparkSession.createDataFrame([(r,) for r in wanted], "r bigint")
+    hits = ranked.join(F.broadcast(targets), (F.col("r") >= F.col("before")) & (F.col("r") < F.col("before") + F.col("c")))
+    at = {row["r"]: row["v"] for row in hits.select("r", "v").collect()}
+    out = []
+    for x in positions:
+        lo, hi = int(x // 1), int(-(-x // 1))
+        out.append(at[lo] + (x - lo) * (at[hi] - at[lo]))
+    return out
+
+
 def _long(one_row: DataFrame, rows: list[list[Column]], names: list[str]) -> DataFrame:
     """Turn one wide row into one row per entry of ``rows`` (lists of Columns)."""
     structs = [F.struct(*[c.alias(n) for c, n in zip(r, names)]) for r in rows]
@@ -84,13 +125,13 @@ def describe(df: DataFrame, cols: Sequence[str], approx: bool = False) -> DataFr
             F.avg(x).alias(f"_m{i}"),
             F.stddev_samp(x).alias(f"_s{i}"),
             F.min(x).alias(f"_lo{i}"),
-            _quantiles(c, [0.25, 0.5, 0.75], approx).alias(f"_q{i}"),
             F.max(x).alias(f"_hi{i}"),
         ]
     agg = df.agg(*aggs)
+    qs = {c: quantiles(df, c, [0.25, 0.5, 0.75], approx) for c in cols}
     rows = [
         [F.lit(c), F.col(f"_c{i}"), F.col(f"_m{i}"), F.col(f"_s{i}"), F.col(f"_lo{i}"),
-         F.col(f"_q{i}")[0], F.col(f"_q{i}")[1], F.col(f"_q{i}")[2], F.col(f"_hi{i}")]
+         *[F.lit(q).cast("double") for q in qs[c]], F.col(f"_hi{i}")]
         for i, c in enumerate(cols)
     ]
     return _long(agg, rows, ["column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"])
@@ -131,15 +172,17 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
 def box_stats(df: DataFrame, col: str, whisker: float = 1.5, approx: bool = False) -> DataFrame:
     """Quartiles, whiskers within ``whisker`` IQRs of the box, and the outlier count."""
     values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    qs = values.select(_quantiles("v", [0.25, 0.5, 0.75], approx)).scalar()
-    q1, med, q3 = qs[0], qs[1], qs[2]
+    q1, med, q3 = quantiles(values, "v", [0.25, 0.5, 0.75], approx)
+    if q1 is None:
+        return values.agg(*[F.lit(None).cast("double").alias(c) for c in
+                            ("q1", "median", "q3", "lower_whisker", "upper_whisker")], F.lit(0).cast("bigint").alias("outliers"))
     iqr = q3 - q1
     lo, hi = q1 - whisker * iqr, q3 + whisker * iqr
     v = F.col("v")
     return values.agg(
-        F.first(q1).alias("q1"),
-        F.first(med).alias("median"),
-        F.first(q3).alias("q3"),
+        F.lit(q1).alias("q1"),
+        F.lit(med).alias("median"),
+        F.lit(q3).alias("q3"),
         F.min(F.when(v >= lo, v)).alias("lower_whisker"),
         F.max(F.when(v <= hi, v)).alias("upper_whisker"),
         F.count_if((v < lo) | (v > hi)).alias("outliers"),
@@ -152,9 +195,9 @@ def letter_values(df: DataFrame, col: str, depth: int = 4, approx: bool = False)
     for d in range(1, depth + 1):
         p = 2.0 ** -(d + 1)
         spec += [(d, "lower", p), (d, "upper", 1 - p)]
-    agg = df.agg(_quantiles(col, [p for _, _, p in spec], approx).alias("_q"))
-    rows = [[F.lit(d), F.lit(side), F.lit(p), F.col("_q")[i]] for i, (d, side, p) in enumerate(spec)]
-    return _long(agg, rows, ["depth", "side", "p", "value"])
+    qs = quantiles(df, col, [p for _, _, p in spec], approx)
+    rows = [(d, side, p, q) for (d, side, p), q in zip(spec, qs)]
+    return df.sparkSession.createDataFrame(rows, "depth int, side string, p double, value double")
 
 
 def pairwise_corr(df: DataFrame, cols: Sequence[str]) -> DataFrame:

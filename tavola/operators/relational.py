@@ -108,3 +108,28 @@ def group_reduce(df: DataFrame, key: str, how: str = "mean") -> DataFrame:
                ("integer", "long", "double", "float", "short", "decimal")]
     fn = F.avg if how == "mean" else F.sum
     return df.groupBy(key).agg(*[fn(c).alias(c) for c in numeric], F.count(F.lit(1)).alias("size"))
+
+
+def running_total(df: DataFrame, order: str, weight: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = sum of ``weight`` over all rows that sort strictly before each row by ``order``.
+
+    ``order`` must be unique per row (for example distinct values with their
+    counts).  Rows are range-partitioned on ``order`` and checkpointed once;
+    each partition's total becomes an offset (one small row per partition,
+    broadcast) and a window over each range partition adds the running sum.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n, order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    sizes = ranged.groupBy("_part").agg(F.sum(weight).alias("_size"))
+    w_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(w_parts), F.lit(0)).alias("_offset"))
+    w_rows = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.col("_offset") + F.coalesce(F.sum(weight).over(w_rows), F.lit(0))).cast("bigint"))
+        .drop("_part", "_offset")
+    )

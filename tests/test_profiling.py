@@ -52,3 +52,12 @@ def test_null_profiles(spark):
 def test_pairwise_corr(numbers):
     got = {(r.col_a, r.col_b): r for r in profiling.pairwise_corr(numbers, ["a", "b", "c"]).collect()}
     assert got[("a", "c")].corr is None and got[("a", "b")].n == 8
+
+
+def test_distributed_quantiles_match_numpy(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "PERCENTILE_BUFFER_LIMIT", 10)
+    rng = np.random.default_rng(5)
+    xs = np.round(rng.normal(size=3000), 3)
+    df = spark.createDataFrame([(float(x),) for x in xs] + [(None,)], "x double").repartition(6)
+    ps = [0.03125, 0.25, 0.5, 0.75, 0.96875]
+    assert profiling.quantiles(df, "x", ps) == pytest.approx(list(np.quantile(xs, ps)))
