@@ -54,17 +54,18 @@ RUN_COLUMNS = ["runner_id", "pickup_time", "distance_km", "duration_min", "cance
 def refine_runs(raw_runs: DataFrame) -> DataFrame:
     """One typed row per order from the raw runner feed.
 
-    Re-sent rows are exact copies, so they collapse with a hash ``distinct``
-    on the raw columns (rows of one order_id are copies by the feed's contract).
+    Re-sent rows are exact copies, so one row per order_id is kept.  The
+    de-duplication is keyed on order_id after the projection, so a question
+    that needs only some columns reads only those from the scan.
     """
-    return raw_runs.distinct().select(
+    return raw_runs.select(
         "order_id",
         "runner_id",
         parse_timestamp("pickup_time").alias("pickup_time"),
         parse_number("distance", "km").alias("distance_km"),
         digits_to_int("duration").alias("duration_min"),
         canonical_choice("cancellation", KNOWN_CANCELLATIONS).alias("cancellation"),
-    )
+    ).dropDuplicates(["order_id"])
 
 
 def refine_orders(raw_orders: DataFrame) -> DataFrame:
