@@ -138,3 +138,8 @@ def undersample(df: DataFrame, label: str, id_col: str, seed: int = 0) -> DataFr
     p = positives.count()
     negatives = sample_n(df.filter(F.col(label) != 1), p, id_col, seed)
     return positives.unionByName(negatives)
+
+
+def recode(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFrame:
+    """Merge categories: values listed in ``mapping`` become their mapped value."""
+    return df.na.replace(dict(mapping), subset=[col])

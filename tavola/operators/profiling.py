@@ -223,3 +223,23 @@ def fit_line(df: DataFrame, x: str, y: str) -> DataFrame:
         F.regr_intercept(F.col(y), F.col(x)).alias("intercept"),
         F.regr_r2(F.col(y), F.col(x)).alias("r2"),
     )
+
+
+def target_by(df: DataFrame, feature: str, target: str, hue: str | None = None, bins: int | None = None) -> DataFrame:
+    """Count, mean, min and max of ``target`` per category (or equal-width bin) of ``feature``.
+
+    The table behind a scatter or strip plot of the target against a feature.
+    """
+    key = F.col(feature)
+    if bins:
+        stats = df.agg(F.min(feature).alias("lo"), F.max(feature).alias("hi")).first()
+        width = ((stats["hi"] - stats["lo"]) / bins) if stats["hi"] is not None and stats["hi"] != stats["lo"] else None
+        key = (F.least(F.floor((F.col(feature) - F.lit(stats["lo"])) / F.lit(width)) + 1, F.lit(bins))
+               if width else F.lit(1)).cast("int")
+    groups = [key.alias(feature)] + ([F.col(hue)] if hue else [])
+    return df.groupBy(*groups).agg(
+        F.count(F.col(target)).alias("n"),
+        F.avg(target).alias("mean"),
+        F.min(target).alias("min"),
+        F.max(target).alias("max"),
+    )

@@ -133,3 +133,93 @@ def running_total(df: DataFrame, order: str, weight: str, name: str, partitions:
         .withColumn(name, (F.col("_offset") + F.coalesce(F.sum(weight).over(w_rows), F.lit(0))).cast("bigint"))
         .drop("_part", "_offset")
     )
+
+
+def nearest_event(events: DataFrame, anchors: DataFrame, key: str, event_time: str, anchor_time: str,
+                  carry: Sequence[str], after: bool = True, strict: bool = True) -> DataFrame:
+    """As-of pick: per key, the first event after (or last before) the key's anchor date.
+
+    ``anchors`` has one row per key.  The join is an equi-join on ``key``
+    followed by an inequality filter; the pick is a ``min(struct)``
+    aggregation, so a key with many events is reduced map-side.  Ties on time
+    take the smallest ``carry`` values.
+    """
+    joined = events.join(anchors.select(key, anchor_time), key, "inner")
+    t, a = F.col(event_time), F.col(anchor_time)
+    if after:
+        cond = t > a if strict else t >= a
+        order = [t]
+    else:
+        cond = t < a if strict else t <= a
+        order = [-F.datediff(t, F.lit("1970-01-01").cast("date"))]
+    kept = joined.filter(cond)
+    order_cols = [*order, *[x for c in carry for x in nulls_last(c)]]
+    return first_per_group(kept, [key], order_cols, [event_time, *carry])
+
+
+def rank_where(df: DataFrame, keys: Sequence[str], order: str, cond: Column, name: str = "rank") -> DataFrame:
+    """``rank()`` by ascending ``order`` among the rows of each key group meeting ``cond``; NULL elsewhere.
+
+    Equal values share a rank and leave gaps.  The rank is 1 + the number of
+    qualifying rows with a smaller ``order``, computed on per-(keys, order)
+    counts and joined back, so a hot key is never one window partition of raw rows.
+    """
+    flagged = df.withColumn("_q", F.coalesce(cond, F.lit(False)))
+    counts = flagged.filter("_q").groupBy(*keys, order).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys],
+        F.col(order).alias("_o"),
+        (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias(name),
+        F.lit(True).alias("_rq"),
+    )
+    on = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys] + [F.col(order) == F.col("_o"), F.col("_q") == F.col("_rq")]
+    cond_all = on[0]
+    for c in on[1:]:
+        cond_all = cond_all & c
+    return flagged.join(ranks, cond_all, "left").drop(*[f"_k_{k}" for k in keys], "_o", "_rq", "_q")
+
+
+def charge_once(df: DataFrame, key: str, amount: Column, order: Sequence[str], name: str = "charge") -> DataFrame:
+    """Put a per-key amount on exactly one row of each key (the first by ``order``), 0 elsewhere."""
+    w = Window.partitionBy(key).orderBy(*order)
+    return df.withColumn(name, F.when(F.row_number().over(w) == 1, amount).otherwise(F.lit(0)))
+
+
+def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows by ``order`` (a take-ordered plan: per-partition top-k, then a merge)."""
+    return df.orderBy(*order).limit(k)
+
+
+def int_avg(col: str) -> Column:
+    """Average of an integer column truncated toward zero (NULL when there is no value)."""
+    return F.expr(f"sum({col}) div nullif(count({col}), 0)")
+
+
+def with_total_row(df: DataFrame, label_col: str, label: str = "Total") -> DataFrame:
+    """Append one row labelled ``label`` holding the sum of every numeric column."""
+    numeric = [f.name for f in df.schema.fields if f.name != label_col and f.dataType.typeName() in
+               ("integer", "long", "double", "float", "short", "decimal")]
+    total = df.agg(*[F.sum(c).alias(c) for c in numeric]).withColumn(label_col, F.lit(label))
+    return df.unionByName(total, allowMissingColumns=True)
+
+
+def split_by_type(df: DataFrame) -> tuple[list[str], list[str]]:
+    """Names of the numeric and of the text columns, in table order."""
+    numeric, text = [], []
+    for f in df.schema.fields:
+        (text if f.dataType.typeName() == "string" else numeric).append(f.name)
+    return numeric, text
+
+
+def incidence_matrix(df: DataFrame, row: str, item: str, max_items: int = 1000) -> DataFrame:
+    """0/1 matrix with one row per ``row`` value and one column per item.
+
+    The pivot width is checked first: more than ``max_items`` distinct items
+    raise instead of building an unbounded wide row; use item arrays
+    (``tavola.operators.mining.baskets``) for large vocabularies.
+    """
+    items = [r[0] for r in df.select(item).filter(F.col(item).isNotNull()).distinct().limit(max_items + 1).collect()]
+    if len(items) > max_items:
+        raise ValueError(f"more than {max_items} distinct items; use item arrays instead")
+    return df.groupBy(row).pivot(item, sorted(items)).agg(F.lit(1)).na.fill(0)

@@ -896,3 +896,37 @@ SELECT runner_id, CAST(year(order_time) AS INTEGER) AS year,
   avg(CASE WHEN cancellation IS NULL THEN {_SPEED_SQL} END) AS avg_speed_km_per_hour,
   CAST(trunc(sum(wait) / count(wait)) AS BIGINT) AS avg_pickup_min
 FROM per_order GROUP BY 1, 2, 3"""
+
+
+def customer_retention(spark: SparkSession, base_dir: str, days: int = 30) -> DataFrame:
+    """Per month of a customer's first order: customers, and those ordering again within ``days`` days.
+
+    Lines are first reduced to orders (customer, order_time); the first order
+    time per customer is an aggregation, and the join back to orders is on
+    customer_id, whose hot keys adaptive execution splits (skew join).  A
+    repeat is a later order time no more than ``days`` days after the first.
+    """
+    orders = read_table(spark, base_dir, "customer_orders").select("customer_id", "order_time").distinct()
+    firsts = orders.groupBy("customer_id").agg(F.min("order_time").alias("first_time"))
+    repeat = F.col("order_time") > F.col("first_time")
+    within = F.col("order_time") <= F.col("first_time") + F.expr(f"INTERVAL {int(days)} DAYS")
+    per_customer = (
+        orders.join(firsts, "customer_id")
+        .groupBy("customer_id", "first_time")
+        .agg(F.max(F.when(repeat & within, F.lit(1)).otherwise(F.lit(0))).alias("_again"))
+    )
+    return per_customer.groupBy(F.trunc(F.to_date("first_time"), "month").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("_again").cast("bigint").alias("returned_within_30_days"),
+    )
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH o AS (SELECT DISTINCT customer_id, order_time FROM customer_orders),
+f AS (SELECT customer_id, min(order_time) AS first_time FROM o GROUP BY 1),
+c AS (SELECT f.customer_id, f.first_time,
+             max(CASE WHEN o.order_time > f.first_time AND o.order_time <= f.first_time + INTERVAL 30 DAY THEN 1 ELSE 0 END) AS again
+      FROM f JOIN o ON f.customer_id = o.customer_id GROUP BY 1, 2)
+SELECT date_trunc('month', first_time)::DATE AS cohort_month, count(*) AS customers,
+       CAST(sum(again) AS BIGINT) AS returned_within_30_days
+FROM c GROUP BY 1"""

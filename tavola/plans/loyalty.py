@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.operators.relational import first_per_group, global_sequence, modes_per_group, nulls_last, top_with_ties
+from tavola.operators.relational import (first_per_group, global_sequence, modes_per_group, nearest_event, nulls_last,
+                                        rank_where, top_with_ties)
 from tavola.sources.tables import read_table
 
 # Points: 10 per currency unit, 20 for the bonus dish (matched exactly, case-sensitive).
@@ -115,26 +116,21 @@ def _member_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return _sales(spark, base_dir).join(_members(spark, base_dir), "customer_id", "inner")
 
 
-def nearest_purchase(member_sales: DataFrame, after: bool) -> DataFrame:
+def nearest_purchase(spark: SparkSession, base_dir: str, after: bool) -> DataFrame:
     """First purchase strictly after joining, or last strictly before (smallest product id that day)."""
-    if after:
-        rows = member_sales.filter(F.col("order_date") > F.col("join_date"))
-        day_key = F.col("order_date")
-    else:
-        rows = member_sales.filter(F.col("order_date") < F.col("join_date"))
-        day_key = -F.datediff("order_date", F.lit("1970-01-01").cast("date"))
-    return first_per_group(rows, ["customer_id"], [day_key, *nulls_last("product_id")], ["order_date", "product_id"])
+    return nearest_event(_sales(spark, base_dir), _members(spark, base_dir), "customer_id", "order_date",
+                         "join_date", ["product_id"], after=after, strict=True)
 
 
 def first_after_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """First dish each member bought after the join day."""
-    pick = nearest_purchase(_member_sales(spark, base_dir), after=True)
+    pick = nearest_purchase(spark, base_dir, after=True)
     return pick.join(_menu(spark, base_dir), "product_id", "left").select("customer_id", "order_date", "product_name")
 
 
 def last_before_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Last dish each member bought before the join day."""
-    pick = nearest_purchase(_member_sales(spark, base_dir), after=False)
+    pick = nearest_purchase(spark, base_dir, after=False)
     return pick.join(_menu(spark, base_dir), "product_id", "left").select("customer_id", "order_date", "product_name")
 
 
@@ -196,27 +192,10 @@ def member_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rank of each member purchase by date (ties share, gaps follow); NULL for non-member rows.
 
     The rank is 1 + the number of the customer's member rows on earlier days,
-    computed on (customer, day) counts and joined back on (customer, day).
+    computed on (customer, day) counts and joined back (``rank_where``).
     """
-    flagged = _flagged(spark, base_dir)
-    days = (
-        flagged.filter(F.col("member") == "Y")
-        .groupBy("customer_id", "order_date")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    w = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
-    ranks = days.select(
-        F.col("customer_id").alias("_c"),
-        F.col("order_date").alias("_d"),
-        (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias("ranking"),
-        F.lit("Y").alias("_m"),
-    )
-    cond = (
-        (F.col("customer_id") == F.col("_c")) & (F.col("order_date") == F.col("_d")) & (F.col("member") == F.col("_m"))
-    )
-    return flagged.join(ranks, cond, "left").select(
-        "customer_id", "order_date", "product_name", "price", "member", "ranking"
-    )
+    ranked = rank_where(_flagged(spark, base_dir), ["customer_id"], "order_date", F.col("member") == "Y", "ranking")
+    return ranked.select("customer_id", "order_date", "product_name", "price", "member", "ranking")
 
 
 def customer_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -190,3 +190,31 @@ def price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_prev.filter((F.col("_n") > 1) & ~F.col("price").eqNullSafe(F.col("old_price"))).select(
         "zipcode", "address", "old_page_id", "page_id", "old_price", F.col("price").alias("new_price")
     )
+
+
+def listing_age(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per listing (zipcode, address): sightings, first and last fetch time, days between, first and last price.
+
+    Cards are joined to their page's fetch time on page_id and aggregated per
+    listing with ``min_by`` / ``max_by`` (no window over cards).
+    """
+    pages = read_table(spark, base_dir, "listing_pages")
+    zip_num, zip_char, _, _ = split_into("zipcode", " ", 4)
+    _, address = split_into("title", " ", 2)
+    cards = extract_cards(pages).select(
+        F.concat(zip_num, zip_char).alias("zipcode"),
+        address.alias("address"),
+        "page_id",
+        "card_pos",
+        digits_to_int("price").alias("price"),
+    )
+    seen = cards.join(pages.select("page_id", "fetched_at"), "page_id")
+    order = F.struct("fetched_at", "page_id", "card_pos")
+    return seen.groupBy("zipcode", "address").agg(
+        F.count(F.lit(1)).alias("sightings"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+        F.datediff(F.max("fetched_at"), F.min("fetched_at")).alias("days_listed"),
+        F.min_by("price", order).alias("first_price"),
+        F.max_by("price", order).alias("last_price"),
+    )

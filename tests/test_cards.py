@@ -67,3 +67,11 @@ def test_price_changes(spark, tmp_tables):
           [(7, "u", dt.datetime(2022, 1, 1), PAGE)])
     rows = [tuple(r) for r in rentals.price_changes(spark, tmp_tables).collect()]
     assert rows == [("1069GW", "Somestraat 12-2", 7, 7, 1980, 2100)]
+
+
+def test_listing_age(spark, tmp_tables):
+    write(tmp_tables, "listing_pages", "page_id bigint, url string, fetched_at timestamp_ntz, html string",
+          [(7, "u", dt.datetime(2022, 1, 1), PAGE), (9, "u", dt.datetime(2022, 1, 4, 1), PAGE)])
+    rows = {(r.zipcode, r.address): r for r in rentals.listing_age(spark, tmp_tables).collect()}
+    a = rows[("1069GW", "Somestraat 12-2")]
+    assert (a.sightings, a.days_listed, a.first_price, a.last_price) == (4, 3, 1980, 2100)
