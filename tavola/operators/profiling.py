@@ -31,31 +31,47 @@ def _quantiles(col: str, ps: Sequence[float], approx: bool) -> Column:
     return F.percentile(F.col(col).cast("double"), F.array(*[F.lit(float(p)) for p in ps]))
 
 
-def quantiles(df: DataFrame, col: str, ps: Sequence[float], approx: bool = False) -> list[float | None]:
-    """Quantiles of a column by linear interpolation at position p * (n - 1); NULLs ignored.
-
-    Exact unless ``approx``.  A first pass counts the values and estimates
-    their distinct count: few distinct values use Spark's ``percentile``;
-    many use ranks computed from distinct-value counts with a range-partitioned
-    running total, so no task ever holds the whole column.
+def quantiles_many(df: DataFrame, cols: Sequence[str], ps: Sequence[float], approx: bool = False) -> dict[str, list]:
+    """Quantiles of several columns by linear interpolation at position p * (n - 1); NULLs ignored.
+
+    Exact unless ``approx``.  One pass counts each column's values and
+    estimates its distinct count; the columns with few distinct values then
+    share one pass of Spark's ``percentile``, and any column with many uses
+    ranks computed from distinct-value counts with a range-partitioned running
+    total, so no task ever holds a whole column.
     """
-    v = F.col(col).cast("double")
-    values = df.select(v.alias("v")).filter(F.col("v").isNotNull())
+    cast = [F.col(c).cast("double").alias(c) for c in cols]
     if approx:
-        return list(values.agg(_quantiles("v", ps, True)).first()[0] or [None] * len(ps))
-    head = values.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("v").alias("d")).first()
-    n = head["n"]
-    if n == 0:
-        return [None] * len(ps)
-    if head["d"] <= PERCENTILE_BUFFER_LIMIT:
-        return list(values.agg(_quantiles("v", ps, False)).first()[0])
+        row = df.select(*cast).agg(*[_quantiles(c, ps, True).alias(c) for c in cols]).first()
+        return {c: list(row[c] or [None] * len(ps)) for c in cols}
+    head = df.select(*cast).agg(
+        *[x for c in cols for x in (F.count(c).alias(f"n_{c}"), F.approx_count_distinct(c).alias(f"d_{c}"))]
+    ).first()
+    out = {c: [None] * len(ps) for c in cols if head[f"n_{c}"] == 0}
+    small = [c for c in cols if c not in out and head[f"d_{c}"] <= PERCENTILE_BUFFER_LIMIT]
+    if small:
+        row = df.select(*cast).agg(*[_quantiles(c, ps, False).alias(c) for c in small]).first()
+        out.update({c: list(row[c]) for c in small})
+    for c in cols:
+        if c not in out:
+            out[c] = _ranked_quantiles(df.select(F.col(c).cast("double").alias("v")).filter(F.col("v").isNotNull()),
+                                       head[f"n_{c}"], ps)
+    return out
+
+
+def quantiles(df: DataFrame, col: str, ps: Sequence[float], approx: bool = False) -> list[float | None]:
+    """Quantiles of one column (see ``quantiles_many``)."""
+    return quantiles_many(df, [col], ps, approx)[col]
+
+
+def _ranked_quantiles(values: DataFrame, n: int, ps: Sequence[float]) -> list[float]:
     from tavola.operators.relational import running_total
 
     counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
     ranked = running_total(counts, "v", "c", "before")
     positions = [p * (n - 1) for p in ps]
     wanted = sorted({int(x // 1) for x in positions} | {int(-(-x // 1)) for x in positions})
-    targets = df.sparkSession.createDataFrame([(r,) for r in wanted], "r bigint")
+    targets = values.sparkSession.createDataFrame([(r,) for r in wanted], "r bigint")
     hits = ranked.join(F.broadcast(targets), (F.col("r") >= F.col("before")) & (F.col("r") < F.col("before") + F.col("c")))
     at = {row["r"]: row["v"] for row in hits.select("r", "v").collect()}
     out = []
@@ -116,25 +132,23 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
 
 
 def describe(df: DataFrame, cols: Sequence[str], approx: bool = False) -> DataFrame:
-    """Count, mean, sample std, min, quartiles and max of each column (NULLs ignored)."""
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"_c{i}"),
-            F.avg(x).alias(f"_m{i}"),
-            F.stddev_samp(x).alias(f"_s{i}"),
-            F.min(x).alias(f"_lo{i}"),
-            F.max(x).alias(f"_hi{i}"),
-        ]
-    agg = df.agg(*aggs)
-    qs = {c: quantiles(df, c, [0.25, 0.5, 0.75], approx) for c in cols}
-    rows = [
-        [F.lit(c), F.col(f"_c{i}"), F.col(f"_m{i}"), F.col(f"_s{i}"), F.col(f"_lo{i}"),
-         *[F.lit(q).cast("double") for q in qs[c]], F.col(f"_hi{i}")]
-        for i, c in enumerate(cols)
-    ]
-    return _long(agg, rows, ["column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"])
+    """Count, mean, sample std, min, quartiles and max of each column (NULLs ignored).
+
+    The input is persisted while its few passes run and released afterwards;
+    the result (one row per column) is built from the collected statistics.
+    """
+    data = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).persist()
+    try:
+        row = data.agg(*[x for c in cols for x in (
+            F.count(c).alias(f"c_{c}"), F.avg(c).alias(f"m_{c}"), F.stddev_samp(c).alias(f"s_{c}"),
+            F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}"))]).first()
+        qs = quantiles_many(data, cols, [0.25, 0.5, 0.75], approx)
+    finally:
+        data.unpersist()
+    rows = [(c, row[f"c_{c}"], row[f"m_{c}"], row[f"s_{c}"], row[f"lo_{c}"], *qs[c], row[f"hi_{c}"]) for c in cols]
+    return df.sparkSession.createDataFrame(
+        rows, "column_name string, count bigint, mean double, std double, min double, q25 double, q50 double, "
+              "q75 double, max double")
 
 
 def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
@@ -170,23 +184,25 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
 
 
 def box_stats(df: DataFrame, col: str, whisker: float = 1.5, approx: bool = False) -> DataFrame:
-    """Quartiles, whiskers within ``whisker`` IQRs of the box, and the outlier count."""
-    values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    q1, med, q3 = quantiles(values, "v", [0.25, 0.5, 0.75], approx)
-    if q1 is None:
-        return values.agg(*[F.lit(None).cast("double").alias(c) for c in
-                            ("q1", "median", "q3", "lower_whisker", "upper_whisker")], F.lit(0).cast("bigint").alias("outliers"))
-    iqr = q3 - q1
-    lo, hi = q1 - whisker * iqr, q3 + whisker * iqr
-    v = F.col("v")
-    return values.agg(
-        F.lit(q1).alias("q1"),
-        F.lit(med).alias("median"),
-        F.lit(q3).alias("q3"),
-        F.min(F.when(v >= lo, v)).alias("lower_whisker"),
-        F.max(F.when(v <= hi, v)).alias("upper_whisker"),
-        F.count_if((v < lo) | (v > hi)).alias("outliers"),
-    )
+    """Quartiles, whiskers within ``whisker`` IQRs of the box, and the outlier count (one row)."""
+    values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull()).persist()
+    try:
+        q1, med, q3 = quantiles(values, "v", [0.25, 0.5, 0.75], approx)
+        if q1 is None:
+            row = (None, None, None, None, None, 0)
+        else:
+            iqr = q3 - q1
+            lo, hi = q1 - whisker * iqr, q3 + whisker * iqr
+            v = F.col("v")
+            stats = values.agg(
+                F.min(F.when(v >= lo, v)).alias("lw"), F.max(F.when(v <= hi, v)).alias("uw"),
+                F.count_if((v < lo) | (v > hi)).alias("out"),
+            ).first()
+            row = (q1, med, q3, stats["lw"], stats["uw"], stats["out"])
+    finally:
+        values.unpersist()
+    return df.sparkSession.createDataFrame(
+        [row], "q1 double, median double, q3 double, lower_whisker double, upper_whisker double, outliers bigint")
 
 
 def letter_values(df: DataFrame, col: str, depth: int = 4, approx: bool = False) -> DataFrame:
@@ -195,7 +211,11 @@ def letter_values(df: DataFrame, col: str, depth: int = 4, approx: bool = False)
     for d in range(1, depth + 1):
         p = 2.0 ** -(d + 1)
         spec += [(d, "lower", p), (d, "upper", 1 - p)]
-    qs = quantiles(df, col, [p for _, _, p in spec], approx)
+    values = df.select(col).persist()
+    try:
+        qs = quantiles(values, col, [p for _, _, p in spec], approx)
+    finally:
+        values.unpersist()
     rows = [(d, side, p, q) for (d, side, p), q in zip(spec, qs)]
     return df.sparkSession.createDataFrame(rows, "depth int, side string, p double, value double")
 
