@@ -58,9 +58,20 @@ def ordinal_encode(df: DataFrame, scales: Mapping[str, Sequence[str]], unknown:
     return out
 
 
-def vocabulary(df: DataFrame, col: str) -> list[str]:
-    """Sorted distinct non-NULL values of a categorical column (a small fitted statistic)."""
-    return [r[0] for r in df.select(col).filter(F.col(col).isNotNull()).distinct().orderBy(col).collect()]
+# Largest vocabulary a one-hot encoding will build; beyond it a column is not categorical.
+MAX_CATEGORIES = 10_000
+
+
+def vocabulary(df: DataFrame, col: str, max_size: int = MAX_CATEGORIES) -> list[str]:
+    """Sorted distinct non-NULL values of a categorical column (a small fitted statistic).
+
+    At most ``max_size`` + 1 values are fetched; more raise, since a one-hot
+    encoding of such a column would be unbounded.
+    """
+    values = [r[0] for r in df.select(col).filter(F.col(col).isNotNull()).distinct().limit(max_size + 1).collect()]
+    if len(values) > max_size:
+        raise ValueError(f"{col} has more than {max_size} distinct values")
+    return sorted(values)
 
 
 def one_hot_columns(col: str, vocab: Sequence[str]) -> list[Column]:
