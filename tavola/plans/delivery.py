@@ -930,3 +930,46 @@ c AS (SELECT f.customer_id, f.first_time,
 SELECT date_trunc('month', first_time)::DATE AS cohort_month, count(*) AS customers,
        CAST(sum(again) AS BIGINT) AS returned_within_30_days
 FROM c GROUP BY 1"""
+
+
+def topping_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toppings used by delivered pizzas: each recipe topping not excluded, plus each extra.
+
+    The recipe of each pizza is joined to the delivered lines (a small fixed
+    dimension); per line the used ids are the distinct recipe ids minus the
+    excluded ids, followed by every listed extra (repeats counted).  Counts are
+    taken per id, map-side first, then named.
+    """
+    recipe = read_table(spark, base_dir, "pizza_recipes").select(
+        "pizza_id", F.array_distinct(int_list("toppings")).alias("_recipe")
+    )
+    empty = F.array().cast("array<int>")
+    used = F.concat(
+        F.array_except(F.coalesce(F.col("_recipe"), empty), F.coalesce(int_list("exclusions"), empty)),
+        F.coalesce(int_list("extras"), empty),
+    )
+    ids = (
+        delivered(_lines(spark, base_dir))
+        .select("pizza_id", "exclusions", "extras")
+        .join(recipe, "pizza_id", "left")
+        .select(F.explode(used).alias("topping_id"))
+        .groupBy("topping_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        ids.withColumn("_tmap", _topping_map(spark, base_dir))
+        .select(F.try_element_at(F.col("_tmap"), F.col("topping_id")).alias("topping_name"), "n")
+        .groupBy("topping_name")
+        .agg(F.sum("n").alias("times_used"))
+    )
+
+
+TOPPING_DEMAND_SQL = _LINES_WITH + f"""
+, rec AS (SELECT pizza_id, list_distinct({_sql_int_list('toppings')}) AS r FROM pizza_recipes),
+used AS (
+  SELECT unnest(list_concat(
+           list_filter(coalesce(rec.r, []), lambda x: NOT list_contains(coalesce({_sql_int_list('dl.exclusions')}, []), x)),
+           coalesce({_sql_int_list('dl.extras')}, []))) AS topping_id
+  FROM dl LEFT JOIN rec ON dl.pizza_id = rec.pizza_id)
+SELECT t.topping_name, count(*) AS times_used
+FROM used LEFT JOIN pizza_toppings t ON used.topping_id = t.topping_id GROUP BY t.topping_name"""

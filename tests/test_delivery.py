@@ -50,6 +50,8 @@ SQL_CASES = [
     (delivery.report, delivery.REPORT_SQL), (delivery.runner_scorecard, delivery.RUNNER_SCORECARD_SQL),
     (delivery.quarantine_runs, delivery.QUARANTINE_RUNS_SQL), (delivery.quarantine_orders, delivery.QUARANTINE_ORDERS_SQL),
     (delivery.extend_menu, delivery.EXTEND_MENU_SQL), (delivery.daily_revenue, delivery.DAILY_REVENUE_SQL),
+    (delivery.topping_demand, delivery.TOPPING_DEMAND_SQL), (delivery.runner_weekly, delivery.RUNNER_WEEKLY_SQL),
+    (delivery.customer_retention, delivery.CUSTOMER_RETENTION_SQL),
 ]
 
 
@@ -113,3 +115,13 @@ def test_approximate_counts_are_close(spark, pizza_dir):
     assert all(r.approx_customers <= r.lines for r in approx)
     q = {r.runner_id: r for r in delivery.duration_quantiles_approx(spark, pizza_dir).collect()}
     assert q[1].runs == 3 and q[1].p50_min <= q[1].p90_min
+
+
+def test_topping_demand_counts_recipe_minus_exclusions_plus_extras(spark, pizza_dir):
+    used = {r.topping_name: r.times_used for r in delivery.topping_demand(spark, pizza_dir).collect()}
+    # BBQ Sauce (2) is in the Meat Feast recipe: orders 1, 2, 3 (exclusions 4 and 1 only) and the two
+    # Meat Feasts of order 4, plus order 6's list of extras: 1 + 1 + 1 + 2 + 1.
+    assert used["BBQ Sauce"] == 6
+    # Smoked Ham (1): recipe in orders 1, 2 and twice in order 4 (excluded in order 3), extra twice
+    # in order 4 and once in order 6: 1 + 1 + 2 + 2 + 1.
+    assert used["Smoked Ham"] == 7
