@@ -317,3 +317,40 @@ SELECT customer_id, date_trunc('month', order_date)::DATE AS month, member,
   CAST(sum(price) AS BIGINT) AS total_sales, count(DISTINCT order_date) AS visited_days,
   CAST(coalesce(sum(CAST(price AS BIGINT) * CASE WHEN product_name = 'sushi' THEN 20 ELSE 10 END), 0) AS BIGINT) AS total_score
 FROM ({_FLAGGED_SQL}) GROUP BY 1, 2, 3"""
+
+
+def churn_risk(spark: SparkSession, base_dir: str, factor: float = 3.0) -> DataFrame:
+    """Members whose days since their last visit exceed ``factor`` times their usual gap between visits.
+
+    The usual gap is the mean gap between consecutive visit days, which equals
+    (last visit - first visit) / (visit days - 1), so one aggregation over
+    distinct (customer, day) rows is enough.  "Now" is the latest sale date in
+    the table.  One row per member with at least two visit days.
+    """
+    sales = _sales(spark, base_dir)
+    as_of = sales.select(F.max("order_date")).scalar()
+    visits = (
+        sales.select("customer_id", "order_date").distinct()
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("visit_days"), F.min("order_date").alias("first_visit"),
+             F.max("order_date").alias("last_visit"))
+        .filter(F.col("visit_days") >= 2)
+    )
+    mean_gap = F.datediff("last_visit", "first_visit") / (F.col("visit_days") - 1)
+    since = F.datediff(as_of, F.col("last_visit"))
+    return visits.join(_members(spark, base_dir), "customer_id", "inner").select(
+        "customer_id", "join_date", "visit_days", "last_visit",
+        mean_gap.alias("mean_gap_days"), since.alias("days_since_last"),
+        (since > F.lit(factor) * mean_gap).alias("at_risk"),
+    )
+
+
+CHURN_RISK_SQL = """
+WITH v AS (SELECT customer_id, count(*) AS visit_days, min(order_date) AS first_visit, max(order_date) AS last_visit
+           FROM (SELECT DISTINCT customer_id, order_date FROM diner_sales) GROUP BY 1 HAVING count(*) >= 2),
+n AS (SELECT max(order_date) AS as_of FROM diner_sales)
+SELECT v.customer_id, b.join_date, v.visit_days, v.last_visit,
+       date_diff('day', v.first_visit, v.last_visit) / (v.visit_days - 1) AS mean_gap_days,
+       date_diff('day', v.last_visit, n.as_of) AS days_since_last,
+       date_diff('day', v.last_visit, n.as_of) > 3.0 * (date_diff('day', v.first_visit, v.last_visit) / (v.visit_days - 1)) AS at_risk
+FROM v JOIN diner_members b ON v.customer_id = b.customer_id CROSS JOIN n"""

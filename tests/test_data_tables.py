@@ -18,7 +18,7 @@ for module, names in [
                 "runner_weekly", "customer_retention", "topping_demand"]),
     (loyalty, ["spend", "visit_days", "first_item", "top_item", "favourite", "first_after_join", "last_before_join",
                "pre_member_spend", "points", "promo_points", "member_flag", "member_rank", "customer_summary",
-               "monthly_spend"]),
+               "monthly_spend", "churn_risk"]),
     (racing, ["race_id", "poles", "wins", "best_finish", "driver_season", "circuit_records"]),
     (baskets, ["lists", "itemsets", "all_rules", "rules"]),
     (profiles, ["table_info", "nulls", "null_rate", "value_counts"]),

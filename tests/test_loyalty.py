@@ -30,7 +30,8 @@ def diner_dir(tmp_path_factory):
 
 
 NAMES = ["spend", "visit_days", "first_item", "top_item", "favourite", "first_after_join", "last_before_join",
-         "pre_member_spend", "points", "promo_points", "member_flag", "member_rank", "customer_summary"]
+         "pre_member_spend", "points", "promo_points", "member_flag", "member_rank", "customer_summary",
+         "monthly_spend", "churn_risk"]
 
 
 @pytest.mark.parametrize("name", NAMES)
