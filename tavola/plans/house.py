@@ -64,8 +64,10 @@ def compare_models(houses: DataFrame, seed: int = 0) -> DataFrame:
     """Test n, R^2, MSE and RMSE of least squares and boosted trees."""
     vec = prepare(houses, seed).withColumn("features", array_to_vector("features"))
     train, test = sized(vec.filter(F.col("split") == "train")), vec.filter(F.col("split") == "test")
-    out = None
-    for name, model in (("ols", fit_ols(train)), ("boosted", boosted(seed=seed).fit(train))):
-        m = regression_metrics(model.transform(test)).select(F.lit(name).alias("model"), "n_test", "r2", "mse", "rmse")
-        out = m if out is None else out.unionByName(m)
-    return out
+    fitted = (("ols", fit_ols(train)), ("boosted", boosted(seed=seed).fit(train)))
+    train.unpersist()
+    rows = []
+    for name, model in fitted:
+        m = regression_metrics(model.transform(test)).first()
+        rows.append((name, m.n_test, m.r2, m.mse, m.rmse))
+    return houses.sparkSession.createDataFrame(rows, "model string, n_test bigint, r2 double, mse double, rmse double")

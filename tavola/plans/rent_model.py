@@ -85,6 +85,7 @@ def fit_models(rows: DataFrame, seed: int = 0):
         "boosted": boosted(seed=seed).fit(train),
         "lasso": lasso(LASSO_ALPHA).fit(train),
     }
+    train.unpersist()
     models = {name: PipelineModel(stages=[*enc.stages, m]) for name, m in fitted.items()}
     return models, test
 
