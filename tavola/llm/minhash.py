@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,8 @@ BANDS = 36
 COLLISIONS = 1 / (3 * FRACTION)
 #: The estimate errs by 0.02 at most on average; four times that stay on either side of the least similarity.
 MAYBE, SURELY = LEAST_PERCENT / 100 - 0.08, LEAST_PERCENT / 100 + 0.08
-#: Documents of one band key that a task compares with each other.
-BLOCK_ROWS = 1000
+#: Documents of one band key in a block; a task compares two blocks.
+BLOCK_ROWS = 400
 _PLACES = np.array([pow(0x9E3779B97F4A7C15, 2 * k + 1, 1 << 64) for k in range(SHINGLE)], dtype=np.uint64)
 
 
@@ -106,8 +107,6 @@ def similar_pairs(sketches: np.ndarray, band: int) -> Iterator[tuple[int, int]]:
 def _sketched(text: Column | str) -> Column:
     @F.arrow_udf("n_shingles long, digest binary, sketch binary")
     def sketched(texts: pa.Array) -> pa.Array:
-        from hashlib import blake2b
-
         sizes, digests, sketches = [], [], []
         for shingles in shingle_sets(texts):
             sizes.append(len(shingles))
@@ -128,10 +127,12 @@ def _bands(column: str) -> Column:
 
 
 def _candidates(distinct: DataFrame) -> DataFrame:
-    """Pairs ``a`` and ``b`` of documents to compare in full, from ``doc_id`` and ``sketch``.
+    """Documents to compare in full, from ``doc_id`` and ``sketch``.
 
     A band key that many documents share is cut into blocks, and each pair of
-    blocks is a task's work of bounded size.
+    blocks is a cell, a task's work of bounded size.  Returns for each ``cell``
+    with similar documents their ids ``docs`` and the places in it of each pair
+    to compare, one after the other, the surest pairs first.
     """
     keyed = distinct.select("doc_id", F.posexplode(_bands("sketch")).alias("band", "key"))
     shared = keyed.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -141,36 +142,61 @@ def _candidates(distinct: DataFrame) -> DataFrame:
         keyed.join(shared, ["band", "key"])
         .select("doc_id", "band", "key", block.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
         .join(distinct, "doc_id")
-        .groupBy("band", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .groupBy(F.struct("band", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).alias("cell"))
         .agg(F.collect_list(F.struct("doc_id", "sketch")).alias("docs"))
-        .filter(F.size("docs") > 1).select("band", "docs")
+        .filter(F.size("docs") > 1).select("cell", F.col("cell.band").alias("band"), "docs")
     )
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs: list[tuple[int, int]] = []
-            for band, docs in zip(batch.column("band").to_pylist(), batch.column("docs")):
+            kept, docs_of, pairs_of = [], [], []
+            for row, (band, docs) in enumerate(zip(batch.column("band").to_pylist(), batch.column("docs"))):
                 ids = docs.values.field("doc_id").to_numpy()
                 order = ids.argsort()
                 sketches = np.frombuffer(b"".join(docs.values.field("sketch").to_pylist()), np.uint8).reshape(-1, BUCKETS)
-                pairs += [(int(ids[order[i]]), int(ids[order[j]])) for i, j in similar_pairs(sketches[order], band)]
-            yield pa.record_batch([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], names=["a", "b"])
+                pairs = np.array(list(similar_pairs(sketches[order], band)), dtype=np.int32)
+                if len(pairs):
+                    used, places = np.unique(pairs, return_inverse=True)
+                    kept.append(row)
+                    docs_of.append(ids[order[used]])
+                    pairs_of.append(places.ravel().astype(np.int32))
+            columns = [batch.column("cell").take(pa.array(kept, pa.int32())), pa.array(docs_of, pa.list_(pa.int64())), pa.array(pairs_of, pa.list_(pa.int32()))]
+            yield pa.record_batch(columns, names=["cell", "docs", "pairs"])
+
+    return met.mapInArrow(compared, "cell struct<band: int, key: long, low: int, high: int>, docs array<long>, pairs array<int>")
 
-    return met.mapInArrow(compared, "a long, b long").distinct()
 
+def _confirmed(cells: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links ``a`` and ``b`` between documents whose full shingle sets are similar enough.
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+    The sets of a cell meet in one task.  A pair that earlier links of the cell
+    connect already is not compared.
+    """
 
     @F.arrow_udf("array<long>")
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([found.view(np.int64) for found in shingle_sets(texts)], pa.list_(pa.int64()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.join(wanted, "doc_id", "left_semi").select("doc_id", shingles("text").alias("shingles"))
-    both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return both.filter(100 * common >= LEAST_PERCENT * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links: list[tuple[int, int]] = []
+            for docs, pairs, sets in zip(*(batch.column(name) for name in ("docs", "pairs", "sets"))):
+                ids, pairs = docs.values.to_numpy(), pairs.values.to_numpy().reshape(-1, 2)
+                lists = sets.values.field("shingles")
+                own = dict(zip(sets.values.field("place").to_pylist(), (one.values.to_numpy() for one in lists)))
+                group = np.arange(len(ids))
+                for a, b in pairs.tolist():
+                    if group[a] != group[b]:
+                        common = len(np.intersect1d(own[a], own[b], assume_unique=True))
+                        if 100 * common >= LEAST_PERCENT * (len(own[a]) + len(own[b]) - common):
+                            links.append((int(ids[a]), int(ids[b])))
+                            group[group == group[b]] = group[a]
+            yield pa.record_batch([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    members = cells.select("cell", F.posexplode("docs").alias("place", "doc_id"))
+    sets = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", shingles("text").alias("shingles"))
+    met = members.join(sets, "doc_id").groupBy("cell").agg(F.collect_list(F.struct("place", "shingles")).alias("sets"))
+    return met.join(cells, "cell").select("docs", "pairs", "sets").mapInArrow(linked, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -186,8 +212,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = sketched.filter("digest is not null").groupBy("digest").agg(
         F.min(F.struct("doc_id", "sketch")).alias("first"), F.count(F.lit(1)).alias("n")
     ).select("digest", "first.*", "n").checkpoint()
-    pairs = _candidates(classes.filter("sketch is not null").select("doc_id", "sketch")).checkpoint()
-    linked = components(_confirmed(pairs, texts))
+    cells = _candidates(classes.filter("sketch is not null").select("doc_id", "sketch")).checkpoint()
+    linked = components(_confirmed(cells, texts))
     grouped = (
         classes.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .filter("n > 1 or component is not null")
