@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.llm.components import components
-from tavola.llm.words import hash_words, mix
+from tavola.llm.words import cuts, hash_words, mix
 from tavola.sources.tables import read_table
 
 SHINGLE = 5
@@ -46,16 +46,17 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     A text of fewer words than a shingle has one, all its words; a null or
     blank text has none.
     """
-    words, bounds = hash_words(texts)
-    for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        size = min(SHINGLE, high - low)
-        if not size:
-            yield np.empty(0, np.uint64)
-            continue
-        sums = words[low : high - size + 1] * _PLACES[0]
-        for k in range(1, size):
-            sums = sums + words[low + k : high - size + 1 + k] * _PLACES[k]
-        yield np.unique(mix(sums + np.uint64(size)))
+    for start, end in cuts(texts):
+        words, bounds = hash_words(texts.slice(start, end - start))
+        for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            size = min(SHINGLE, high - low)
+            if not size:
+                yield np.empty(0, np.uint64)
+                continue
+            sums = words[low : high - size + 1] * _PLACES[0]
+            for k in range(1, size):
+                sums = sums + words[low + k : high - size + 1 + k] * _PLACES[k]
+            yield np.unique(mix(sums + np.uint64(size)))
 
 
 @lru_cache(maxsize=1)

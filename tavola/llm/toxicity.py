@@ -33,7 +33,7 @@ TERMS = 300
 LEAST_TEXTS = 5
 FOLDS = 3
 #: Words whose terms a worker remembers at a time.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 
 def _terms_of(word: str) -> frozenset[str]:

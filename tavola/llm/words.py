@@ -83,14 +83,18 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(hashes), np.searchsorted(starts, text_bounds)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each part holds about ``size`` bytes of ``column``, or one longer text."""
+def cuts(texts: pa.Array, size: int = 4 << 20) -> Iterator[tuple[int, int]]:
+    """Bounds of consecutive runs of texts of about ``size`` bytes each, or of one longer text."""
+    _, bounds = _flat(texts)
+    low = 0
+    while low < len(texts):
+        high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + size, side="right")) - 1)
+        yield low, high
+        low = high
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Cut record batches by the size of a string column, which bounds the working memory."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        _, bounds = _flat(batch.column(column))
-        low = 0
-        while low < batch.num_rows:
-            high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + size, side="right")) - 1)
+        for low, high in cuts(batch.column(column)):
             yield batch.slice(low, high - low)
-            low = high
