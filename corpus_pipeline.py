@@ -50,8 +50,8 @@ def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
     """Token ids of each document, and whether they decode to exactly its text."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     model = byte_bpe.serialise_model(ranks)
-    encoded = docs.select("doc_id", "lang", "source", "text", byte_bpe.encode("text", model).alias("token_ids"))
-    exact = byte_bpe.decode("token_ids", model) == F.coalesce("text", F.lit("")).cast("binary")
+    encoded = byte_bpe.with_tokens(docs.select("doc_id", "lang", "source", "text"), model)
+    exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return encoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), exact.alias("exact"))
 
 

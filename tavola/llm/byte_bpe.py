@@ -19,9 +19,11 @@ import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tavola.llm.words import slices
 from tavola.sources.tables import read_table
 
 #: Pieces of text that are merged separately: contractions, words, numbers, signs and white space.
@@ -102,55 +104,53 @@ def _token_bytes(model: bytes) -> list[bytes]:
 
 
 def _pieces(text: str, pattern: regex.Pattern) -> Iterator[list[str]]:
+    """The pieces of a text, those of a very long one by and by."""
+    if len(text) < 1 << 20:
+        yield pattern.findall(text)
+        return
     found = pattern.finditer(text)
     while some := [m[0] for m in islice(found, 100_000)]:
         yield some
 
 
-def _each(lists: pa.ListArray) -> Iterator[list[int] | None]:
-    for one in lists:
-        yield one.values.to_pylist() if one.is_valid else None
-
-
-def encode(text: Column | str, model: bytes, pattern: str = SPLIT_PATTERN) -> Column:
-    """Token ids of a whole text as ``array<int>``; a null or empty text has none.
+def encode(texts: pa.Array, model: bytes, pattern: str = SPLIT_PATTERN) -> pa.ListArray:
+    """Token ids of each whole text; a null or empty text has none.
 
     ``model`` is what ``serialise_model`` returns.  Markers of special tokens
     in a text are ordinary text.
     """
+    known, split = _piece_ids(model), regex.compile(pattern)
+    packed = [b"".join(b"".join(map(known.__getitem__, some)) for some in _pieces(text or "", split)) for text in texts.to_pylist()]
+    offsets = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        known, split = _piece_ids(model), regex.compile(pattern)
-        packed = [
-            b"".join(b"".join(map(known.__getitem__, some)) for some in _pieces(text, split)) if text else b""
-            for text in (value.as_py() for value in texts)
-        ]
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
-    return ids(text)
+def decode(ids: pa.ListArray, model: bytes) -> pa.Array:
+    """The bytes that each list of token ids stands for."""
+    table = _token_bytes(model)
+    return pa.array([b"".join(map(table.__getitem__, one.values.to_pylist())) for one in ids], pa.binary())
 
 
-def decode(ids: Column | str, model: bytes) -> Column:
-    """The bytes that token ids stand for; null where the ids are null."""
+def with_tokens(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` and ``decoded``, the bytes they stand for; columns of these names are replaced."""
+    kept = docs.drop("token_ids", "decoded")
+    schema = T.StructType([*kept.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.BinaryType())])
 
-    @F.arrow_udf("binary")
-    def data(lists: pa.Array) -> pa.Array:
-        table = _token_bytes(model)
-        return pa.array([None if one is None else b"".join([table[i] for i in one]) for one in _each(lists)], pa.binary())
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            ids = encode(batch.column(text), model)
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids, decode(ids, model)], names=schema.names)
 
-    return data(ids)
+    return kept.mapInArrow(encoded, schema)
 
 
 def document_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the bytes they decode to."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     model = serialise_model(read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken")))
-    encoded = read_table(spark, base_dir, "documents").select("doc_id", encode("text", model).alias("ids"))
-    return encoded.withColumn("decoded", decode("ids", model)).select(
+    return with_tokens(read_table(spark, base_dir, "documents").select("doc_id", "text"), model).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -39,6 +39,8 @@ ASIDE_NAMES = re.compile(
 )
 #: An open element that one of these begins to follow ends first.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
+#: A tag that the end of the page cuts off.
+CUT_TAG = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
 #: Reach of the smoothing in lines.
 SIGMA = 1.5
 #: Share of all dense text that the content region must hold.
@@ -122,7 +124,7 @@ def extract(html: str | None) -> str:
     if not html:
         return ""
     parser = _Lines()
-    parser.feed(html)
+    parser.feed(CUT_TAG.sub("", html))
     parser.close()
     parser.end_line()
     lines = [line for line in parser.lines if not line[3]]
