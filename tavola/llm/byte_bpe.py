@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
@@ -43,7 +44,9 @@ def read_ranks(path: str) -> list[bytes]:
 
 
 def _letters(data: bytes) -> str:
-    return "".join(chr(_FIRST_LETTER + b) for b in data)
+    pairs = bytearray([_FIRST_LETTER >> 8]) * (2 * len(data))
+    pairs[::2] = data
+    return pairs.decode("utf-16-le")
 
 
 def _bytes(piece: str) -> bytes:
@@ -78,18 +81,21 @@ def serialise_model(tokens: list[bytes]) -> bytes:
     return b"".join([*pieces, unknown, trainer, normaliser])
 
 
-class _PieceIds(dict):
-    """Packed ids by piece of text, worked out on first use."""
+class _PieceIds:
+    """Packed ids by piece of text; new pieces are worked out together."""
 
     def __init__(self, model: bytes):
-        super().__init__()
+        self.known: dict[str, bytes] = {}
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self[piece] = np.array(self.processor.encode(_letters(piece.encode())), dtype=np.int32).tobytes()
-        return ids
+    def packed(self, pieces: list[str]) -> bytes:
+        """Ids of all pieces, four bytes each."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        if new := list(set(pieces).difference(self.known)):
+            found = self.processor.encode([_letters(piece.encode()) for piece in new], num_threads=1)
+            self.known.update(zip(new, (array("i", ids).tobytes() for ids in found)))
+        return b"".join(map(self.known.__getitem__, pieces))
 
 
 @lru_cache(maxsize=2)
@@ -120,7 +126,7 @@ def encode(texts: pa.Array, model: bytes, pattern: str = SPLIT_PATTERN) -> pa.Li
     in a text are ordinary text.
     """
     known, split = _piece_ids(model), regex.compile(pattern)
-    packed = [b"".join(b"".join(map(known.__getitem__, some)) for some in _pieces(text or "", split)) for text in texts.to_pylist()]
+    packed = [b"".join(map(known.packed, _pieces(text or "", split))) for text in texts.to_pylist()]
     offsets = np.cumsum([0, *map(len, packed)]) // 4
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 

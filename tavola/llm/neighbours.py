@@ -28,7 +28,7 @@ PART_ROWS = 8192
 COPIES = 3
 COPY_RATIO = 1.05
 #: How much farther than the nearest list a searched list may be.
-SEARCH_RATIO = 1.15
+SEARCH_RATIO = 1.3
 GRAPH_LINKS = 12
 
 
