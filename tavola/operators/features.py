@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tavola.operators.profiling import quantiles
 
 from tavola.functions.hashing import key_hash
 from tavola.operators.relational import global_sequence
@@ -36,8 +37,7 @@ def clip(df: DataFrame, lower: Mapping[str, float] | None = None, upper: Mapping
 
 def quantile_value(df: DataFrame, col: str, p: float, approx: bool = False) -> float | None:
     """The p-quantile of a column (linear interpolation), fetched as a small statistic."""
-    q = F.percentile_approx(F.col(col).cast("double"), p, 10000) if approx else F.percentile(F.col(col).cast("double"), F.lit(p))
-    return df.agg(q.alias("q")).first()["q"]
+    return quantiles(df, col, [p], approx)[0]
 
 
 def winsorize(df: DataFrame, col: str, upper: float | None = 0.9, lower: float | None = None,
@@ -49,11 +49,14 @@ def winsorize(df: DataFrame, col: str, upper: float | None = 0.9, lower: float |
     return clip(df, lo, hi)
 
 
-def ordinal_encode(df: DataFrame, scales: Mapping[str, Sequence[str]], unknown: int = -1) -> DataFrame:
-    """Encode each column by its position in an explicit scale; unknown values get ``unknown``."""
+def ordinal_encode(df: DataFrame, scales: Mapping[str, Sequence[str | tuple[str, ...]]], unknown: int = -1) -> DataFrame:
+    """Encode each column by its position in an explicit scale; unknown values get ``unknown``.
+
+    A step of a scale may be a tuple of spellings.
+    """
     out = df
     for c, scale in scales.items():
-        m = F.create_map(*[x for i, v in enumerate(scale) for x in (F.lit(v), F.lit(i))])
+        m = F.create_map(*[x for i, step in enumerate(scale) for v in ([step] if isinstance(step, str) else step) for x in (F.lit(v), F.lit(i))])
         out = out.withColumn(c, F.coalesce(F.try_element_at(m, F.col(c)), F.lit(unknown)))
     return out
 

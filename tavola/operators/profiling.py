@@ -3,11 +3,9 @@ box and letter values and correlations.
 
 Each profile is computed in one aggregation pass over the table (all columns
 at once) and reshaped to long form afterwards, so profiling a wide table costs
-one scan, not one per column.  Quantiles use Spark's exact ``percentile``
-(linear interpolation at position p * (n - 1)); its buffer grows with the
-number of distinct values, so columns with very many distinct values use a
-distributed rank method instead (``quantiles``); ``approx=True`` switches to
-``percentile_approx``.
+one scan, not one per column.  Exact quantiles (linear interpolation at position
+p * (n - 1)) take a distributed ranking of each column instead;
+``approx=True`` switches to ``percentile_approx``.
 """
 
 from __future__ import annotations
@@ -19,44 +17,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 
-# Up to this many distinct values, the built-in exact ``percentile`` aggregate is
-# used (its single buffer holds one count per distinct value); beyond it the
-# distributed rank method below keeps every task's memory bounded.
-PERCENTILE_BUFFER_LIMIT = 200_000
-
-
-def _quantiles(col: str, ps: Sequence[float], approx: bool) -> Column:
-    if approx:
-        return F.percentile_approx(F.col(col).cast("double"), list(ps), 10000).cast("array<double>")
-    return F.percentile(F.col(col).cast("double"), F.array(*[F.lit(float(p)) for p in ps]))
-
-
 def quantiles_many(df: DataFrame, cols: Sequence[str], ps: Sequence[float], approx: bool = False) -> dict[str, list]:
     """Quantiles of several columns by linear interpolation at position p * (n - 1); NULLs ignored.
 
-    Exact unless ``approx``.  One pass counts each column's values and
-    estimates its distinct count; the columns with few distinct values then
-    share one pass of Spark's ``percentile``, and any column with many uses
-    ranks computed from distinct-value counts with a range-partitioned running
-    total, so no task ever holds a whole column.
+    Exact unless ``approx``: ranks come from distinct-value counts with a
+    range-partitioned running total, so no task ever holds a whole column.
     """
     cast = [F.col(c).cast("double").alias(c) for c in cols]
     if approx:
-        row = df.select(*cast).agg(*[_quantiles(c, ps, True).alias(c) for c in cols]).first()
+        row = df.select(*cast).agg(*[F.percentile_approx(c, list(ps), 10000).alias(c) for c in cols]).first()
         return {c: list(row[c] or [None] * len(ps)) for c in cols}
-    head = df.select(*cast).agg(
-        *[x for c in cols for x in (F.count(c).alias(f"n_{c}"), F.approx_count_distinct(c).alias(f"d_{c}"))]
-    ).first()
-    out = {c: [None] * len(ps) for c in cols if head[f"n_{c}"] == 0}
-    small = [c for c in cols if c not in out and head[f"d_{c}"] <= PERCENTILE_BUFFER_LIMIT]
-    if small:
-        row = df.select(*cast).agg(*[_quantiles(c, ps, False).alias(c) for c in small]).first()
-        out.update({c: list(row[c]) for c in small})
-    for c in cols:
-        if c not in out:
-            out[c] = _ranked_quantiles(df.select(F.col(c).cast("double").alias("v")).filter(F.col("v").isNotNull()),
-                                       head[f"n_{c}"], ps)
-    return out
+    sizes = df.select(*cast).agg(*[F.count(c).alias(c) for c in cols]).first()
+    return {
+        c: _ranked_quantiles(df.select(F.col(c).cast("double").alias("v")).filter("v is not null"), sizes[c], ps) if sizes[c] else [None] * len(ps)
+        for c in cols
+    }
 
 
 def quantiles(df: DataFrame, col: str, ps: Sequence[float], approx: bool = False) -> list[float | None]:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], carry: Sequence[str]) -> DataFrame:
@@ -205,21 +206,9 @@ def with_total_row(df: DataFrame, label_col: str, label: str = "Total") -> DataF
 
 
 def split_by_type(df: DataFrame) -> tuple[list[str], list[str]]:
-    """Names of the numeric and of the text columns, in table order."""
+    """Names of the numeric and of the text columns, in table order; columns of other types are in neither."""
     numeric, text = [], []
     for f in df.schema.fields:
-        (text if f.dataType.typeName() == "string" else numeric).append(f.name)
+        if isinstance(f.dataType, (NumericType, StringType)):
+            (text if isinstance(f.dataType, StringType) else numeric).append(f.name)
     return numeric, text
-
-
-def incidence_matrix(df: DataFrame, row: str, item: str, max_items: int = 1000) -> DataFrame:
-    """0/1 matrix with one row per ``row`` value and one column per item.
-
-    The pivot width is checked first: more than ``max_items`` distinct items
-    raise instead of building an unbounded wide row; use item arrays
-    (``tavola.operators.mining.baskets``) for large vocabularies.
-    """
-    items = [r[0] for r in df.select(item).filter(F.col(item).isNotNull()).distinct().limit(max_items + 1).collect()]
-    if len(items) > max_items:
-        raise ValueError(f"more than {max_items} distinct items; use item arrays instead")
-    return df.groupBy(row).pivot(item, sorted(items)).agg(F.lit(1)).na.fill(0)

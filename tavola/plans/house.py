@@ -11,6 +11,8 @@ chosen by a hash of the Id.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,17 +36,17 @@ FLOORS = {"YearBuilt": 1924}
 CAPS = {"LotFrontage": 125, "LotArea": 17000, "TotalBsmtSF": 2500}
 TARGET_CAP_QUANTILE = 0.9
 # Ordinal quality scales, counting up from 0.
-_QUALITY = ["Po", "FA", "TA", "Gd", "Ex"]
+_QUALITY = ["Po", ("Fa", "FA"), "TA", "Gd", "Ex"]
 SCALES = {
     "ExterQual": _QUALITY, "ExterCond": _QUALITY, "HeatingQC": _QUALITY, "KitchenQual": _QUALITY,
     "BsmtQual": ["NB", *_QUALITY], "BsmtCond": ["NB", *_QUALITY], "FireplaceQu": ["NF", *_QUALITY],
     "GarageQual": ["NG", *_QUALITY], "GarageCond": ["NG", *_QUALITY],
     "BsmtExposure": ["NB", "No", "Mn", "Av", "Gd"],
-    "PoolQC": ["NP", "FA", "TA", "Gd", "Ex"],
+    "PoolQC": ["NP", ("Fa", "FA"), "TA", "Gd", "Ex"],
 }
 
 
-def prepare(houses: DataFrame, seed: int = 0) -> DataFrame:
+def prepare(houses: DataFrame, seed: int = 0, scales: Mapping[str, Sequence] = SCALES) -> DataFrame:
     """Id, split, capped target and the feature array of every house."""
     present = set(houses.columns)
     df = fill_constants(houses, {k: v for k, v in FILLS.items() if k in present})
@@ -52,7 +54,7 @@ def prepare(houses: DataFrame, seed: int = 0) -> DataFrame:
     df = df.withColumn("split", split_label([ID], seed))
     cap = quantile_value(df.filter(F.col("split") == "train"), TARGET, TARGET_CAP_QUANTILE)
     df = clip(df, upper={TARGET: cap}) if cap is not None else df
-    df = ordinal_encode(df, {k: v for k, v in SCALES.items() if k in present})
+    df = ordinal_encode(df, {k: v for k, v in scales.items() if k in present})
     text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string" and f.name != "split"]
     numeric = [c for c in df.columns if c not in text and c not in (ID, TARGET, "split")]
     indicators = [F.when(F.col(c) == v, F.lit(1.0)).otherwise(F.lit(0.0)) for c in text for v in vocabulary(df, c)]

@@ -112,13 +112,18 @@ def favourite(spark: SparkSession, base_dir: str) -> DataFrame:
     return modes_per_group(counts, ["customer_id"], "order_count")
 
 
+def _daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number ``n`` of each dish a customer bought on a day, which leaves little of a very frequent customer to join."""
+    return _sales(spark, base_dir).groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("n"))
+
+
 def _member_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _sales(spark, base_dir).join(_members(spark, base_dir), "customer_id", "inner")
+    return _daily_sales(spark, base_dir).join(_members(spark, base_dir), "customer_id", "inner")
 
 
 def nearest_purchase(spark: SparkSession, base_dir: str, after: bool) -> DataFrame:
     """First purchase strictly after joining, or last strictly before (smallest product id that day)."""
-    return nearest_event(_sales(spark, base_dir), _members(spark, base_dir), "customer_id", "order_date",
+    return nearest_event(_daily_sales(spark, base_dir), _members(spark, base_dir), "customer_id", "order_date",
                          "join_date", ["product_id"], after=after, strict=True)
 
 
@@ -141,7 +146,7 @@ def pre_member_spend(spark: SparkSession, base_dir: str) -> DataFrame:
         .filter(F.col("order_date") < F.col("join_date"))
         .join(_menu(spark, base_dir), "product_id", "inner")
         .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("total_item"), F.sum("price").cast("bigint").alias("total_spent"))
+        .agg(F.sum("n").alias("total_item"), F.sum(F.col("n") * F.col("price")).cast("bigint").alias("total_spent"))
     )
 
 
@@ -165,7 +170,7 @@ def promo_points(
         .filter(F.col("order_date") <= F.lit(cutoff))
         .join(_menu(spark, base_dir), "product_id", "inner")
         .groupBy("customer_id")
-        .agg(F.sum(F.col("price").cast("bigint") * mult).alias("total_score"))
+        .agg(F.sum(F.col("n") * F.col("price") * mult).alias("total_score"))
     )
 
 

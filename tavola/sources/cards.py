@@ -68,10 +68,17 @@ def card_extractor(card_tag: str = "section", card_class: str = CARD_CLASS, fiel
                         classes.update(v.split())
                 if tag in void:
                     return
+                starts_card = tag == card_tag and card_class in classes
+                if starts_card and self.card is not None:
+                    self._close_from(self.card_depth)
+                elif tag == "li":
+                    lists = [i for i, open_tag in enumerate(self.stack) if open_tag in ("li", "ul", "ol")]
+                    if lists and self.stack[lists[-1]] == "li":
+                        self._close_from(lists[-1] + 1)
                 self.stack.append(tag)
                 depth = len(self.stack)
                 if self.card is None:
-                    if tag == card_tag and card_class in classes:
+                    if starts_card:
                         self.card, self.card_depth = {}, depth
                         self.open_fields, self.parts = {}, {}
                     return
@@ -94,6 +101,12 @@ def card_extractor(card_tag: str = "section", card_class: str = CARD_CLASS, fiel
                     if top == tag:
                         break
 
+            def _close_from(self, depth):
+                """End the open element at ``depth`` and all within it, whose end tags are missing."""
+                while len(self.stack) >= depth:
+                    self.stack.pop()
+                    self._closed(len(self.stack) + 1)
+
             def _closed(self, depth):
                 if self.card is None:
                     return

@@ -18,6 +18,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +37,17 @@ def _log(spark: SparkSession, location: str, version: str, key: int | None = Non
 
 
 def versions(spark: SparkSession, location: str) -> DataFrame | None:
-    """The log of completed versions (``version``, ``key``), or None when nothing was published."""
+    """The log of completed versions (``version``, ``key``), or None when nothing was published.
+
+    Only a missing log means that; one that cannot be read is an error, as a
+    job that took it for an empty table would drop all earlier rows.
+    """
     try:
         return spark.read.parquet(f"{location}/{LOG}")
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def latest_version(spark: SparkSession, location: str, before_key: int | None = None) -> str | None:
@@ -55,7 +62,8 @@ def latest_version(spark: SparkSession, location: str, before_key: int | None =
 
 
 def version_path(location: str, version: str) -> str:
-    return f"{location}/v={version}"
+    """Folder of one version; plain reads of ``location`` skip it, so they fail instead of mixing versions."""
+    return f"{location}/_versions/v={version}"
 
 
 def publish(df: DataFrame, location: str, key: int | None = None, partition_by: list[str] | None = None) -> DataFrame:

@@ -82,7 +82,8 @@ def committed_batches(spark: SparkSession, location: str) -> DataFrame:
     """
     log = versions(spark, location)
     chosen = log.groupBy("key").agg(F.min("version").alias("v"))
-    return spark.read.parquet(location).join(F.broadcast(chosen.select("v")), "v", "left_semi").drop("v")
+    every = spark.read.option("basePath", f"{location}/_versions").parquet(version_path(location, "*"))
+    return every.join(F.broadcast(chosen.select("v")), "v", "left_semi").drop("v")
 
 
 def points_running(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -75,3 +75,12 @@ def test_listing_age(spark, tmp_tables):
     rows = {(r.zipcode, r.address): r for r in rentals.listing_age(spark, tmp_tables).collect()}
     a = rows[("1069GW", "Somestraat 12-2")]
     assert (a.sightings, a.days_listed, a.first_price, a.last_price) == (4, 3, 1980, 2100)
+
+
+def test_missing_end_tags_neither_alter_nor_swallow_cards():
+    card = '<section class="listing-search-item--for-rent"><a class="listing-search-item__link--title">House {0}</a><ul>'
+    area, room = (f'<li class="illustrated-features__item--{name}">' for name in ("surface-area", "number-of-rooms"))
+    html = card.format(1) + f"{area}75 m²{room}3 rooms</ul>" + card.format(2) + f"{area}80 m²</li>{room}4 rooms</li></ul></section>"
+    (found,) = card_extractor()(iter([pd.DataFrame({"page_id": [1], "html": [html]})]))
+    cards = [(r.title, r.area, r.room) for r in found.itertuples()]
+    assert [tuple(x.strip() for x in card) for card in cards] == [("House 1", "75 m²", "3 rooms"), ("House 2", "80 m²", "4 rooms")]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tavola.operators.features import recode
 from tavola.operators.profiling import target_by
-from tavola.operators.relational import (charge_once, incidence_matrix, int_avg, nearest_event, rank_where,
+from tavola.operators.relational import (charge_once, int_avg, nearest_event, rank_where,
                                          split_by_type, top_k, with_total_row)
 
 D = dt.date
@@ -48,14 +48,6 @@ def test_small_reshapes(spark):
     assert sorted(rec) == ["y", "z"]
 
 
-def test_incidence_matrix_checks_width(spark):
-    df = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "b")], "m int, item string")
-    rows = {r.m: (r.a, r.b) for r in incidence_matrix(df, "m", "item").collect()}
-    assert rows == {1: (1, 1), 2: (0, 1)}
-    with pytest.raises(ValueError):
-        incidence_matrix(df, "m", "item", max_items=1)
-
-
 def test_target_by_bins(spark):
     df = spark.createDataFrame([(float(x), float(2 * x)) for x in range(10)], "x double, y double")
     rows = sorted((r.x, r.n) for r in target_by(df, "x", "y", bins=5).collect())

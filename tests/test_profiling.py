@@ -54,8 +54,7 @@ def test_pairwise_corr(numbers):
     assert got[("a", "c")].corr is None and got[("a", "b")].n == 8
 
 
-def test_distributed_quantiles_match_numpy(spark, monkeypatch):
-    monkeypatch.setattr(profiling, "PERCENTILE_BUFFER_LIMIT", 10)
+def test_distributed_quantiles_match_numpy(spark):
     rng = np.random.default_rng(5)
     xs = np.round(rng.normal(size=3000), 3)
     df = spark.createDataFrame([(float(x),) for x in xs] + [(None,)], "x double").repartition(6)
