@@ -30,7 +30,9 @@ from tavola.sources.tables import read_table
 #: Pieces of text that are merged separately: contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose ids a worker remembers at a time.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
+#: Pieces looked up together, which bounds the working memory.
+TOGETHER = 400_000
 _FIRST_LETTER = 0x100
 
 
@@ -88,14 +90,15 @@ class _PieceIds:
         self.known: dict[str, bytes] = {}
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
 
-    def packed(self, pieces: list[str]) -> bytes:
-        """Ids of all pieces, four bytes each."""
+    def packed(self, runs: list[list[str]]) -> Iterator[bytes]:
+        """Ids of all pieces of each run, four bytes each."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        if new := list(set(pieces).difference(self.known)):
+        if new := list(set().union(*runs).difference(self.known)):
             found = self.processor.encode([_letters(piece.encode()) for piece in new], num_threads=1)
             self.known.update(zip(new, (array("i", ids).tobytes() for ids in found)))
-        return b"".join(map(self.known.__getitem__, pieces))
+        for run in runs:
+            yield b"".join(map(self.known.__getitem__, run))
 
 
 @lru_cache(maxsize=2)
@@ -104,9 +107,9 @@ def _piece_ids(model: bytes) -> _PieceIds:
 
 
 @lru_cache(maxsize=2)
-def _token_bytes(model: bytes) -> list[bytes]:
+def _token_bytes(model: bytes) -> pa.BinaryArray:
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    return [_bytes(processor.id_to_piece(i)) for i in range(processor.get_piece_size() - 1)]
+    return pa.array([_bytes(processor.id_to_piece(i)) for i in range(processor.get_piece_size() - 1)], pa.binary())
 
 
 def _pieces(text: str, pattern: regex.Pattern) -> Iterator[list[str]]:
@@ -126,15 +129,32 @@ def encode(texts: pa.Array, model: bytes, pattern: str = SPLIT_PATTERN) -> pa.Li
     in a text are ordinary text.
     """
     known, split = _piece_ids(model), regex.compile(pattern)
-    packed = [b"".join(map(known.packed, _pieces(text or "", split))) for text in texts.to_pylist()]
-    offsets = np.cumsum([0, *map(len, packed)]) // 4
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+    packed, sizes = [], np.zeros(len(texts) + 1, np.int64)
+    rows, runs, waiting = [], [], 0
+
+    def look_up() -> None:
+        for row, ids in zip(rows, known.packed(runs)):
+            packed.append(ids)
+            sizes[row + 1] += len(ids) // 4
+
+    for row, text in enumerate(texts.to_pylist()):
+        for run in _pieces(text or "", split):
+            rows.append(row)
+            runs.append(run)
+            waiting += len(run)
+            if waiting > TOGETHER:
+                look_up()
+                rows, runs, waiting = [], [], 0
+    look_up()
+    return pa.ListArray.from_arrays(pa.array(sizes.cumsum(), pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
 
 def decode(ids: pa.ListArray, model: bytes) -> pa.Array:
     """The bytes that each list of token ids stands for."""
-    table = _token_bytes(model)
-    return pa.array([b"".join(map(table.__getitem__, one.values.to_pylist())) for one in ids], pa.binary())
+    _, ends, data = (tokens := _token_bytes(model).take(ids.values)).buffers()
+    bounds = np.frombuffer(ends, np.int32)[: len(tokens) + 1] if len(tokens) else np.zeros(1, np.int32)
+    offsets = np.ascontiguousarray(bounds[ids.offsets.to_numpy()])
+    return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), data or pa.py_buffer(b"")])
 
 
 def with_tokens(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
