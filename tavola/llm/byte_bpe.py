@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tavola.llm.words import slices
+from tavola.llm.words import bound_batches, slices
 from tavola.sources.tables import read_table
 
 #: Pieces of text that are merged separately: contractions, words, numbers, signs and white space.
@@ -159,6 +159,7 @@ def decode(ids: pa.ListArray, model: bytes) -> pa.Array:
 
 def with_tokens(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """Add ``token_ids`` and ``decoded``, the bytes they stand for; columns of these names are replaced."""
+    bound_batches(docs)
     kept = docs.drop("token_ids", "decoded")
     schema = T.StructType([*kept.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.BinaryType())])
 

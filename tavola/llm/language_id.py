@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tavola.llm.linear import softmax_regression, support_vector_machine
 from tavola.llm.sampling import keep_share, share_of
+from tavola.llm.words import bound_batches
 from tavola.sources.tables import read_table
 
 #: Languages by family; a language that is missing here is a family of its own.
@@ -98,6 +99,7 @@ def fit(labelled: DataFrame, training_texts: int = TRAINING_TEXTS) -> LanguageMo
 
     Without any labelled text the model finds every language undetermined.
     """
+    bound_batches(labelled)
     rows = labelled.filter(F.col("lang").isNotNull())
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     family_of = {language: family for family, members in FAMILIES.items() for language in members}

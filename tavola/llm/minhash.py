@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.llm.components import components
-from tavola.llm.words import cuts, hash_words, mix
+from tavola.llm.words import bound_batches, cuts, hash_words, mix
 from tavola.sources.tables import read_table
 
 SHINGLE = 5
@@ -208,6 +208,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shingles and is alone in its group; rows that share an id and a text are
     copies of each other.
     """
+    bound_batches(docs)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketched = texts.select("doc_id", _sketched("text").alias("s")).select("doc_id", "s.*").checkpoint()
     classes = sketched.filter("digest is not null").groupBy("digest").agg(

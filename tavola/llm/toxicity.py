@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tavola.llm.linear import logistic_regression
 from tavola.llm.sampling import keep_share, share_of
+from tavola.llm.words import bound_batches
 from tavola.sources.tables import read_table
 
 TERM = re.compile(r"[^\W\d_]+|[^\w\s]+")
@@ -106,6 +107,7 @@ def fit(docs: DataFrame, labels: DataFrame, categories: Sequence[str], training_
     is labelled more than once counts as the highest label; one with a missing
     label is left out.
     """
+    bound_batches(docs)
     labels = labels.groupBy("doc_id").agg(*[F.max(F.col(c).cast("double")).alias(c) for c in categories]).na.drop()
     classes = labels.groupBy(*categories).count().collect()
     chosen = F.lit(False)
@@ -150,10 +152,10 @@ def fit(docs: DataFrame, labels: DataFrame, categories: Sequence[str], training_
 def rate(text: Column | str, chain: Sequence[Link]) -> Column:
     """A struct with the probability of each category for each text."""
     chain = list(chain)
+    known = _KnownTerms(chain)
 
     @F.arrow_udf(", ".join(f"`{link.category}` double" for link in chain))
     def rated(texts: pa.Array) -> pa.Array:
-        known = _KnownTerms(chain)
         found = np.array([chances(frozenset().union(*map(known.__getitem__, words(x.as_py()))), chain) for x in texts])
         return pa.StructArray.from_arrays([pa.array(column) for column in found.reshape(-1, len(chain)).T], [link.category for link in chain])
 

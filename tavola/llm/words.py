@@ -11,9 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 #: Bytes of text hashed in one step, which bounds the working memory.
 WINDOW = 1 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FACTOR = 0x9E3779B97F4A7C15
 _WORD = 1 << 64
 _BYTE_CODES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -83,6 +85,17 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(hashes), np.searchsorted(starts, text_bounds)
 
 
+def bound_batches(rows: DataFrame) -> None:
+    """Let the session of ``rows`` pass at most 8 MB at once to Python, or one longer row.
+
+    Spark's own limit counts rows only, so that long texts would fill the
+    workers' memory.  A limit that the session already has stays.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(_BATCH_BYTES, None) is None:
+        conf.set(_BATCH_BYTES, "8m")
+
+
 def cuts(texts: pa.Array, size: int = 4 << 20) -> Iterator[tuple[int, int]]:
     """Bounds of consecutive runs of texts of about ``size`` bytes each, or of one longer text."""
     _, bounds = _flat(texts)
