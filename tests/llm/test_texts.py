@@ -164,3 +164,14 @@ def test_url_rules_and_parts(spark):
     assert [got[i].path for i in range(7)] == ["/en/1", "/en/", "/es/2", "", "", "", "/x"]
     assert [got[i].rule for i in range(7)] == ["example.com/en/", "www.example.com/en/", "net/es/", None, None, None, None]
     assert [got[i].verdict for i in range(3)] == ["block", "allow", "block"]
+
+
+def test_long_runs_of_pieces_and_slices_decode_exactly(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "TOGETHER", 3)
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 2)
+    model = byte_bpe.serialise_model([bytes([i]) for i in range(256)] + [b"ab", b" ab"])
+    texts = [None, "ab ab  é\n", "", "one two three four five six", "ab"]
+    ids = byte_bpe.encode(pa.array(texts), model)
+    assert ids.to_pylist()[4] == [256]
+    assert byte_bpe.decode(ids, model).to_pylist() == [(text or "").encode() for text in texts]
+    assert byte_bpe.decode(ids.slice(3), model).to_pylist() == [text.encode() for text in texts[3:]]
