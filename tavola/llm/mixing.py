@@ -18,8 +18,6 @@ from tavola.operators.relational import running_total
 from tavola.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Documents that one window sorts; a source has as many windows as it needs.
-QUEUE_ROWS = 20_000
 
 
 def word_count(text: Column | str) -> Column:
@@ -83,8 +81,9 @@ def mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats: int =
         sizes.join(source, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), times_sent)))
         .withColumn("_draw", F.xxhash64("doc_id", "copy", F.lit(seed)))
-        .withColumn("_part", F.pmod("_draw", F.ceil(F.col("source_rows") / QUEUE_ROWS)))
+        .withColumn("_part", F.pmod("_draw", F.ceil(F.sqrt("source_rows"))))
     )
+    # A queue of n documents has about sqrt(n) parts of sqrt(n) documents: no window sorts more rows than that.
     part = ["source", "copy", "_part"]
     in_part = Window.partitionBy(*part).orderBy("_draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy("source").orderBy("copy", "_part").rowsBetween(Window.unboundedPreceding, -1)
