@@ -387,6 +387,29 @@ def revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def unmatched_orders(orders: DataFrame, runs: DataFrame) -> DataFrame:
+    """Orders without a run, without lines or without a distance, and what their lines earn."""
+    sold = orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("pizzas"), F.sum(line_price()).cast("bigint").alias("sales"))
+    ran = runs.select("order_id", "runner_id", "distance_km", "cancellation", F.lit(True).alias("ran"))
+    problem = (
+        F.when(F.col("ran").isNull(), "no run")
+        .when(F.col("pizzas").isNull(), "no order")
+        .when(F.col("cancellation").isNull() & F.col("distance_km").isNull(), "no distance")
+    )
+    return sold.join(ran, "order_id", "full").select(
+        "order_id",
+        problem.alias("problem"),
+        "runner_id",
+        F.coalesce("pizzas", F.lit(0)).cast("bigint").alias("pizzas"),
+        F.coalesce("sales", F.lit(0)).cast("bigint").alias("sales"),
+    ).filter("problem is not null")
+
+
+def reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders that the delivery figures leave out, why, and the sales they stand for."""
+    return unmatched_orders(_orders(spark, base_dir), _runs(spark, base_dir))
+
+
 def revenue_extras(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered revenue including extra-topping charges."""
     return delivered(_lines(spark, base_dir)).agg(

@@ -125,3 +125,13 @@ def test_topping_demand_counts_recipe_minus_exclusions_plus_extras(spark, pizza_
     # Smoked Ham (1): recipe in orders 1, 2 and twice in order 4 (excluded in order 3), extra twice
     # in order 4 and once in order 6: 1 + 1 + 2 + 2 + 1.
     assert used["Smoked Ham"] == 7
+
+
+def test_unmatched_orders_name_the_problem_and_its_sales(spark):
+    orders = spark.createDataFrame([(1, 1), (1, 2), (1, 2), (2, 1), (3, None), (4, 1)], "order_id bigint, pizza_id int")
+    runs = spark.createDataFrame(
+        [(2, 7, None, None), (3, 7, None, "Customer Cancellation"), (4, 8, 5.0, None), (5, 8, None, None)],
+        "order_id bigint, runner_id bigint, distance_km double, cancellation string",
+    )
+    found = sorted(tuple(r) for r in delivery.unmatched_orders(orders, runs).collect())
+    assert found == [(1, "no run", None, 3, 32), (2, "no distance", 7, 1, 12), (5, "no order", 8, 0, 0)]
