@@ -34,7 +34,7 @@ UNDETERMINED = "und"
 TRAINING_TEXTS = 600
 BUCKETS = 1024
 #: Letters counted in one step, which bounds the working memory.
-WINDOW = 1 << 20
+WINDOW = 1 << 17
 
 
 @lru_cache(maxsize=1)

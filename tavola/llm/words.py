@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Bytes of text hashed in one step, which bounds the working memory.
-WINDOW = 1 << 20
+WINDOW = 1 << 16
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FACTOR = 0x9E3779B97F4A7C15
 _WORD = 1 << 64
