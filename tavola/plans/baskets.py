@@ -7,6 +7,7 @@ distinct known dish names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tavola.operators.mining import association_rules, baskets, frequent_itemsets, top_rules
 from tavola.sources.tables import read_table
@@ -39,6 +40,26 @@ def rules(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_rules(all_rules(spark, base_dir), TOP_RULES)
 
 
+def recommend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dishes that the rules suggest to each customer and that the customer never bought.
+
+    A rule meets only customers who bought its first antecedent, and applies
+    to those who bought all of them, on whatever days.
+    """
+    sales = read_table(spark, base_dir, "diner_sales").join(read_table(spark, base_dir, "diner_menu"), "product_id")
+    bought = baskets(sales, ["customer_id"], "product_name").withColumnRenamed("items", "bought")
+    found = all_rules(spark, base_dir).select(F.col("antecedents")[0].alias("dish"), "antecedents", "consequents", "confidence")
+    applying = (
+        bought.withColumn("dish", F.explode("bought")).join(found, "dish")
+        .filter(F.size(F.array_except("antecedents", "bought")) == 0)
+    )
+    return (
+        applying.select("customer_id", F.explode(F.array_except("consequents", "bought")).alias("product_name"), "confidence")
+        .groupBy("customer_id", "product_name")
+        .agg(F.max("confidence").alias("confidence"), F.count(F.lit(1)).alias("rules"))
+    )
+
+
 # Reference SQL (DuckDB): brute-force enumeration of every subset of every basket.
 LISTS_SQL = """
 SELECT s.customer_id, s.order_date, list_sort(list(DISTINCT m.product_name)) AS items
@@ -66,3 +87,12 @@ SELECT *, confidence / consequent_support AS lift, support - antecedent_support
 FROM r WHERE confidence >= 0.3"""
 RULES_SQL = ALL_RULES_SQL + """
 ORDER BY confidence DESC, lift DESC, array_to_string(antecedents, ','), array_to_string(consequents, ',') LIMIT 10"""
+
+RECOMMEND_SQL = f"""
+WITH rules AS ({ALL_RULES_SQL}),
+bought AS (SELECT s.customer_id, list(DISTINCT m.product_name) AS dishes
+           FROM diner_sales s JOIN diner_menu m ON s.product_id = m.product_id GROUP BY 1),
+offers AS (SELECT customer_id, dishes, confidence, unnest(consequents) AS product_name
+           FROM bought, rules WHERE list_has_all(dishes, antecedents))
+SELECT customer_id, product_name, max(confidence) AS confidence, count(*) AS rules
+FROM offers WHERE NOT list_contains(dishes, product_name) GROUP BY 1, 2"""

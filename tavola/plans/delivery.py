@@ -150,6 +150,36 @@ def clean_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(_orders(spark, base_dir), table_location(spark, base_dir, "customer_orders_refined"))
 
 
+def busy_hours(runs: DataFrame) -> DataFrame:
+    """Per runner and hour of day, the minutes spent on deliveries and the share of the active hours.
+
+    Runs are cut at full hours.  Of runs that start in the same second only
+    the longest counts, so one runner's clock hour has at most 3600 rows.
+    """
+    at = F.col("pickup_time")
+    begin = F.unix_date(at.cast("date")).cast("bigint") * 86400 + F.hour(at) * 3600 + F.minute(at) * 60 + F.second(at)
+    spans = (
+        delivered(runs).filter("runner_id is not null and pickup_time is not null and duration_min > 0")
+        .select("runner_id", begin.alias("begin"), (begin + F.col("duration_min").cast("bigint") * 60).alias("end"))
+        .withColumn("hour", F.explode(F.expr("sequence(begin div 3600, (end - 1) div 3600)")))
+        .select("runner_id", "hour", F.greatest("begin", F.col("hour") * 3600).alias("begin"), F.least("end", (F.col("hour") + 1) * 3600).alias("end"))
+        .groupBy("runner_id", "hour", "begin").agg(F.max("end").alias("end"))
+    )
+    earlier = Window.partitionBy("runner_id", "hour").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = F.greatest(F.lit(0), F.col("end") - F.greatest("begin", F.coalesce(F.max("end").over(earlier), F.lit(0))))
+    return (
+        spans.withColumn("seconds", fresh).groupBy("runner_id", "hour").agg(F.sum("seconds").alias("seconds"))
+        .groupBy("runner_id", F.pmod("hour", F.lit(24)).cast("int").alias("hour_of_day"))
+        .agg((F.sum("seconds") / 60).alias("busy_minutes"), F.count(F.lit(1)).alias("active_hours"))
+        .withColumn("utilisation", F.col("busy_minutes") / (60 * F.col("active_hours")))
+    )
+
+
+def runner_utilisation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minutes on deliveries per runner and hour of day, against the hours in which the runner was active."""
+    return busy_hours(_runs(spark, base_dir))
+
+
 def lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order lines with their run attached (the staging table of the questions)."""
     return _lines(spark, base_dir)
@@ -996,3 +1026,12 @@ used AS (
   FROM dl LEFT JOIN rec ON dl.pizza_id = rec.pizza_id)
 SELECT t.topping_name, count(*) AS times_used
 FROM used LEFT JOIN pizza_toppings t ON used.topping_id = t.topping_id GROUP BY t.topping_name"""
+
+# Every second that a runner is busy, counted once.
+RUNNER_UTILISATION_SQL = f"""
+WITH busy AS (
+  SELECT DISTINCT runner_id, unnest(generate_series(pickup_time, pickup_time + to_seconds(duration_min * 60 - 1), INTERVAL 1 SECOND)) AS t
+  FROM ({CLEAN_RUNS_SQL}) WHERE cancellation IS NULL AND runner_id IS NOT NULL AND pickup_time IS NOT NULL AND duration_min > 0)
+SELECT runner_id, CAST(hour(t) AS INTEGER) AS hour_of_day, count(*) / 60 AS busy_minutes,
+       count(DISTINCT date_trunc('hour', t)) AS active_hours, count(*) / 3600 / count(DISTINCT date_trunc('hour', t)) AS utilisation
+FROM busy GROUP BY 1, 2"""

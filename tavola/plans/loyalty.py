@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tavola.operators.relational import (first_per_group, global_sequence, modes_per_group, nearest_event, nulls_last,
                                         rank_where, top_with_ties)
-from tavola.sources.tables import read_table
+from tavola.session import table_location
+from tavola.sources.tables import read_table, write_table
 
 # Points: 10 per currency unit, 20 for the bonus dish (matched exactly, case-sensitive).
 BONUS_PRODUCT = "sushi"
@@ -203,17 +204,15 @@ def member_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranked.select("customer_id", "order_date", "product_name", "price", "member", "ranking")
 
 
-def customer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One profile row per customer: spend, visit days, points, join date, first and last visit.
+def customer_profiles(priced: DataFrame, members: DataFrame) -> DataFrame:
+    """Spend, visit days, points, join date, first and last visit of each customer.
 
-    Sales are first reduced to (customer, day) rows, then to customers.
+    ``priced`` holds all sales; those of an unknown dish have no name and no
+    price and count as visits only.  Sales are first reduced to
+    (customer, day) rows, then to customers.
     """
-    menu = _menu(spark, base_dir)
-    per_day = (
-        _sales(spark, base_dir)
-        .join(menu, "product_id", "left")
-        .groupBy("customer_id", "order_date")
-        .agg(F.sum("price").cast("bigint").alias("_spend"), F.sum(points_expr()).alias("_score"))
+    per_day = priced.groupBy("customer_id", "order_date").agg(
+        F.sum("price").cast("bigint").alias("_spend"), F.sum(points_expr()).alias("_score")
     )
     per_customer = per_day.groupBy("customer_id").agg(
         F.sum("_spend").alias("total_sales"),
@@ -222,11 +221,31 @@ def customer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min("order_date").alias("first_visit"),
         F.max("order_date").alias("last_visit"),
     )
-    return per_customer.join(_members(spark, base_dir), "customer_id", "left").select(
+    return per_customer.join(members, "customer_id", "left").select(
         "customer_id", "total_sales", "visited_days", "total_score", "join_date", "first_visit", "last_visit"
     )
 
 
+def customer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One profile row per customer: spend, visit days, points, join date, first and last visit."""
+    priced = _sales(spark, base_dir).join(_menu(spark, base_dir), "product_id", "left")
+    return customer_profiles(priced, _members(spark, base_dir))
+
+
+def refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole loyalty job: set bad sales aside, publish priced sales and customer profiles.
+
+    Sales without a dish of the menu go to ``diner_sales_quarantine`` as they
+    came.  ``diner_sales_priced`` holds all sales, and the returned profiles,
+    published as ``customer_profiles``, are computed from it.
+    """
+    bad = _sales(spark, base_dir).join(_menu(spark, base_dir), "product_id", "left_anti").select("customer_id", "order_date", "product_id")
+    write_table(bad, table_location(spark, base_dir, "diner_sales_quarantine"))
+    flagged = _flagged(spark, base_dir).select("customer_id", "order_date", "product_id", "product_name", "price", "member")
+    priced = write_table(flagged, table_location(spark, base_dir, "diner_sales_priced"))
+    return write_table(customer_profiles(priced, _members(spark, base_dir)), table_location(spark, base_dir, "customer_profiles"))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables.
 # --------------------------------------------------------------------------

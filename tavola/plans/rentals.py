@@ -12,6 +12,7 @@ never multiplies listings.
 from __future__ import annotations
 
 import math
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tavola.functions.text import digits_to_int, split_into, strip_chars
 from tavola.operators.relational import first_per_group, prefix_lookup
 from tavola.session import table_location
 from tavola.sources.cards import extract_cards
-from tavola.sources.tables import read_table, write_table
+from tavola.sources.tables import publish_csv, read_table, write_table
 
 LISTING_COLUMNS = [
     "title", "type", "interior", "address", "zipcode", "city", "district",
@@ -33,6 +34,9 @@ UNFURNISHED_LABEL = "Unfernished"
 MAX_AREA = 200
 MAX_PRICE = 4500
 MAP_ZOOM = 12
+EARTH_KM = 6371.0
+#: Listings up to this far away are compared with each other.
+NEARBY_KM = 0.5
 
 
 def extract(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -218,3 +222,66 @@ def listing_age(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min_by("price", order).alias("first_price"),
         F.max_by("price", order).alias("last_price"),
     )
+
+
+def nearby_rent(located: DataFrame, radius_km: float = NEARBY_KM) -> DataFrame:
+    """Each located listing's rent against the mean rent asked at most ``radius_km`` away.
+
+    Listings are first summed up by point.  Points meet through cubes of the
+    radius' size around the earth's centre: all points within the radius of
+    another lie in its cube or in one that touches it.
+    """
+    placed = located.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    lat, lon = F.radians("lat"), F.radians("lon")
+    corner = [F.floor(x * EARTH_KM / radius_km) for x in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
+    points = placed.groupBy("lat", "lon").agg(F.count("monthly_price_euro").alias("n"), F.sum("monthly_price_euro").alias("total"))
+    steps = F.array(*[F.array(*map(F.lit, step)) for step in product((-1, 0, 1), repeat=3)])
+    around = points.select(F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), F.explode(steps).alias("_step"), *[
+        c.alias(f"_{i}") for i, c in enumerate(corner)
+    ]).select("_lat", "_lon", F.array(*[F.col(f"_{i}") + F.col("_step")[i] for i in range(3)]).alias("cube"))
+    priced = points.filter("n > 0").withColumn("cube", F.array(*corner))
+    bend = F.pow(F.sin((lat - F.radians("_lat")) / 2), 2) + F.cos(lat) * F.cos(F.radians("_lat")) * F.pow(F.sin((lon - F.radians("_lon")) / 2), 2)
+    near = (
+        around.join(priced, "cube").filter(2 * EARTH_KM * F.asin(F.least(F.sqrt(bend), F.lit(1.0))) <= radius_km)
+        .groupBy(F.col("_lat").alias("lat"), F.col("_lon").alias("lon")).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    )
+    # A listing's own rent is part of its point's sum.
+    own = F.coalesce("monthly_price_euro", F.lit(0))
+    others = F.coalesce("n", F.lit(0)) - F.col("monthly_price_euro").isNotNull().cast("int")
+    return (
+        placed.join(near, ["lat", "lon"], "left")
+        .select("zipcode", "address", "monthly_price_euro", others.cast("bigint").alias("neighbours"), (F.col("total") - own).alias("_sum"))
+        .withColumn("avg_price_nearby", F.when(F.col("neighbours") > 0, F.col("_sum") / F.col("neighbours")))
+        .withColumn("price_gap", F.col("monthly_price_euro") - F.col("avg_price_nearby")).drop("_sum")
+    )
+
+
+def compare_nearby(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rent of every located listing against the rents asked around it."""
+    return nearby_rent(locate(listings(spark, base_dir), read_table(spark, base_dir, "postcode_points")))
+
+
+def price_by_feature(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of listings and mean, least and highest rent for every value of each single feature.
+
+    Areas are also told apart by the type of the listing.
+    """
+    rows = model_rows(listings(spark, base_dir), read_table(spark, base_dir, "postcode_areas"))
+    rows = rows.withColumn("zipcode_num", F.substring("zipcode", 1, 4))
+    features = ("area_square_meter", "room", "interior", "zipcode_num", "neighborhood")
+    by_type = {"area_square_meter": F.col("type")}
+    cells = [
+        F.struct(F.lit(name).alias("feature"), F.col(name).cast("string").alias("value"), by_type.get(name, F.lit(None).cast("string")).alias("type"))
+        for name in features
+    ]
+    return rows.select("monthly_price_euro", F.inline(F.array(*cells))).groupBy("feature", "value", "type").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.avg("monthly_price_euro").alias("avg_price"),
+        F.min("monthly_price_euro").alias("min_price"),
+        F.max("monthly_price_euro").alias("max_price"),
+    )
+
+
+def export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refined listings, exported as the CSV table ``listings_csv`` and loaded from it again."""
+    return publish_csv(listings(spark, base_dir), table_location(spark, base_dir, "listings_csv"))

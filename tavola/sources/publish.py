@@ -30,7 +30,8 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
-def _log(spark: SparkSession, location: str, version: str, key: int | None = None) -> None:
+def log_version(spark: SparkSession, location: str, version: str, key: int | None = None) -> None:
+    """Record that a version is complete, which makes it the current one."""
     spark.createDataFrame([(version, key)], "version string, key bigint").write.mode("append").parquet(
         f"{location}/{LOG}"
     )
@@ -75,7 +76,7 @@ def publish(df: DataFrame, location: str, key: int | None = None, partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    _log(spark, location, version, key)
+    log_version(spark, location, version, key)
     return spark.read.parquet(path)
 
 
@@ -91,7 +92,7 @@ def save_model(model, location: str) -> str:
     version = new_version()
     path = version_path(location, version)
     model.write().save(path)
-    _log(spark, location, version)
+    log_version(spark, location, version)
     return path
 
 

@@ -9,8 +9,9 @@ back, which also cuts the lineage of long job chains.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tavola.sources.publish import publish, read_latest
+from tavola.sources.publish import log_version, new_version, publish, read_latest, version_path
 
 # Declared schemas of the operational tables, as the jobs receive them.
 SCHEMAS = {
@@ -65,13 +66,31 @@ def read_written(spark: SparkSession, path: str) -> DataFrame | None:
     return read_latest(spark, path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, multiline: bool = False) -> DataFrame:
-    """Header CSV with quoted fields; types are inferred only without a schema."""
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = False) -> DataFrame:
+    """Header CSV with quoted fields; types are inferred only without a schema.
+
+    An empty field is NULL and a quoted empty one an empty text.
+    """
+    # Spark takes texts that equal nullValue for NULL, by default empty ones too.
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multiline).option("nullValue", "\0")
     reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
     return reader.csv(path)
 
 
 def write_csv(df: DataFrame, path: str, append: bool = False) -> None:
-    """Export a table as header CSV files into a new folder, or add files to it with ``append``."""
-    df.write.mode("append" if append else "errorifexists").option("header", True).csv(path)
+    """Export a table as header CSV files into a new folder, or add files to it with ``append``.
+
+    Blanks around a text, quotes, backslashes and line breaks are kept.  A NULL
+    is an empty field and an empty text a quoted one.
+    """
+    writer = df.write.mode("append" if append else "errorifexists").option("header", True).option("escape", '"')
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+
+
+def publish_csv(df: DataFrame, location: str) -> DataFrame:
+    """Export ``df`` as the new current version of the CSV table at ``location``; return the rows read back."""
+    version = new_version()
+    path = version_path(location, version)
+    write_csv(df, path)
+    log_version(df.sparkSession, location, version)
+    return read_csv(df.sparkSession, path, df.schema, multiline=True)
