@@ -378,3 +378,4 @@ SELECT v.customer_id, b.join_date, v.visit_days, v.last_visit,
        date_diff('day', v.last_visit, n.as_of) AS days_since_last,
        date_diff('day', v.last_visit, n.as_of) > 3.0 * (date_diff('day', v.first_visit, v.last_visit) / (v.visit_days - 1)) AS at_risk
 FROM v JOIN diner_members b ON v.customer_id = b.customer_id CROSS JOIN n"""
+REFRESH_SQL = CUSTOMER_SUMMARY_SQL

@@ -15,12 +15,12 @@ for module, names in [
                 "pickup_wait", "prep_time", "avg_distance", "duration_range", "speed", "recipes", "top_extras",
                 "top_exclusions", "item_label", "revenue", "revenue_extras", "daily_revenue", "ratings", "report",
                 "net_income", "runner_scorecard", "extend_menu", "quarantine_runs", "quarantine_orders",
-                "runner_weekly", "customer_retention", "topping_demand"]),
+                "runner_weekly", "customer_retention", "topping_demand", "runner_utilisation"]),
     (loyalty, ["spend", "visit_days", "first_item", "top_item", "favourite", "first_after_join", "last_before_join",
                "pre_member_spend", "points", "promo_points", "member_flag", "member_rank", "customer_summary",
-               "monthly_spend", "churn_risk"]),
+               "monthly_spend", "churn_risk", "refresh"]),
     (racing, ["race_id", "poles", "wins", "best_finish", "driver_season", "circuit_records"]),
-    (baskets, ["lists", "itemsets", "all_rules", "rules"]),
+    (baskets, ["lists", "itemsets", "all_rules", "rules", "recommend"]),
     (profiles, ["table_info", "nulls", "null_rate", "value_counts"]),
     (jobs, ["orders_hourly", "points_running", "runs_upsert"]),
 ]:
