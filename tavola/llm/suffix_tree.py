@@ -1,14 +1,16 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
 The root holds the count of every word.  Below it, a context of one or more
-preceding words is kept if it is frequent and its next word is distributed
-differently enough from what the shorter context says.  A word's probability
-comes from the longest context kept; what that context has seldom or never
-seen is left to the shorter one, down to the root.
-
-Frequent words and contexts number at most the inverse of their least share,
-whatever the size of the corpus, and travel with the tasks.  Counts of rare
-words grow with the corpus and are joined.
+preceding words is kept if its next words were seen repeatedly and are
+distributed differently enough from what the shorter context says.  A word's
+probability comes from the longest context kept; what that context has never
+seen repeatedly is left to the shorter one, down to the root.
+
+The logarithm of a text's probability is a sum over its word sequences: what a
+sequence gains over the shorter context's say, and what it leaves as a context.
+Sequences are therefore looked up by their hash, each on its own.  The most
+frequent ones, whose number is bounded whatever the size of the corpus, travel
+with the tasks.  All others grow with the corpus and stay distributed.
 """
 
 from __future__ import annotations
@@ -22,22 +24,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm.words import hash_words, slices
+from tavola.llm.words import bound_batches, hash_words, mix, slices
 from tavola.sources.tables import read_table
 
-#: Least share of all tokens of a word whose count travels with the tasks: at most a million words.
-WORD_SHARE = 1e-6
-#: Least share of a context with its next word: at most a hundred thousand for each length.
-CONTEXT_SHARE = 1e-5
-#: Longest context in words; ``_judge_contexts`` compares with one shorter context, so 2 at most.
+#: Least share of all tokens of a sequence that travels with the tasks: at most a million for each length.
+CARRIED_SHARE = 1e-6
+#: Least count of a context with its next word, for a corpus of any size.
+LEAST_COUNT = 2
+#: Longest context in words.
 DEPTH = 2
 #: Least divergence (nats) of a context's next-word distribution from the shorter context's.
 LEAST_DIVERGENCE = 0.02
 DISCOUNT = 0.75
 #: Stands for the end of a text.
 END = np.int64(-7046029254386353131)
-#: Distinct counts that a task gathers before it passes them on.
+#: Distinct counts, or tokens with their sequences, that a task gathers before it passes them on.
 GATHERED = 2_000_000
+#: Sequences are dealt by hash to this many buckets, and one more for so many bytes of text.
+BUCKETS, BUCKET_BYTES = 32, 16 << 20
+_PLACE = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,6 +51,22 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes.view(np.int64), bounds[1:], END), bounds + np.arange(len(bounds))
 
 
+def sequences(found: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For 2 words and more: the tokens that end a sequence of that length, and its hash.
+
+    Between them are the hashes of its context, which lacks the last word, and
+    of its shorter form, which lacks the first.
+    """
+    place = np.arange(len(found)) - np.repeat(bounds[:-1], np.diff(bounds))
+    keys = found.view(np.uint64)
+    for depth in range(1, DEPTH + 1):
+        ends = np.flatnonzero(place >= depth)
+        context, shorter = keys[ends - 1], keys[ends]
+        keys = np.zeros_like(keys)
+        keys[ends] = mix(context * _PLACE + shorter)
+        yield ends, context.view(np.int64), shorter.view(np.int64), keys[ends].view(np.int64)
+
+
 def _sums(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     if counts is None:
         return np.unique(keys, return_counts=True)
@@ -80,111 +101,161 @@ def _count(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataF
     return texts.select("text").mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def _buckets(texts: DataFrame) -> int:
+    return BUCKETS + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
+
+
+def _repeated(texts: DataFrame) -> DataFrame:
+    """Sequences of 2 words and more that occur often enough: ``depth``, ``key``, ``context``, ``shorter`` and ``n``.
+
+    Tasks pass on their counts packed by bucket, as most sequences occur once.
+    """
+    buckets = _buckets(texts)
+
+    def packed(gathered: list[tuple[np.ndarray, ...]], depth: int) -> Iterator[pa.RecordBatch]:
+        context, shorter, keys = map(np.concatenate, zip(*gathered))
+        keys, first, n = np.unique(keys, return_index=True, return_counts=True)
+        bucket = keys % buckets
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        columns = [column[order] for column in (context[first], shorter[first], n.astype(np.int32))]
+        for one in np.flatnonzero(np.diff(cuts)).tolist():
+            parts = [[column[cuts[one] : cuts[one + 1]].tobytes()] for column in columns]
+            yield pa.record_batch([pa.array([depth], pa.int32()), pa.array([one], pa.int32()), *(pa.array(p, pa.binary()) for p in parts)], names=names)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered: list[list[tuple[np.ndarray, ...]]] = [[] for _ in range(DEPTH)]
+        for batch in slices(batches, "text"):
+            for own, (_, *columns) in zip(gathered, sequences(*tokens(batch.column("text")))):
+                own.append(tuple(columns))
+            if sum(len(columns[0]) for columns in gathered[0]) > GATHERED:
+                for depth, own in enumerate(gathered, 1):
+                    yield from packed(own, depth)
+                    own.clear()
+        for depth, own in enumerate(gathered, 1):
+            if own:
+                yield from packed(own, depth)
+
+    def added(pieces: pa.Table) -> pa.Table:
+        context, shorter = (np.frombuffer(b"".join(pieces[name].to_pylist()), np.uint64) for name in ("context", "shorter"))
+        keys, first, place = np.unique(mix(context * _PLACE + shorter).view(np.int64), return_index=True, return_inverse=True)
+        n = np.bincount(place, np.frombuffer(b"".join(pieces["n"].to_pylist()), np.int32)).astype(np.int64)
+        often = n >= LEAST_COUNT
+        parts = [column.view(np.int64)[first[often]] for column in (context, shorter)]
+        depth = np.full(len(parts[0]), pieces["depth"][0].as_py(), np.int32)
+        return pa.table([depth, keys[often], *parts, n[often]], names=["depth", "key", "context", "shorter", "n"])
+
+    names = ["depth", "bucket", "context", "shorter", "n"]
+    pieces = texts.select("text").mapInArrow(counted, "depth int, bucket int, context binary, shorter binary, n binary")
+    return pieces.groupBy("depth", "bucket").applyInArrow(added, "depth int, key long, context long, shorter long, n long")
+
+
+def _judged(grams: pa.Table, contexts: pa.Table) -> pa.Table:
+    """What sequences gain over their shorter forms, and what their contexts leave to the shorter ones.
+
+    ``contexts`` has the count of every context.  One whose next words are
+    distributed too much like the shorter context's says changes nothing.
+    """
+    keys, n, context, shorter = (grams[name].to_numpy() for name in ("key", "n", "context", "chance"))
+    order = np.argsort(contexts["key"].to_numpy())
+    (held, before), size = np.unique(context, return_inverse=True), grams.num_rows
+    times = contexts["n"].to_numpy()[order[np.searchsorted(contexts["key"].to_numpy()[order], held)]] if size else np.empty(0, np.int64)
+    own = (n - DISCOUNT) / times[before]
+    left = np.clip(1 - np.bincount(before, own, len(held)), 1e-12, 1)
+    chance = own + left[before] * shorter
+    apart = np.bincount(before, chance * np.log(chance / shorter), len(held))
+    apart = apart + np.maximum(1 - np.bincount(before, shorter, len(held)), 0) * left * np.log(left)
+    kept = apart >= LEAST_DIVERGENCE
+    gain = np.where(kept[before], np.log10(chance / shorter / left[before]), 0.0)
+    none, one = np.zeros(int(kept.sum())), np.ones(size, dtype=bool)
+    columns = [
+        np.r_[keys, held[kept]], np.r_[n, times[kept]], np.r_[np.where(kept[before], chance, shorter), none],
+        np.r_[gain, none], np.r_[np.zeros(size), np.log10(left[kept])], np.r_[one, none.astype(bool)],
+    ]
+    return pa.table(columns, names=["key", "n", "chance", "gain", "rest", "is_last"])
+
+
 @dataclass
 class SuffixTree:
-    """Frequent words and word sequences with their counts, and what each context leaves to the shorter one.
+    """The most frequent sequences by their sorted hashes, with decimal logarithms.
 
-    ``grams[k]`` holds the sequences of ``k + 1`` words as sorted keys made of
-    the place of the first ``k`` words in ``grams[k - 1]`` and of the last word
-    in ``grams[0]``; ``left[k]`` is 1 for a context that is not kept.
+    ``word`` is that of a single word's count plus one half over that of an
+    unseen word, and 0 for longer sequences; ``gain`` is added where a sequence
+    ends, and ``rest`` to what follows it.
     """
 
     total: int
     distinct: int
-    grams: list[np.ndarray]
-    counts: list[np.ndarray]
-    left: list[np.ndarray]
+    keys: np.ndarray
+    word: np.ndarray
+    gain: np.ndarray
+    rest: np.ndarray
 
     @property
     def base(self) -> float:
         """What the count of a word plus one half is divided by at the root."""
         return self.total + 0.5 * (self.distinct + 1)
 
-    def places(self, found: np.ndarray, bounds: np.ndarray, depth: int) -> Iterator[np.ndarray]:
-        """For 1 to ``depth`` words: the place of the sequence that ends at each token, or -1."""
-        word = place = _find(self.grams[0], found)
-        yield place
-        for grams in self.grams[1:depth]:
-            place = _find(grams, self.keys(place, word, bounds))
-            yield place
-
-    def keys(self, place: np.ndarray, word: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Keys of the sequences that continue those before each token; -1 where one part is not frequent."""
-        before = np.r_[-1, place[:-1]]
-        before[bounds[:-1]] = -1
-        return np.where((before >= 0) & (word >= 0), before * len(self.grams[0]) + word, -1)
-
     def chances(self, found: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place of each token among the frequent words, and its probability.
+        """Place of each token among the frequent sequences, and its probability as far as these tell.
 
         For a word that is not frequent it is the factor of the root's probability.
         """
-        places = list(self.places(found, bounds, len(self.grams)))
-        word = places[0]
-        chance = np.where(word >= 0, (self.counts[0][word] + 0.5) / self.base, 1.0)
-        for depth in range(1, len(self.grams)):
-            before = np.r_[-1, places[depth - 1][:-1]]
-            before[bounds[:-1]] = -1
-            left = np.where(before >= 0, self.left[depth - 1][before], 1.0)
-            if len(self.grams[depth]):
-                seen = np.where((places[depth] >= 0) & (left < 1), self.counts[depth][places[depth]] - DISCOUNT, 0.0)
-                chance = seen / np.maximum(self.counts[depth - 1][before], 1) + left * chance
-        return word, chance
-
-
-def _judge_contexts(tree: SuffixTree) -> np.ndarray:
-    """What each of the longest contexts leaves to the shorter one; 1 for those too much like it."""
-    width, depth = len(tree.grams[0]), len(tree.grams) - 1
-    before, word = np.divmod(tree.grams[depth], max(width, 1))
-    size = len(tree.grams[depth - 1])
-    own = (tree.counts[depth] - DISCOUNT) / tree.counts[depth - 1][before]
-    left = 1 - np.bincount(before, own, size)
-    shorter = (tree.counts[0][word] + 0.5) / tree.base
-    if depth > 1:
-        last = tree.grams[depth - 1][before] % width
-        place = _find(tree.grams[depth - 1], last * width + word)
-        part = np.where(place >= 0, (tree.counts[depth - 1][place] - DISCOUNT) / tree.counts[0][last], 0.0)
-        kept = tree.left[0][last]
-        shorter = np.where(kept < 1, part, 0.0) + kept * shorter
-    chance = own + left[before] * shorter
-    apart = np.bincount(before, chance * np.log(chance / shorter), size)
-    rest = np.maximum(1 - np.bincount(before, shorter, size), 0) * left
-    apart += rest * np.log(np.maximum(left, 1e-12))
-    return np.where(apart >= LEAST_DIVERGENCE, np.clip(left, 1e-12, 1), 1.0)
-
-
-def _frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    found = counts.filter((F.col("n") >= least) & (F.col("n") >= 2)).toArrow().sort_by("key")
-    return found["key"].to_numpy().astype(np.int64), found["n"].to_numpy().astype(np.int64)
+        word = _find(self.keys, found)
+        known = word >= 0
+        chance, rest = np.zeros(len(found)), np.zeros(len(found))
+        if len(self.keys):
+            chance[known] = self.word[word[known]] + math.log10(0.5 / self.base)
+            rest[known] = self.rest[word[known]]
+            for ends, _, _, keys in sequences(found, bounds):
+                place = _find(self.keys, keys)
+                ends, place = ends[place >= 0], place[place >= 0]
+                chance[ends] += self.gain[place]
+                rest[ends] += self.rest[place]
+        after = np.r_[0.0, rest[:-1]]
+        after[bounds[:-1]] = 0
+        return word, 10 ** (chance + after)
+
+
+def _merged(rows: pa.Table) -> tuple[np.ndarray, ...]:
+    """Sorted keys, and the sums of ``word``, ``gain`` and ``rest`` of each."""
+    keys, place = np.unique(rows["key"].to_numpy(), return_inverse=True)
+    return keys, *(np.bincount(place, rows[name].to_numpy(), len(keys)) for name in ("word", "gain", "rest"))
 
 
 def fit(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
-    """Learn from the column ``text``; returns the tree and the count ``n`` of every word by its hash ``key``."""
+    """Learn from the column ``text``.
+
+    Returns the tree with its most frequent sequences, and the others by their
+    hash ``key`` with ``word``, ``gain`` and ``rest``.
+    """
+    bound_batches(texts)
     counts = _count(texts, lambda column: tokens(column)[0]).checkpoint()
     sizes = counts.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("distinct")).first()
-    total = sizes["total"] or 0
-    keys, numbers = _frequent(counts, WORD_SHARE * total)
-    tree = SuffixTree(total, sizes["distinct"], [keys], [numbers], [])
+    tree = SuffixTree(sizes["total"] or 0, sizes["distinct"], *[np.empty(0)] * 4)
+    grams = _repeated(texts).checkpoint()
+    buckets = BUCKETS + tree.total // GATHERED
+    none = F.lit(0.0)
+    lower = counts.select("key", "n", ((F.col("n") + 0.5) / tree.base).alias("chance"))
+    parts = [counts.select("key", "n", F.log10(2 * F.col("n") + 1).alias("word"), none.alias("gain"), none.alias("rest"))]
     for depth in range(1, DEPTH + 1):
-        common = np.flatnonzero(tree.counts[0] >= CONTEXT_SHARE * total)
-
-        def sequences(column: pa.Array, tree: SuffixTree = tree, depth: int = depth, common: np.ndarray = common) -> np.ndarray:
-            found, bounds = tokens(column)
-            places = list(tree.places(found, bounds, depth))
-            is_common = np.zeros(len(tree.grams[0]) + 1, dtype=bool)
-            is_common[common] = True
-            context, word = [np.where(is_common[places[0]], place, -1) for place in (places[-1], places[0])]
-            keys = tree.keys(context, word, bounds)
-            return keys[keys >= 0]
-
-        keys, numbers = _frequent(_count(texts, sequences), CONTEXT_SHARE * total)
-        tree.grams.append(keys)
-        tree.counts.append(numbers)
-        tree.left.append(_judge_contexts(tree))
-    return tree, counts
-
-
-def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
+        own = grams.filter(F.col("depth") == depth).join(lower.select(F.col("key").alias("shorter"), "chance"), "shorter")
+        judged = (
+            own.select("key", "n", "context", "chance").groupBy(F.pmod("context", F.lit(buckets)))
+            .cogroup(lower.select("key", "n").groupBy(F.pmod("key", F.lit(buckets))))
+            .applyInArrow(_judged, "key long, n long, chance double, gain double, rest double, is_last boolean").checkpoint()
+        )
+        lower = judged.filter("is_last").select("key", "n", "chance")
+        parts.append(judged.filter("gain <> 0 or rest <> 0").select("key", "n", none.alias("word"), "gain", "rest"))
+    known = parts[0]
+    for part in parts[1:]:
+        known = known.union(part)
+    carried = F.col("n") >= CARRIED_SHARE * tree.total
+    tree.keys, tree.word, tree.gain, tree.rest = _merged(known.filter(carried).toArrow())
+    return tree, known.filter(~carried).drop("n")
+
+
+def score(docs: DataFrame, tree: SuffixTree, others: DataFrame) -> DataFrame:
     """Log10 probability of each text, from rows with ``doc_id`` (integer) and ``text``.
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (those
@@ -192,42 +263,68 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
     ``score`` (the tree's).  A null text is an empty one, which has only its
     end; rows that share an id are scored as one.
     """
-    parts = pa.schema([("doc_id", pa.int64()), ("key", pa.int64()), *((c, pa.float64()) for c in ("n", "tokens", "known", "base", "own"))])
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    bound_batches(docs)
+    buckets = _buckets(docs)
+    names = ["bucket", "ids", "sizes", "keys", "sums"]
+
+    def sums_of(table: tuple[np.ndarray, ...], keys: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each text the known words, their logarithms and what sequences add; and which keys the table lacks."""
+        place = _find(table[0], keys)
+        found = place >= 0
+        place, owner = place[found], owner[found]
+        if not len(place):
+            return np.zeros((3, size)), ~found
+        word = table[1][place]
+        return np.stack([np.bincount(owner, column, size) for column in (word > 0, word, table[2][place] + table[3][place])]), ~found
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = tree.keys, tree.word, tree.gain, tree.rest
         for batch in slices(batches, "text"):
             found, bounds = tokens(batch.column("text"))
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            word, chance = tree.chances(found, bounds)
-            frequent = word >= 0
-            sizes = np.diff(bounds)
-            base = np.where(frequent, np.log10(tree.counts[0][word] + 0.5), 0.0) if len(tree.counts[0]) else np.zeros(len(word))
-            sums = [np.add.reduceat(column, bounds[:-1]) for column in (frequent.astype(float), base, np.log10(chance))]
-            none = np.zeros(len(ids))
-            # The id as key spreads these rows over the tasks of the join; n = 0 keeps them out of its sums.
-            yield pa.record_batch([pa.array(c) for c in (ids, ids, none, sizes.astype(float), *sums)], schema=parts)
-            rare = ~frequent
-            order = np.lexsort((found[rare], np.repeat(np.arange(len(ids)), sizes)[rare]))
-            key, owner = found[rare][order], np.repeat(np.arange(len(ids)), sizes)[rare][order]
-            new = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])]) if len(key) else np.empty(0, int)
-            times = np.diff(np.r_[new, len(key)]).astype(float)
-            none = np.zeros(len(new))
-            yield pa.record_batch([pa.array(c) for c in (ids[owner[new]], key[new], times, none, none, none, none)], schema=parts)
-
-    fields = "doc_id long, key long, n double, tokens double, known double, base double, own double"
-    rare_counts = counts.filter((F.col("n") < max(2, WORD_SHARE * tree.total))).select("key", F.col("n").alias("seen"))
-    joined = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, fields).join(rare_counts, "key", "left")
-    rare = F.col("n") * F.log10(F.coalesce("seen", F.lit(0)) + 0.5)
-    denominator = math.log10(tree.base)
-    sums = joined.groupBy("doc_id").agg(
-        F.sum("tokens").alias("tokens"),
-        F.sum(F.col("known") + F.when(F.col("seen") > 0, F.col("n")).otherwise(0.0)).alias("known"),
-        F.sum(F.col("base") + rare).alias("base"),
-        F.sum(F.col("own") + rare - F.col("n") * denominator).alias("own"),
+            ids = batch.column("doc_id").to_numpy()
+            size, lengths = len(ids), np.diff(bounds)
+            text = np.repeat(np.arange(size), lengths)
+            sums, missing = np.zeros((3, size)), []
+            for ends, keys in [(slice(None), found), *((ends, keys) for ends, _, _, keys in sequences(found, bounds))]:
+                own, lacks = sums_of(carried, keys, text[ends], size)
+                sums += own
+                missing.append((keys[lacks], text[ends][lacks]))
+            keys, owner = map(np.concatenate, zip(*missing))
+            cell = keys % buckets * size + owner
+            order = np.argsort(cell, kind="stable")
+            sizes = np.bincount(cell, minlength=buckets * size).reshape(buckets, size)
+            cuts = np.r_[0, sizes.sum(axis=1).cumsum()]
+            home = int(ids[0] % buckets)
+            for one in range(buckets):
+                if one == home or cuts[one] < cuts[one + 1]:
+                    own = np.vstack([lengths, sums]).tobytes() if one == home else b""
+                    parts = ids.tobytes(), sizes[one].astype(np.int32).tobytes(), keys[order[cuts[one] : cuts[one + 1]]].tobytes(), own
+                    yield pa.record_batch([pa.array([one], pa.int32()), *(pa.array([part], pa.binary()) for part in parts)], names=names)
+
+    def answered(pieces: pa.Table, rows: pa.Table) -> pa.Table:
+        table = _merged(rows)
+        ids_of, out = [np.empty(0, np.int64)], [np.empty((4, 0))]
+        for ids, sizes, keys, own in zip(*(pieces[name] for name in names[1:])):
+            ids, sizes, keys = (np.frombuffer(x.as_buffer(), kind) for x, kind in ((ids, np.int64), (sizes, np.int32), (keys, np.int64)))
+            sums, _ = sums_of(table, keys, np.repeat(np.arange(len(ids)), sizes), len(ids))
+            sums = np.vstack([np.zeros(len(ids)), sums])
+            if len(own.as_buffer()):
+                sums = sums + np.frombuffer(own.as_buffer(), np.float64).reshape(4, -1)
+            used = sums.any(axis=0)
+            ids_of.append(ids[used])
+            out.append(sums[:, used])
+        return pa.table([np.concatenate(ids_of), *np.hstack(out)], names=["doc_id", "tokens", "known", "word", "more"])
+
+    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(asked, "bucket int, ids binary, sizes binary, keys binary, sums binary")
+    sums = (
+        pieces.groupBy("bucket").cogroup(others.groupBy(F.pmod("key", F.lit(buckets)).cast("int")))
+        .applyInArrow(answered, "doc_id long, tokens double, known double, word double, more double")
+        .groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in ("tokens", "known", "word", "more")])
     )
+    base = F.col("word") + F.col("tokens") * math.log10(0.5 / tree.base)
     return sums.select(
         "doc_id", F.col("tokens").cast("long").alias("n_tokens"), F.col("known").cast("long").alias("n_known"),
-        (F.col("base") - F.col("tokens") * denominator).alias("base_score"), F.col("own").alias("score"),
+        base.alias("base_score"), (base + F.col("more")).alias("score"),
     )
 
 
@@ -235,7 +332,7 @@ def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every document by a tree learned from four fifths of them."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
-    tree, counts = fit(docs.filter(~held_out))
-    return score(docs, tree, counts).select(
+    tree, others = fit(docs.filter(~held_out))
+    return score(docs, tree, others).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(tree.total).cast("long").alias("train_tokens"), "base_score", "score"
     )

@@ -102,6 +102,29 @@ def test_scores_are_probabilities_and_base_is_exact(spark):
         assert math.isclose(sum(following), 1, rel_tol=1e-6)
 
 
+def test_repeated_contexts_count_in_a_large_corpus(spark):
+    filler = " ".join(f"w{i}" for i in range(1000))
+    texts = spark.range(1200).select(F.lit(filler).alias("text")).union(spark.createDataFrame([("left right",)] * 10 + [("one left right",)] * 3, "text string"))
+    tree, others = suffix_tree.fit(texts)
+    asked = spark.createDataFrame([(0, "left right"), (1, "right left")], "doc_id long, text string")
+    scores = {r.doc_id: r.score - r.base_score for r in suffix_tree.score(asked, tree, others).collect()}
+    certain = math.log10(tree.base / 13.5) + math.log10(tree.base / 1213.5)
+    assert abs(scores[0] - certain) < 0.1 and scores[1] < 0
+
+
+def test_scores_do_not_depend_on_what_travels_with_the_tasks(spark, monkeypatch):
+    draw = np.random.Generator(np.random.PCG64(8))
+    texts = [" ".join(f"w{i}" for i in draw.zipf(1.5, 40) % 50) for _ in range(200)] + ODD
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = []
+    for share in (0, 0.01, 1):
+        monkeypatch.setattr(suffix_tree, "CARRIED_SHARE", share)
+        found.append(sorted(suffix_tree.score(docs, *suffix_tree.fit(docs.filter("doc_id < 150"))).collect()))
+    for rows in found[1:]:
+        assert [r[:3] for r in rows] == [r[:3] for r in found[0]]
+        assert np.allclose([r[3:] for r in rows], [r[3:] for r in found[0]])
+
+
 def test_mix_reaches_targets_and_repeats_itself(spark):
     rows = [(i, "w " * (1 + i % 7), None, ["a", "b", "c", None][min(i % 8, 3)], 0) for i in range(4000)] + [(9000, None, None, "a", 0)]
     docs = spark.createDataFrame(rows, DOCS)
