@@ -17,6 +17,9 @@ from tavola.llm import byte_bpe, language_id, minhash, mixing, toxicity
 from tavola.session import output_root
 from tavola.sources.tables import read_table
 
+#: Least similarity of documents that count as near copies, in percent.
+NEAR_COPY_PERCENT = 80
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep documents whose language can be told, and fill in a missing ``lang``.
@@ -35,7 +38,7 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    copies = minhash.near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
+    copies = minhash.near_duplicates(docs, NEAR_COPY_PERCENT).filter("doc_id <> component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

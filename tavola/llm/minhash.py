@@ -24,17 +24,17 @@ from tavola.llm.words import bound_batches, cuts, hash_words, mix
 from tavola.sources.tables import read_table
 
 SHINGLE = 5
-#: Least similarity of linked documents, in percent.
+#: Least similarity of linked documents, in percent, unless another is asked for.
 LEAST_PERCENT = 85
 #: One byte for each bucket; four bits of it follow the leading one.
 BUCKETS = 512
 FRACTION = 16
-#: Bands of eight bytes: documents of the least similarity share none with a probability of about 1e-5.
-BANDS = 36
+#: Bands of eight bytes by the similarity, in percent, from which on they do: documents share none with a probability of about 1e-5.
+BANDS = {85: 36, 80: 64}
 #: Chance that different least hashes leave the same byte.
 COLLISIONS = 1 / (3 * FRACTION)
 #: The estimate errs by 0.02 at most on average; four times that stay on either side of the least similarity.
-MAYBE, SURELY = LEAST_PERCENT / 100 - 0.08, LEAST_PERCENT / 100 + 0.08
+MARGIN = 0.08
 #: Documents of one band key in a block; a task compares two blocks.
 BLOCK_ROWS = 400
 _PLACES = np.array([pow(0x9E3779B97F4A7C15, 2 * k + 1, 1 << 64) for k in range(SHINGLE)], dtype=np.uint64)
@@ -80,24 +80,29 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
-def similar_pairs(sketches: np.ndarray, band: int) -> Iterator[tuple[int, int]]:
+def _band_count(least_percent: int) -> int:
+    return next(count for least, count in BANDS.items() if least_percent >= least)
+
+
+def similar_pairs(sketches: np.ndarray, band: int, least_percent: int = LEAST_PERCENT) -> Iterator[tuple[int, int]]:
     """Pairs of rows to compare in full among documents that agree in ``band``.
 
     Rows that are surely similar form clusters, of which only a spanning tree
     is returned.  Of other pairs, those of one cluster and those that agree in
     an earlier band are left out.
     """
-    bands = sketches[:, : 8 * BANDS].view(np.uint64)
+    bands = sketches[:, : 8 * _band_count(least_percent)].view(np.uint64)
+    maybe, surely = least_percent / 100 - MARGIN, least_percent / 100 + MARGIN
     cluster = np.arange(len(sketches))
     unsure: list[tuple[int, np.ndarray]] = []
     for row in range(1, len(sketches)):
         agreeing = np.count_nonzero(sketches[:row] == sketches[row], axis=1) / BUCKETS
         estimate = (agreeing - COLLISIONS) / (1 - COLLISIONS)
-        near = np.flatnonzero(estimate >= SURELY)
+        near = np.flatnonzero(estimate >= surely)
         for other in near[np.unique(cluster[near], return_index=True)[1]]:
             yield int(other), row
             cluster[cluster == cluster[row]] = cluster[other]
-        unsure.append((row, np.flatnonzero((estimate >= MAYBE) & (estimate < SURELY))))
+        unsure.append((row, np.flatnonzero((estimate >= maybe) & (estimate < surely))))
     for row, others in unsure:
         others = others[cluster[others] != cluster[row]]
         if len(others):
@@ -105,29 +110,31 @@ def similar_pairs(sketches: np.ndarray, band: int) -> Iterator[tuple[int, int]]:
             yield from ((int(other), row) for other in others[new])
 
 
-def _sketched(text: Column | str) -> Column:
+def _sketched(text: Column | str, least_percent: int) -> Column:
+    """Size and digest of each shingle set, and its sketch if one shingle more can leave it similar enough."""
+
     @F.arrow_udf("n_shingles long, digest binary, sketch binary")
     def sketched(texts: pa.Array) -> pa.Array:
         sizes, digests, sketches = [], [], []
         for shingles in shingle_sets(texts):
             sizes.append(len(shingles))
             digests.append(blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
-            sketches.append(sketch(shingles).tobytes() if len(shingles) > SHINGLE else None)
+            sketches.append(sketch(shingles).tobytes() if len(shingles) * (100 - least_percent) >= least_percent else None)
         fields = pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary())
         return pa.StructArray.from_arrays(fields, ["n_shingles", "digest", "sketch"])
 
     return sketched(text)
 
 
-def _bands(column: str) -> Column:
+def _bands(column: str, count: int) -> Column:
     @F.arrow_udf("array<long>")
     def keys(sketches: pa.Array) -> pa.Array:
-        return pa.array([np.frombuffer(x.as_py(), np.int64, BANDS) for x in sketches], pa.list_(pa.int64()))
+        return pa.array([np.frombuffer(x.as_py(), np.int64, count) for x in sketches], pa.list_(pa.int64()))
 
     return keys(column)
 
 
-def _candidates(distinct: DataFrame) -> DataFrame:
+def _candidates(distinct: DataFrame, least_percent: int) -> DataFrame:
     """Documents to compare in full, from ``doc_id`` and ``sketch``.
 
     A band key that many documents share is cut into blocks, and each pair of
@@ -135,7 +142,7 @@ def _candidates(distinct: DataFrame) -> DataFrame:
     with similar documents their ids ``docs`` and the places in it of each pair
     to compare, one after the other, the surest pairs first.
     """
-    keyed = distinct.select("doc_id", F.posexplode(_bands("sketch")).alias("band", "key"))
+    keyed = distinct.select("doc_id", F.posexplode(_bands("sketch", _band_count(least_percent))).alias("band", "key"))
     shared = keyed.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     block = F.pmod(F.hash("doc_id"), blocks)
@@ -155,7 +162,7 @@ def _candidates(distinct: DataFrame) -> DataFrame:
                 ids = docs.values.field("doc_id").to_numpy()
                 order = ids.argsort()
                 sketches = np.frombuffer(b"".join(docs.values.field("sketch").to_pylist()), np.uint8).reshape(-1, BUCKETS)
-                pairs = np.array(list(similar_pairs(sketches[order], band)), dtype=np.int32)
+                pairs = np.array(list(similar_pairs(sketches[order], band, least_percent)), dtype=np.int32)
                 if len(pairs):
                     used, places = np.unique(pairs, return_inverse=True)
                     kept.append(row)
@@ -167,7 +174,7 @@ def _candidates(distinct: DataFrame) -> DataFrame:
     return met.mapInArrow(compared, "cell struct<band: int, key: long, low: int, high: int>, docs array<long>, pairs array<int>")
 
 
-def _confirmed(cells: DataFrame, docs: DataFrame) -> DataFrame:
+def _confirmed(cells: DataFrame, docs: DataFrame, least_percent: int) -> DataFrame:
     """Links ``a`` and ``b`` between documents whose full shingle sets are similar enough.
 
     The sets of a cell meet in one task.  A pair that earlier links of the cell
@@ -189,7 +196,7 @@ def _confirmed(cells: DataFrame, docs: DataFrame) -> DataFrame:
                 for a, b in pairs.tolist():
                     if group[a] != group[b]:
                         common = len(np.intersect1d(own[a], own[b], assume_unique=True))
-                        if 100 * common >= LEAST_PERCENT * (len(own[a]) + len(own[b]) - common):
+                        if 100 * common >= least_percent * (len(own[a]) + len(own[b]) - common):
                             links.append((int(ids[a]), int(ids[b])))
                             group[group == group[b]] = group[a]
             yield pa.record_batch([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
@@ -200,22 +207,24 @@ def _confirmed(cells: DataFrame, docs: DataFrame) -> DataFrame:
     return met.join(cells, "cell").select("docs", "pairs", "sets").mapInArrow(linked, "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
     """The group of near copies that each document belongs to, from rows with ``doc_id`` (integer) and ``text``.
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id
-    that links of sufficient similarity lead to.  A null or blank text has no
+    that links of a similarity of ``least_percent`` (80 to 100) lead to.  A null or blank text has no
     shingles and is alone in its group; rows that share an id and a text are
     copies of each other.
     """
+    if not min(BANDS) <= least_percent <= 100:
+        raise ValueError(f"least_percent must be {min(BANDS)} to 100, not {least_percent}")
     bound_batches(docs)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sketched = texts.select("doc_id", _sketched("text").alias("s")).select("doc_id", "s.*").checkpoint()
+    sketched = texts.select("doc_id", _sketched("text", least_percent).alias("s")).select("doc_id", "s.*").checkpoint()
     classes = sketched.filter("digest is not null").groupBy("digest").agg(
         F.min(F.struct("doc_id", "sketch")).alias("first"), F.count(F.lit(1)).alias("n")
     ).select("digest", "first.*", "n").checkpoint()
-    cells = _candidates(classes.filter("sketch is not null").select("doc_id", "sketch")).checkpoint()
-    linked = components(_confirmed(cells, texts))
+    cells = _candidates(classes.filter("sketch is not null").select("doc_id", "sketch"), least_percent).checkpoint()
+    linked = components(_confirmed(cells, texts, least_percent))
     grouped = (
         classes.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .filter("n > 1 or component is not null")

@@ -8,9 +8,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tavola.llm import byte_bpe, html_text, language_id, minhash, mixing, suffix_tree, toxicity, url_filter, words
 from tavola.llm.components import components
 
@@ -50,7 +52,8 @@ def test_tokens_equal_the_rank_tokenizer(spark):
         assert bytes(row.decoded) == (row.text or "").encode()
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("least", [85, 80])
+def test_near_duplicates_match_brute_force(spark, least):
     draw = np.random.Generator(np.random.PCG64(3))
     base = [f"w{i}" for i in draw.integers(0, 500, 200)]
     texts = [" ".join(base)] * 3
@@ -60,6 +63,7 @@ def test_near_duplicates_match_brute_force(spark):
             copy[at] = f"new{draw.integers(0, 9999)}"
         texts.append(" ".join(copy))
     texts += [" ".join(f"v{i}" for i in draw.integers(0, 500, 60)) for _ in range(20)] + ODD
+    texts += [" ".join(f"{start}{i}" for i in range(size)) for start in "pqrs" for size in (8, 9, 10, 11)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     sets = []
     for text in texts:
@@ -68,13 +72,19 @@ def test_near_duplicates_match_brute_force(spark):
     group = list(range(len(texts)))
     for a in range(len(texts)):
         for b in range(a):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in minhash.near_duplicates(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in minhash.near_duplicates(docs, least).collect()}
     assert got == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_pipeline_drops_copies_of_four_fifths(spark):
+    texts = [" ".join(f"{start}{i}" for i in range(size)) for start, size in (("a", 8), ("a", 9), ("b", 7), ("b", 8))]
+    docs = spark.createDataFrame([(i, text, "en", "s", i) for i, text in enumerate(texts)], DOCS)
+    assert sorted(r.doc_id for r in corpus_pipeline.remove_near_copies(spark, docs, "").collect()) == [0, 2, 3]
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 100), (7, 7)], "a long, b long")
     got = dict(components(links).collect())
