@@ -21,21 +21,19 @@ from tavola.sources.tables import read_table
 
 BLOCK_ROWS = 16_384
 QUERY_ROWS = 256
-#: Components beyond this are cut to it, so that products of thousands of components fit a long.
-LARGEST = float(1 << 25)
 _ONES = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 def bitmaps(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The least value of each column, and its excess as bitmaps by column and bit, 64 rows a word."""
     low = values.min(axis=0)
-    excess = values - low
+    excess = values.view(np.uint64) - low.view(np.uint64)
     bits = max(1, int(excess.max(initial=0)).bit_length())
     rows = -(-len(values) // 64) * 64
     out = np.zeros((values.shape[1], bits, rows // 64), dtype=np.uint64)
     for bit in range(bits):
         held = np.zeros((values.shape[1], rows), dtype=bool)
-        held[:, : len(values)] = ((excess >> bit) & 1).T
+        held[:, : len(values)] = ((excess >> np.uint64(bit)) & np.uint64(1)).T
         out[:, bit] = np.packbits(held, axis=1, bitorder="little").view(np.uint64)
     return low, out
 
@@ -102,6 +100,14 @@ def top_rows(total: np.ndarray, rows: int, k: int) -> np.ndarray:
     return np.concatenate([chosen, _rows_of(tied)[: k - len(chosen)]])
 
 
+def sums_at(total: np.ndarray, base: int, rows: np.ndarray) -> np.ndarray:
+    """The inner products of some rows; raises an ``OverflowError`` if one does not fit a long."""
+    held = (total[:, rows // 64] >> (rows % 64).astype(np.uint64)) & np.uint64(1)
+    kind = np.int64 if len(total) < 62 and abs(base) < 1 << 62 else object
+    places = np.array([1 << place for place in range(len(total))], dtype=kind)
+    return ((held.astype(kind) * places[:, None]).sum(axis=0) + base).astype(np.int64)
+
+
 def _index_block(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("vec_id")
     low, slices = bitmaps(matrix(rows["vector"]))
@@ -118,9 +124,11 @@ def search(table: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64) -
     ``floor(scale * x)``.  Returns ``query_id``, ``rank``, ``vec_id`` and
     ``score``.  A query does not find the row of its own id, ties go to the
     smaller id, and vectors that are null or hold a null or non-finite
-    component take no part.
+    component take no part.  It is an error if a component or a score found
+    does not fit a long.
     """
-    whole = F.transform("vector", lambda x: F.greatest(F.least(F.floor(x * scale), F.lit(LARGEST)), F.lit(-LARGEST)).cast("long"))
+    too_large = F.raise_error(F.lit("a component does not fit a long")).cast("long")
+    whole = F.transform("vector", lambda x: F.when(F.abs(x * scale) >= float(1 << 63), too_large).otherwise(F.floor(x * scale)))
     rows = usable(table).withColumn("vector", whole)
     asked = rows.join(queries.select("vec_id").distinct(), "vec_id", "left_semi")
     counts = [max(1, math.ceil(n / size)) for n, size in ((rows.count(), BLOCK_ROWS), (asked.count(), QUERY_ROWS))]
@@ -146,9 +154,7 @@ def search(table: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64) -
                 for query in matrix(asking.field("vector")):
                     total, base = sliced_products(query, low, slices)
                     top = top_rows(total, len(ids), k + 1)
-                    held = (total[:, top // 64] >> (top % 64).astype(np.uint64)) & np.uint64(1)
-                    scores = (held.astype(np.int64) << np.arange(len(total))[:, None]).sum(axis=0) + base
-                    found.append((scores, ids[top]))
+                    found.append((sums_at(total, base, top), ids[top]))
                 yield from packed(asking.field("vec_id").to_pylist(), found, schema).to_batches()
 
     met = index.withColumn("set", every_set).join(sets.withColumn("block", every_block), ["block", "set"])

@@ -1,6 +1,7 @@
 """Vector searches against brute force, with null, non-finite, zero and repeated vectors."""
 
 import numpy as np
+import pytest
 
 from tavola.llm import neighbours, top_products
 
@@ -43,3 +44,15 @@ def test_neighbours_reach_their_recall(spark):
     wanted = {q: {i for i, _ in brute_force(values, q, np.arange(600))} for q in got}
     assert sum(len(got[q] & wanted[q]) for q in got) >= 0.9 * 20 * len(got)
     assert neighbours.search(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_products_of_large_components_are_exact(spark):
+    vectors = {1: [1.0, 0.0], 2: [1e6, 3.0], 3: [2e6, -1.0], 4: [-4e6, 2.0], 5: [2e6, 1.0]}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in top_products.search(table, table, 4).collect()}
+    for query, own in vectors.items():
+        products = [(-sum(int(64 * a) * int(64 * b) for a, b in zip(own, other)), i) for i, other in vectors.items() if i != query]
+        assert [got[query, rank] for rank in range(1, 5)] == [(i, -worse) for worse, i in sorted(products)]
+    huge = spark.createDataFrame([(1, [1e12]), (2, [1e12])], "vec_id long, embedding array<double>")
+    with pytest.raises(Exception, match="OverflowError"):
+        top_products.search(huge, huge).collect()
