@@ -10,20 +10,21 @@ take their places by their number among those of their length.
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from tavola.llm.byte_bpe import SPLIT_PATTERN, read_ranks
 from tavola.llm.words import bound_batches, slices
 from tavola.sources.tables import read_table
 
@@ -33,78 +34,53 @@ ROOM, END = 2048, 0
 BRANCHES, MOST_STEPS = 4, 20_000
 #: Fillings of more documents are not compared with others.
 COMPARED = 6
-#: Words whose tokens a worker remembers at a time.
-REMEMBERED = 1_000_000
 #: Documents of one length that are numbered together.
 NUMBERED = 20_000
-#: Tokens never cross the front of a blank that has no other white space on one of its sides.
-_CUT = re.compile(r"(?<=\S)(?=[ \n])|(?=[ \n]\S)")
-_BLANK_AMONG_OTHERS = re.compile(r"[ \n](?=\s|\Z)(?<!\S[ \n])")
-
-
-class _Words:
-    """Packed token ids of pieces of text, and of words with the space before them."""
-
-    def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-
-    def _learn(self, known: dict[str, bytes], wanted: set[str], before: str) -> None:
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = list(wanted.difference(known))
-        for low in range(0, len(new), 10_000):
-            some = new[low : low + 10_000]
-            texts = [before + word if word[:1] != "\n" else word for word in some]
-            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            known.update(zip(some, [array("I", one.ids).tobytes() for one in found]))
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Token ids of each text, four bytes each."""
-        split = []
-        for text in texts:
-            if _BLANK_AMONG_OTHERS.search(text):
-                split.append((_CUT.split(text), []))
-            else:
-                first, *words = text.replace("\n", " \n").split(" ")
-                split.append(([first], words))
-        self._learn(self.pieces, set().union(*(pieces for pieces, _ in split)), "")
-        self._learn(self.words, set().union(*(words for _, words in split)), " ")
-        for pieces, words in split:
-            yield b"".join([*map(self.pieces.__getitem__, pieces), *map(self.words.__getitem__, words)])
+#: The encoding library fails on white space that runs on for longer than this, so longer texts are split beforehand.
+LONG = 1 << 19
+#: ``SPLIT_PATTERN`` written so that long runs of one kind need no steps back.
+_QUICK_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 @lru_cache(maxsize=1)
-def _words(tokenizer: str) -> _Words:
-    return _Words(tokenizer)
+def _encoding(tokens: tuple[bytes, ...]) -> tiktoken.Encoding:
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    return tiktoken.Encoding("packed", pat_str=_QUICK_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, room: int = ROOM) -> DataFrame:
+def token_ids(text: str, tokens: tuple[bytes, ...]) -> array:
+    """Ids of a whole text by byte-level BPE; markers of special tokens in it are ordinary text."""
+    encoding = _encoding(tokens)
+    if len(text) < LONG:
+        return array("I", encoding.encode_ordinary(text))
+    pieces = (match[0] for match in regex.finditer(SPLIT_PATTERN, text))
+    return array("I", chain.from_iterable(map(encoding.encode_ordinary, pieces)))
+
+
+def cut_documents(docs: DataFrame, tokens: list[bytes], room: int = ROOM) -> DataFrame:
     """Token ids of whole texts, cut where a document is longer than a sequence.
 
-    ``docs`` has ``doc_id`` (integer) and ``text``; ``tokenizer`` is the JSON
-    text of a byte-level BPE tokenizer.  Every document ends with the token
-    ``END``, which is all that a null or empty one has.  Returns ``doc_id``,
+    ``docs`` has ``doc_id`` (integer) and ``text``; ``tokens`` are those of a
+    byte-level BPE in the order of their ranks.  Every document ends with the
+    token ``END``, which is all that a null or empty one has.  Returns ``doc_id``,
     ``piece`` (from 0), ``start`` (tokens before it), ``length`` and ``ids``
     (unsigned 32-bit numbers, little-endian).  All pieces but the first of a
     longer document fill a sequence.
     """
     bound_batches(docs)
     names = ["doc_id", "piece", "start", "length", "ids"]
-    end = np.array([END], "<u4").tobytes()
+    tokens = tuple(tokens)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _words(tokenizer)
         for batch in slices(batches, "text"):
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode([text or "" for text in batch.column("text").to_pylist()])):
-                ids += end
-                total = len(ids) // 4
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                ids = token_ids(text.as_py() or "", tokens)
+                ids.append(END)
+                total = len(ids)
                 bounds = [0, *range((total - 1) % room + 1, total + 1, room)]
                 for piece, (low, high) in enumerate(zip(bounds, bounds[1:])):
-                    rows.append((doc_id, piece, low, high - low, ids[4 * low : 4 * high]))
+                    rows.append((doc_id, piece, low, high - low, ids[low:high].tobytes()))
             kinds = pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()
             yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names=names)
 
@@ -334,6 +310,6 @@ def join_sequences(packed: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place and checksum of every piece of every document in sequences of 2048 tokens."""
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        pieces = cut_documents(read_table(spark, base_dir, "documents"), file.read())
+    tokens = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pieces = cut_documents(read_table(spark, base_dir, "documents"), tokens)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
