@@ -43,14 +43,14 @@ _QUICK_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]+
 
 
 @lru_cache(maxsize=1)
-def _encoding(tokens: tuple[bytes, ...]) -> tiktoken.Encoding:
+def encoder(tokens: tuple[bytes, ...]) -> tiktoken.Encoding:
+    """Byte-level BPE without special tokens, from the tokens in the order of their ranks."""
     ranks = {token: rank for rank, token in enumerate(tokens)}
     return tiktoken.Encoding("packed", pat_str=_QUICK_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def token_ids(text: str, tokens: tuple[bytes, ...]) -> array:
+def token_ids(text: str, encoding: tiktoken.Encoding) -> array:
     """Ids of a whole text by byte-level BPE; markers of special tokens in it are ordinary text."""
-    encoding = _encoding(tokens)
     if len(text) < LONG:
         return array("I", encoding.encode_ordinary(text))
     pieces = (match[0] for match in regex.finditer(SPLIT_PATTERN, text))
@@ -72,10 +72,11 @@ def cut_documents(docs: DataFrame, tokens: list[bytes], room: int = ROOM) -> Dat
     tokens = tuple(tokens)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = encoder(tokens)
         for batch in slices(batches, "text"):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = token_ids(text.as_py() or "", tokens)
+                ids = token_ids(text.as_py() or "", encoding)
                 ids.append(END)
                 total = len(ids)
                 bounds = [0, *range((total - 1) % room + 1, total + 1, room)]

@@ -29,13 +29,13 @@ def test_ids_equal_those_of_whole_texts(tokens):
     draw = random.Random(1)
     signs = [" ", "  ", "\n", "\n\n", "\t", "\r", "a", "B9", "é", " ", "　", "\x1c", "\x85", ".", "'s", "<|endoftext|>", "١", "​"]
     texts = ["".join(draw.choices(signs, k=draw.randint(0, 9))) for _ in range(5000)]
-    assert [packing.token_ids(text, tokens).tolist() for text in texts] == [ids[:-1] for ids in _expected_ids(texts)]
+    assert [packing.token_ids(text, packing.encoder(tokens)).tolist() for text in texts] == [ids[:-1] for ids in _expected_ids(texts)]
 
 
 def test_long_runs_of_one_sign(tokens):
-    spaces = packing.token_ids(" " * 2_000_000 + "b", tokens)
+    spaces = packing.token_ids(" " * 2_000_000 + "b", packing.encoder(tokens))
     assert set(spaces[:-1]) == {220} and len(spaces) == 2_000_000
-    assert len(packing.token_ids("a" * 1_000_000, tokens)) == 250_000
+    assert len(packing.token_ids("a" * 1_000_000, packing.encoder(tokens))) == 250_000
 
 
 def test_packed_pieces_make_up_the_documents(spark, tokens):
