@@ -88,8 +88,9 @@ def similar_pairs(sketches: np.ndarray, band: int, least_percent: int = LEAST_PE
     """Pairs of rows to compare in full among documents that agree in ``band``.
 
     Rows that are surely similar form clusters, of which only a spanning tree
-    is returned.  Of other pairs, those of one cluster and those that agree in
-    an earlier band are left out.
+    is returned, less what an earlier band in which two of them agree has tied
+    together.  Of other pairs, those of one cluster and those that agree in an
+    earlier band are left out.
     """
     bands = sketches[:, : 8 * _band_count(least_percent)].view(np.uint64)
     maybe, surely = least_percent / 100 - MARGIN, least_percent / 100 + MARGIN
@@ -99,9 +100,12 @@ def similar_pairs(sketches: np.ndarray, band: int, least_percent: int = LEAST_PE
         agreeing = np.count_nonzero(sketches[:row] == sketches[row], axis=1) / BUCKETS
         estimate = (agreeing - COLLISIONS) / (1 - COLLISIONS)
         near = np.flatnonzero(estimate >= surely)
-        for other in near[np.unique(cluster[near], return_index=True)[1]]:
-            yield int(other), row
-            cluster[cluster == cluster[row]] = cluster[other]
+        tied = (bands[near, :band] == bands[row, :band]).any(axis=1)
+        near, tied = near[order := np.argsort(~tied, kind="stable")], tied[order]
+        for first in np.unique(cluster[near], return_index=True)[1]:
+            if not tied[first]:
+                yield int(near[first]), row
+            cluster[cluster == cluster[row]] = cluster[near[first]]
         unsure.append((row, np.flatnonzero((estimate >= maybe) & (estimate < surely))))
     for row, others in unsure:
         others = others[cluster[others] != cluster[row]]
@@ -137,13 +141,19 @@ def _bands(column: str, count: int) -> Column:
 def _candidates(distinct: DataFrame, least_percent: int) -> DataFrame:
     """Documents to compare in full, from ``doc_id`` and ``sketch``.
 
-    A band key that many documents share is cut into blocks, and each pair of
-    blocks is a cell, a task's work of bounded size.  Returns for each ``cell``
+    Near copies share the keys of many bands.  Documents that share several
+    keys with just the same others are compared under the first one only.  A
+    key that many documents share is cut into blocks, and each pair of blocks
+    is a cell, a task's work of bounded size.  Returns for each ``cell``
     with similar documents their ids ``docs`` and the places in it of each pair
     to compare, one after the other, the surest pairs first.
     """
     keyed = distinct.select("doc_id", F.posexplode(_bands("sketch", _band_count(least_percent))).alias("band", "key"))
-    shared = keyed.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    members = [F.bit_xor(F.xxhash64("doc_id", F.lit(seed))).alias(f"members_{seed}") for seed in (1, 2)]
+    shared = (
+        keyed.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), *members).filter("n > 1")
+        .groupBy("n", "members_1", "members_2").agg(F.min(F.struct("band", "key")).alias("first")).select("first.*", "n")
+    )
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     block = F.pmod(F.hash("doc_id"), blocks)
     met = (
