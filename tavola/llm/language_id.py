@@ -97,36 +97,34 @@ class LanguageModel:
 def fit(labelled: DataFrame, training_texts: int = TRAINING_TEXTS) -> LanguageModel:
     """Learn from rows with ``doc_id``, ``text`` and ``lang``; a null ``lang`` and a text without letters are left out.
 
-    Without any labelled text the model finds every language undetermined.
+    A language is known by its texts with letters; without any such text every
+    language is undetermined.
     """
     bound_batches(labelled)
     rows = labelled.filter(F.col("lang").isNotNull())
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    family_of = {language: family for family, members in FAMILIES.items() for language in members}
-    members: dict[str, list[str]] = defaultdict(list)
-    for language in sorted(counts):
-        members[family_of.get(language, language)].append(language)
-    families = sorted(members)
-    model = LanguageModel(families, dict(members), np.zeros((len(families), BUCKETS)), np.zeros(len(families)))
-    if len(counts) < 2:
-        return model
-
     @F.arrow_udf("binary")
     def profiles(texts: pa.Array) -> pa.Array:
         found = (ngram_profile(text.as_py()) for text in texts)
         return pa.array([None if one is None else one.astype(np.float32).tobytes() for one in found], pa.binary())
 
+    if not counts:
+        return LanguageModel([], {}, np.zeros((0, BUCKETS)), np.zeros(0))
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, share_of(n, training_texts))])
     chosen = rows.filter(keep_share("doc_id", share=shares[F.col("lang")]))
     sample = chosen.select("lang", profiles("text").alias("profile")).filter("profile is not null").toPandas()
-    if sample.empty:
-        return model
     seen = np.frombuffer(b"".join(sample["profile"]), np.float32).reshape(-1, BUCKETS)
     language = sample["lang"].to_numpy()
+    family_of = {language: family for family, members in FAMILIES.items() for language in members}
+    members: dict[str, list[str]] = defaultdict(list)
+    for one in sorted(set(language)):
+        members[family_of.get(one, one)].append(one)
+    families = sorted(members)
+    model = LanguageModel(families, dict(members), np.zeros((len(families), BUCKETS)), np.zeros(len(families)))
     if len(families) > 1:
         family = sample["lang"].map({lang: i for i, f in enumerate(families) for lang in members[f]}).to_numpy()
         weights, offsets = softmax_regression(seen, family)
-        model.weights[: len(weights)], model.offsets[: len(weights)] = weights, offsets
+        model.weights, model.offsets = weights, offsets
     for languages in members.values():
         for pair in combinations(languages, 2):
             of_pair = np.isin(language, pair)

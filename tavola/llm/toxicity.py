@@ -90,7 +90,7 @@ def _term_column(text: str) -> Column:
 
 def _telling_terms(sample: DataFrame, category: str) -> list[str]:
     """Terms whose presence depends most on the category, by the chi-squared statistic."""
-    sizes = sample.agg(F.sum(category).alias("with"), F.sum(1 - F.col(category)).alias("without")).first()
+    sizes = sample.agg(F.count_if(F.col(category) == 1).alias("with"), F.count_if(F.col(category) == 0).alias("without")).first()
     counted = sample.select(category, F.explode("terms").alias("term")).groupBy("term").agg(
         F.sum(category).alias("a"), F.sum(1 - F.col(category)).alias("b")
     )
@@ -109,11 +109,11 @@ def fit(docs: DataFrame, labels: DataFrame, categories: Sequence[str], training_
     """
     bound_batches(docs)
     labels = labels.groupBy("doc_id").agg(*[F.max(F.col(c).cast("double")).alias(c) for c in categories]).na.drop()
-    classes = labels.groupBy(*categories).count().collect()
+    sizes = labels.agg(*[F.count_if(F.col(c) == value).alias(f"{c} {value}") for c in categories for value in (0, 1)]).first()
     chosen = F.lit(False)
     for category in categories:
-        for value in (0.0, 1.0):
-            share = share_of(sum(r["count"] for r in classes if r[category] == value), training_texts)
+        for value in (0, 1):
+            share = share_of(sizes[f"{category} {value}"], training_texts)
             chosen = chosen | ((F.col(category) == value) & keep_share("doc_id", share=share))
     sample = docs.select("doc_id", "text").join(F.broadcast(labels.filter(chosen)), "doc_id").select(
         "doc_id", *categories, _term_column("text").alias("terms")
@@ -150,7 +150,7 @@ def fit(docs: DataFrame, labels: DataFrame, categories: Sequence[str], training_
 
 
 def rate(text: Column | str, chain: Sequence[Link]) -> Column:
-    """A struct with the probability of each category for each text."""
+    """A struct with the probability of each category for each text; a null text counts as an empty one."""
     chain = list(chain)
     known = _KnownTerms(chain)
 

@@ -180,6 +180,33 @@ def test_toxicity_chain_flags_insults_with_new_endings(spark):
     assert got == {**{i: i % 3 == 0 for i in range(300)}, 900: False, 901: True}
 
 
+def test_toxicity_without_labels_is_one_half(spark):
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    found = toxicity.rated_documents(odd_docs(spark), labels).select("rated.*").collect()
+    assert len(found) == len(ODD) and {tuple(row) for row in found} == {(0.5, 0.5)}
+
+
+def test_languages_without_letters_are_not_learned(spark):
+    """Two languages of one family have texts of digits only; another has words."""
+    rows = [(1, "12 34", "de"), (2, "56", "en"), (3, "un mot et un autre", "fr"), (4, None, "nl"), (5, "encore des mots", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = docs.select(language_id.identify("text", language_id.fit(docs)).alias("found")).select("found.lang").collect()
+    assert [row.lang for row in found] == ["und", "und", "fr", "und", "fr"]
+    only_digits = language_id.fit(docs.filter("doc_id < 3"))
+    assert only_digits.predict("a word") == ("und", 0.0)
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark, tmp_path):
+    names = ["doc_id", "text", "lang", "rated", "_found", "_copies", "found", "doc"]
+    docs = spark.createDataFrame([(i, f"plain words {'and more ' * i}", "en", *"abcde") for i in range(6)], ", ".join(f"{n} {'long' if n == 'doc_id' else 'string'}" for n in names))
+    docs = docs.withColumn("source", F.lit("web"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == [*names, "source"]
+        assert {tuple(row)[3:] for row in docs.collect()} == {(*"abcde", "web")}
+
+
 def test_main_text_without_what_surrounds_it():
     page = """<html><body><header>Site</header><div id="menu"><ul><li>One<li>Two</ul></div><div class="cookie-notice">We use
     cookies on this site</div><main><h1>Title &amp; more</h1><p>First   part with a <a href=x>link</a><br>and more text.<p>Short.
