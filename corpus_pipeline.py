@@ -26,14 +26,15 @@ def identify_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
     Documents without a letter, empty and null ones among them, are rejected.
     """
-    found = docs.withColumn("_found", language_id.identify("text", language_id.fit(docs)))
-    return found.filter(F.col("_found.lang") != language_id.UNDETERMINED).withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns)
+    found = language_id.identify("text", language_id.fit(docs))
+    known = docs.select(F.struct("*").alias("doc"), found.alias("found")).filter(F.col("found.lang") != language_id.UNDETERMINED)
+    return known.select(F.col("doc").withField("lang", F.coalesce("doc.lang", "found.lang")).alias("doc")).select("doc.*")
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep documents that are more likely clean than toxic; without any label all stay."""
-    rated = toxicity.rated_documents(docs, read_table(spark, base_dir, "labels"))
-    return rated.filter("rated.toxic <= 0.5").select(*docs.columns)
+    chain = toxicity.fit(docs, toxicity.label_categories(read_table(spark, base_dir, "labels")), ["poor", "toxic"])
+    return docs.filter(toxicity.rate("text", chain)["toxic"] <= 0.5)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -44,9 +45,9 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources does: not at all, once or repeatedly."""
-    taken = mixing.mix(docs).filter("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
-    repeated = docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    return repeated.select(*docs.columns)
+    taken = mixing.mix(docs).filter("copies > 0").select("doc_id", F.sequence(F.lit(1), F.col("copies").cast("int")).alias("copies"))
+    rows = docs.select("doc_id", F.struct("*").alias("doc")).join(taken, "doc_id")
+    return rows.select("doc", F.explode("copies")).select("doc.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
