@@ -2,7 +2,7 @@
 listings, locate them with a postcode gazetteer, group them into map tiles,
 prepare model features and summarise rents.
 
-Pages are parsed in Spark tasks (``tavola.sources.cards``).  Everything after
+Pages are parsed in Spark tasks, each page once (``tavola.sources.cards``).  Everything after
 extraction is built-in expressions; repeats are removed by an aggregation
 that keeps the first card per (zipcode, address), and the gazetteer is reduced
 to its first hit per postcode before the join so a postcode with several hits
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tavola.functions.text import digits_to_int, split_into, strip_chars
 from tavola.operators.relational import first_per_group, prefix_lookup
 from tavola.session import table_location
-from tavola.sources.cards import extract_cards
+from tavola.sources.cards import parsed_cards
 from tavola.sources.tables import publish_csv, read_table, write_table
 
 LISTING_COLUMNS = [
@@ -39,10 +39,14 @@ EARTH_KM = 6371.0
 NEARBY_KM = 0.5
 
 
+def raw_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cards of all stored pages; all jobs over ``base_dir`` together parse each page once."""
+    return parsed_cards(read_table(spark, base_dir, "listing_pages"), table_location(spark, base_dir, "parsed_pages"))
+
+
 def extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw listing records from the stored pages, written as ``listings_raw``."""
-    cards = extract_cards(read_table(spark, base_dir, "listing_pages"))
-    return write_table(cards, table_location(spark, base_dir, "listings_raw"))
+    return write_table(raw_cards(spark, base_dir), table_location(spark, base_dir, "listings_raw"))
 
 
 def clean_cards(raw: DataFrame) -> DataFrame:
@@ -72,7 +76,7 @@ def clean_cards(raw: DataFrame) -> DataFrame:
 
 def listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refined listings (not written)."""
-    return clean_cards(extract_cards(read_table(spark, base_dir, "listing_pages")))
+    return clean_cards(raw_cards(spark, base_dir))
 
 
 def clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -169,6 +173,8 @@ def price_quantiles_approx(spark: SparkSession, base_dir: str, accuracy: int = 1
 def price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listings seen again at a different price: one row per listing and price change.
 
+    Cards without a postcode or an address can't be recognised and are left out.
+
     Cards are ordered by (page_id, card_pos) within each (zipcode, address);
     a row is kept where the parsed price differs from the previous card's.
     The window runs over the cards of one listing, a handful of rows.
@@ -177,13 +183,13 @@ def price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
     zip_num, zip_char, _, _ = split_into("zipcode", " ", 4)
     _, address = split_into("title", " ", 2)
-    cards = extract_cards(read_table(spark, base_dir, "listing_pages")).select(
+    cards = raw_cards(spark, base_dir).select(
         F.concat(zip_num, zip_char).alias("zipcode"),
         address.alias("address"),
         "page_id",
         "card_pos",
         digits_to_int("price").alias("price"),
-    )
+    ).filter("zipcode is not null and address is not null")
     w = Window.partitionBy("zipcode", "address").orderBy("page_id", "card_pos")
     with_prev = cards.select(
         "*",
@@ -205,7 +211,7 @@ def listing_age(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = read_table(spark, base_dir, "listing_pages")
     zip_num, zip_char, _, _ = split_into("zipcode", " ", 4)
     _, address = split_into("title", " ", 2)
-    cards = extract_cards(pages).select(
+    cards = raw_cards(spark, base_dir).select(
         F.concat(zip_num, zip_char).alias("zipcode"),
         address.alias("address"),
         "page_id",

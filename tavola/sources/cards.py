@@ -14,6 +14,9 @@ package and workers need nothing but the standard library and pandas.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tavola.sources.publish import log_version, new_version, read_every, version_path
 
 # Class of the element that marks one rental card.
 CARD_CLASS = "listing-search-item--for-rent"
@@ -150,7 +153,8 @@ def card_extractor(card_tag: str = "section", card_class: str = CARD_CLASS, fiel
                         elif n not in raw_fields:
                             v = v.strip()
                         out[n].append(v)
-            yield pd.DataFrame(out, columns=["page_id", "card_pos", *names])
+            if out["page_id"]:
+                yield pd.DataFrame(out, columns=["page_id", "card_pos", *names])
 
     return extract
 
@@ -166,3 +170,34 @@ def extract_cards(pages: DataFrame) -> DataFrame:
     if src.rdd.getNumPartitions() < cores:
         src = src.repartition(cores, "page_id")
     return src.mapInPandas(card_extractor(), CARD_SCHEMA)
+
+
+def parsed_cards(pages: DataFrame, location: str) -> DataFrame:
+    """The cards of ``pages``, a table of files, each of which is parsed once.
+
+    ``location`` keeps the cards and a record of the pages behind them.  A run
+    parses only files that are new or have changed since, without reading the
+    others' pages; then it logs its cards.  What a stopped run leaves is not
+    logged and is parsed again.  Cards of pages that are gone are not returned.
+    """
+    spark = pages.sparkSession
+    key = ["page_id", "file", "modified"]
+    stored = pages.select("page_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("modified"))
+    files = stored.select("file", "modified").distinct()
+    record = read_every(spark, location, "pages")
+    if record is not None:
+        files = files.join(record.select("file", "modified").distinct(), ["file", "modified"], "left_anti")
+    # One row for each new file; Spark lists the table's files in the driver anyway.
+    new = [row["file"] for row in files.collect()]
+    if new:
+        version = new_version()
+        folder = version_path(location, version)
+        stored.filter(F.col("file").isin(new)).write.parquet(f"{folder}/pages")
+        extract_cards(pages.filter(F.col("_metadata.file_path").isin(new))).write.parquet(f"{folder}/cards")
+        log_version(spark, location, version)
+        record = read_every(spark, location, "pages")
+    if record is None:
+        return extract_cards(pages)
+    # Two runs at a time may both have parsed a page; the first one's cards count.
+    current = record.groupBy(*key).agg(F.min("v").alias("v")).join(stored, key, "left_semi").select("page_id", "v")
+    return read_every(spark, location, "cards").join(current, ["page_id", "v"], "left_semi").drop("v")

@@ -86,6 +86,15 @@ def read_latest(spark: SparkSession, location: str) -> DataFrame | None:
     return spark.read.parquet(version_path(location, version)) if version else None
 
 
+def read_every(spark: SparkSession, location: str, part: str) -> DataFrame | None:
+    """Rows of the table ``part`` in all completed versions at ``location`` with their version ``v``, or None."""
+    log = versions(spark, location)
+    if log is None:
+        return None
+    every = spark.read.option("basePath", f"{location}/_versions").parquet(version_path(location, f"*/{part}"))
+    return every.join(log.select(F.col("version").alias("v")), "v", "left_semi")
+
+
 def save_model(model, location: str) -> str:
     """Save an MLlib model as a new version; returns its path."""
     spark = SparkSession.getActiveSession()

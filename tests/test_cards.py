@@ -1,8 +1,11 @@
 import datetime as dt
+import os
 
 import pandas as pd
+import pytest
 
 from tavola.plans import rentals
+from tavola.sources import cards, publish
 from tavola.sources.cards import card_extractor, extract_cards
 from tests.tables import write
 
@@ -84,3 +87,39 @@ def test_missing_end_tags_neither_alter_nor_swallow_cards():
     (found,) = card_extractor()(iter([pd.DataFrame({"page_id": [1], "html": [html]})]))
     cards = [(r.title, r.area, r.room) for r in found.itertuples()]
     assert [tuple(x.strip() for x in card) for card in cards] == [("House 1", "75 m²", "3 rooms"), ("House 2", "80 m²", "4 rooms")]
+
+
+def test_pages_are_parsed_once(spark, tmp_path, monkeypatch):
+    """A second file arrives, a run stops before it is done, and a file changes."""
+    folder, location = tmp_path / "listing_pages.parquet", str(tmp_path / "parsed")
+    os.makedirs(folder)
+    parsed = []
+    monkeypatch.setattr(cards, "extract_cards", lambda pages: parsed.append(sorted(r.page_id for r in pages.collect())) or extract_cards(pages))
+
+    def store(name, *pages):
+        write(str(folder), name, "page_id bigint, html string", pages)
+
+    def found():
+        rows = cards.parsed_cards(spark.read.parquet(str(folder)), location).collect()
+        return sorted((row.page_id, row.card_pos) for row in rows)
+
+    store("a", (7, PAGE), (8, "<p>error page"))
+    assert found() == found() == [(7, 1), (7, 2), (7, 3)] and parsed == [[7, 8]]
+    store("b", (9, PAGE))
+    monkeypatch.setattr(cards, "log_version", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        found()
+    monkeypatch.setattr(cards, "log_version", publish.log_version)
+    assert len(found()) == 6 and parsed[1:] == [[9], [9]]
+    store("a", (7, "<p>sold"), (8, PAGE), (10, PAGE))
+    os.utime(folder / "a.parquet", (2_000_000_000, 2_000_000_000))
+    assert {page_id for page_id, _ in found()} == {8, 9, 10} and len(found()) == 9
+    assert parsed[3:] == [[7, 8, 10]]
+
+
+def test_price_changes_of_recognised_listings(spark, tmp_tables):
+    other = PAGE.replace("1,980", "2,050").replace("House Otherweg 3", "House")
+    write(tmp_tables, "listing_pages", "page_id bigint, url string, fetched_at timestamp_ntz, html string",
+          [(7, "u", dt.datetime(2022, 1, 1), PAGE), (9, "u", dt.datetime(2022, 1, 2), other)])
+    rows = [(r.old_page_id, r.page_id, r.old_price, r.new_price) for r in rentals.price_changes(spark, tmp_tables).collect()]
+    assert sorted(rows) == [(7, 7, 1980, 2100), (7, 9, 2100, 2050), (9, 9, 2050, 2100)]
