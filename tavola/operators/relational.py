@@ -158,6 +158,51 @@ def nearest_event(events: DataFrame, anchors: DataFrame, key: str, event_time: s
     return first_per_group(kept, [key], order_cols, [event_time, *carry])
 
 
+def neighbouring_events(anchors: DataFrame, events: DataFrame, key: str, time: str, strict: bool = True,
+                        partitions: int | None = None) -> DataFrame:
+    """As-of join: every anchor with the ``previous`` and the ``next`` event of its key, NULL if there is none.
+
+    Both tables have ``key`` and ``time``; a key may have any number of rows in
+    each.  An event is a struct of its row.  Of events at the same time the
+    least row counts.  With ``strict``, events at an anchor's own time are
+    neither before nor after it; otherwise they are both.
+
+    Events and anchors are sorted together once, by ranges of (key, time), so a
+    key with many rows spreads over many tasks.  What a range sees of the
+    events before and after it is one row for each range.
+    """
+    n = partitions or int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    others = [c for c in events.columns if c not in (key, time)]
+    least = events.groupBy(key, time).agg(F.min(F.struct(*others)).alias("_rest"))
+    event = F.struct(key, time, *[F.col(f"_rest.{c}").alias(c) for c in others])
+    # An event stands on both sides of the anchors of its time: one row is seen from later anchors, the other from earlier ones.
+    seen_later, seen_earlier = (1, -1) if strict else (-1, 1)
+    events_twice = least.select(key, time, event.alias("_event"), F.explode(F.array(F.lit(1), F.lit(-1))).alias("_side")).select(
+        key, time, "_side",
+        F.when(F.col("_side") == seen_later, F.col("_event")).alias("_before"),
+        F.when(F.col("_side") == seen_earlier, F.col("_event")).alias("_after"),
+    )
+    every = events_twice.unionByName(
+        anchors.select(key, time, F.lit(0).alias("_side"), F.struct(*anchors.columns).alias("_anchor")), allowMissingColumns=True
+    )
+    order = [key, time, "_side"]
+    ranged = every.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.orderBy(F.desc("_part")).rowsBetween(Window.unboundedPreceding, -1)
+    beyond = ranged.groupBy("_part").agg(F.max("_before").alias("_before"), F.min("_after").alias("_after")).select(
+        "_part", F.max("_before").over(earlier).alias("_far_before"), F.min("_after").over(later).alias("_far_after")
+    )
+    up_to_here = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    from_here = Window.partitionBy("_part").orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, 0)
+    found = ranged.withColumn("_before", F.max("_before").over(up_to_here)).withColumn("_after", F.min("_after").over(from_here))
+    nearest = found.filter("_anchor is not null").join(F.broadcast(beyond), "_part").select(
+        key, "_anchor", F.coalesce("_before", "_far_before").alias("_before"), F.coalesce("_after", "_far_after").alias("_after")
+    )
+    return nearest.select("_anchor.*", *[
+        F.when(F.col(f"{side}.{key}") == F.col(key), F.col(side)).alias(name) for side, name in (("_before", "previous"), ("_after", "next"))
+    ])
+
+
 def rank_where(df: DataFrame, keys: Sequence[str], order: str, cond: Column, name: str = "rank") -> DataFrame:
     """``rank()`` by ascending ``order`` among the rows of each key group meeting ``cond``; NULL elsewhere.
 

@@ -29,6 +29,7 @@ from tavola.functions.text import (
     parse_timestamp,
 )
 from tavola.functions.timefn import minute_boundaries, week_number, weekday_name
+from tavola.operators.relational import neighbouring_events
 from tavola.session import table_location
 from tavola.sources.tables import read_table, write_table
 
@@ -440,6 +441,19 @@ def reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     return unmatched_orders(_orders(spark, base_dir), _runs(spark, base_dir))
 
 
+def after_cancellation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every cancelled order with its customer's orders just before and after it, and the hours until the next."""
+    orders = read_table(spark, base_dir, "customer_orders").select("order_id", "customer_id", "order_time").distinct()
+    cancelled = orders.join(_runs(spark, base_dir).filter("cancellation is not null").select("order_id", "cancellation"), "order_id")
+    microseconds = F.timestamp_diff("MICROSECOND", F.col("order_time"), F.col("next.order_time"))
+    return neighbouring_events(cancelled, orders, "customer_id", "order_time").select(
+        "order_id", "customer_id", "order_time", "cancellation",
+        F.col("previous.order_id").alias("previous_order_id"), F.col("previous.order_time").alias("previous_order_time"),
+        F.col("next.order_id").alias("next_order_id"), F.col("next.order_time").alias("next_order_time"),
+        (microseconds / 3.6e9).alias("hours_until_next"),
+    )
+
+
 def revenue_extras(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered revenue including extra-topping charges."""
     return delivered(_lines(spark, base_dir)).agg(
@@ -738,6 +752,21 @@ _EXTRAS_SQL = (
 )
 _SPEED_SQL = "CASE WHEN duration_min <> 0 THEN distance_km / duration_min * 60 END"
 
+AFTER_CANCELLATION_SQL = f"""
+WITH runs AS ({REFINED_RUNS_SQL}),
+orders AS (SELECT DISTINCT order_id, customer_id, order_time FROM customer_orders),
+cancelled AS (SELECT o.*, r.cancellation FROM orders o JOIN runs r USING (order_id) WHERE r.cancellation IS NOT NULL),
+ranked AS (
+  SELECT c.*, o.order_id AS other_id, o.order_time AS other_time, o.order_time > c.order_time AS later,
+    row_number() OVER (PARTITION BY c.order_id, c.customer_id, c.order_time, o.order_time > c.order_time
+      ORDER BY abs(epoch_us(o.order_time) - epoch_us(c.order_time)), o.order_id) AS place
+  FROM cancelled c JOIN orders o ON o.customer_id = c.customer_id AND o.order_time <> c.order_time)
+SELECT c.*, p.other_id AS previous_order_id, p.other_time AS previous_order_time, n.other_id AS next_order_id,
+  n.other_time AS next_order_time, (epoch_us(n.other_time) - epoch_us(c.order_time)) / 3.6e9 AS hours_until_next
+FROM cancelled c
+LEFT JOIN ranked p ON (p.order_id, p.customer_id, p.order_time) = (c.order_id, c.customer_id, c.order_time) AND p.place = 1 AND NOT p.later
+LEFT JOIN ranked n ON (n.order_id, n.customer_id, n.order_time) = (c.order_id, c.customer_id, c.order_time) AND n.place = 1 AND n.later
+"""
 CLEAN_RUNS_SQL = REFINED_RUNS_SQL
 CLEAN_ORDERS_SQL = REFINED_ORDERS_SQL
 LINES_SQL = _LINES_WITH + "SELECT * FROM lines"

@@ -15,7 +15,7 @@ for module, names in [
                 "pickup_wait", "prep_time", "avg_distance", "duration_range", "speed", "recipes", "top_extras",
                 "top_exclusions", "item_label", "revenue", "revenue_extras", "daily_revenue", "ratings", "report",
                 "net_income", "runner_scorecard", "extend_menu", "quarantine_runs", "quarantine_orders",
-                "runner_weekly", "customer_retention", "topping_demand", "runner_utilisation"]),
+                "runner_weekly", "customer_retention", "topping_demand", "runner_utilisation", "after_cancellation"]),
     (loyalty, ["spend", "visit_days", "first_item", "top_item", "favourite", "first_after_join", "last_before_join",
                "pre_member_spend", "points", "promo_points", "member_flag", "member_rank", "customer_summary",
                "monthly_spend", "churn_risk", "refresh"]),

@@ -1,12 +1,13 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tavola.operators.features import recode
 from tavola.operators.profiling import target_by
-from tavola.operators.relational import (charge_once, int_avg, nearest_event, rank_where,
-                                         split_by_type, top_k, with_total_row)
+from tavola.operators.relational import (charge_once, int_avg, nearest_event,
+                                         neighbouring_events, rank_where, split_by_type, top_k, with_total_row)
 
 D = dt.date
 
@@ -23,6 +24,25 @@ def test_nearest_event_after_and_before(spark):
     assert before == {"a": (D(2021, 1, 1), 5)}
 
 
+@pytest.mark.parametrize("strict", [True, False])
+def test_neighbouring_events_equal_brute_force(spark, strict):
+    """One key has most of the rows, many of them at the same time."""
+    draw = random.Random(2)
+    keys = ["hot"] * 12 + ["a", "b", "c"]
+    events = [(draw.choice(keys), draw.randint(0, 60), draw.randint(0, 9)) for _ in range(150)]
+    anchors = [(i, draw.choice([*keys, "none"]), draw.randint(-5, 65)) for i in range(150)]
+    found = neighbouring_events(
+        spark.createDataFrame(anchors, "id int, k string, t int"), spark.createDataFrame(events, "k string, t int, v int"), "k", "t", strict, 7
+    )
+    assert found.columns == ["id", "k", "t", "previous", "next"]
+    got = {row.id: tuple(event and tuple(event) for event in (row.previous, row.next)) for row in found.collect()}
+    for i, key, time in anchors:
+        own = [event for event in events if event[0] == key]
+        before = [e for e in own if e[1] < time or e[1] == time and not strict]
+        after = [e for e in own if e[1] > time or e[1] == time and not strict]
+        assert got[i] == (min(before, key=lambda e: (-e[1], e[2]), default=None), min(after, key=lambda e: e[1:], default=None))
+
+
 def test_rank_where_gaps_and_nulls(spark):
     df = spark.createDataFrame([("a", 1, False), ("a", 2, True), ("a", 2, True), ("a", 3, True), ("b", 1, None)],
                                "k string, d int, ok boolean")
