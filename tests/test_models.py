@@ -3,8 +3,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tavola.operators.features import clip, fit_scaler, ordinal_encode, sample_n, scaled_columns, split_label, undersample
+from tavola.operators import clusters
 from tavola.operators.models import (assign, confusion_matrix, fit_logistic, kmeans_centers, lasso, regression_metrics,
-                                     to_vector, within_cluster_ss)
+                                     to_vector)
 
 
 def test_standardize_population_and_constant(spark):
@@ -64,6 +65,23 @@ def test_lasso_one_feature_closed_form(spark):
     assert m.coefficients[0] == pytest.approx(w, rel=1e-4)
 
 
+def test_cluster_costs_of_planted_clusters(spark, monkeypatch):
+    """Four far corners with close points; the last fits have more clusters than corners."""
+    draw = np.random.default_rng(1)
+    points = np.repeat([[0, 0], [0, 100], [100, 0], [100, 100]], 50, axis=0) + draw.uniform(-1, 1, (200, 2))
+    df = spark.createDataFrame(points.tolist(), "x double, y double").repartition(5)
+    within = sum(((points[i : i + 50] - points[i : i + 50].mean(axis=0)) ** 2).sum() for i in range(0, 200, 50))
+    for sample_rows, parts in ((20_000, 64), (60, 2)):
+        monkeypatch.setattr(clusters, "SAMPLE_ROWS", sample_rows)
+        monkeypatch.setattr(clusters, "PARTS", parts)
+        costs = clusters.cluster_costs(df, ["x", "y"], [1, 4, 6])
+        assert costs[1] == pytest.approx(((points - points.mean(axis=0)) ** 2).sum())
+        assert costs[4] == pytest.approx(within) and 0 < costs[6] < within
+    same = spark.createDataFrame([(1.0, 2.0)] * 5, "x double, y double")
+    assert clusters.cluster_costs(same, ["x", "y"], [1, 3]) == {1: 0.0, 3: 0.0}
+    assert clusters.cluster_costs(same.limit(0), ["x", "y"], [1, 3]) == {1: 0.0, 3: 0.0}
+
+
 def test_kmeans_recovers_planted_clusters(spark):
     rng = np.random.default_rng(3)
     pts = np.vstack([rng.normal(c, 0.1, size=(50, 2)) for c in ([0, 0], [5, 5], [0, 5])])
@@ -71,8 +89,6 @@ def test_kmeans_recovers_planted_clusters(spark):
     centers = kmeans_centers(df, ["x", "y"], 3)
     labels = df.select(assign(["x", "y"], centers).alias("k")).groupBy("k").count().collect()
     assert sorted(r["count"] for r in labels) == [50, 50, 50]
-    total = within_cluster_ss(df, ["x", "y"], F.lit(0), 1)
-    assert 0 < within_cluster_ss(df, ["x", "y"], assign(["x", "y"], centers), 3) < total
 
 
 def test_confusion_matrix_and_metrics(spark):
