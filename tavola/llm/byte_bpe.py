@@ -30,7 +30,7 @@ from tavola.sources.tables import read_table
 #: Pieces of text that are merged separately: contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose ids a worker remembers at a time.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Pieces looked up together, which bounds the working memory.
 TOGETHER = 400_000
 _FIRST_LETTER = 0x100

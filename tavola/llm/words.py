@@ -86,17 +86,17 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bound_batches(rows: DataFrame) -> None:
-    """Let the session of ``rows`` pass at most 8 MB at once to Python, or one longer row.
+    """Let the session of ``rows`` pass at most 4 MB at once to Python, or one longer row.
 
     Spark's own limit counts rows only, so that long texts would fill the
     workers' memory.  A limit that the session already has stays.
     """
     conf = rows.sparkSession.conf
     if conf.get(_BATCH_BYTES, None) is None:
-        conf.set(_BATCH_BYTES, "8m")
+        conf.set(_BATCH_BYTES, "4m")
 
 
-def cuts(texts: pa.Array, size: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def cuts(texts: pa.Array, size: int = 2 << 20) -> Iterator[tuple[int, int]]:
     """Bounds of consecutive runs of texts of about ``size`` bytes each, or of one longer text."""
     _, bounds = _flat(texts)
     low = 0
