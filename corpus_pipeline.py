@@ -21,14 +21,19 @@ from tavola.sources.tables import read_table
 NEAR_COPY_PERCENT = 80
 
 
+def _new_name(docs: DataFrame) -> str:
+    """A name that no column of ``docs`` has."""
+    return max(docs.columns, key=len) + "_"
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep documents whose language can be told, and fill in a missing ``lang``.
 
     Documents without a letter, empty and null ones among them, are rejected.
     """
-    found = language_id.identify("text", language_id.fit(docs))
-    known = docs.select(F.struct("*").alias("doc"), found.alias("found")).filter(F.col("found.lang") != language_id.UNDETERMINED)
-    return known.select(F.col("doc").withField("lang", F.coalesce("doc.lang", "found.lang")).alias("doc")).select("doc.*")
+    found = _new_name(docs)
+    known = docs.withColumn(found, language_id.identify("text", language_id.fit(docs))).filter(F.col(found)["lang"] != language_id.UNDETERMINED)
+    return known.withColumn("lang", F.coalesce("lang", F.col(found)["lang"])).drop(found)
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -45,9 +50,9 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources does: not at all, once or repeatedly."""
-    taken = mixing.mix(docs).filter("copies > 0").select("doc_id", F.sequence(F.lit(1), F.col("copies").cast("int")).alias("copies"))
-    rows = docs.select("doc_id", F.struct("*").alias("doc")).join(taken, "doc_id")
-    return rows.select("doc", F.explode("copies")).select("doc.*")
+    times = _new_name(docs)
+    taken = mixing.mix(docs).filter("copies > 0").select("doc_id", F.sequence(F.lit(1), F.col("copies").cast("int")).alias(times))
+    return docs.join(taken, "doc_id").withColumn(times, F.explode(times)).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
