@@ -40,15 +40,6 @@ def quantile_value(df: DataFrame, col: str, p: float, approx: bool = False) -> f
     return quantiles(df, col, [p], approx)[0]
 
 
-def winsorize(df: DataFrame, col: str, upper: float | None = 0.9, lower: float | None = None,
-              fit_on: DataFrame | None = None) -> DataFrame:
-    """Cap (and/or floor) a column at quantiles learned on ``fit_on`` (default: ``df``)."""
-    src = fit_on if fit_on is not None else df
-    hi = {col: quantile_value(src, col, upper)} if upper is not None else {}
-    lo = {col: quantile_value(src, col, lower)} if lower is not None else {}
-    return clip(df, lo, hi)
-
-
 def ordinal_encode(df: DataFrame, scales: Mapping[str, Sequence[str | tuple[str, ...]]], unknown: int = -1) -> DataFrame:
     """Encode each column by its position in an explicit scale; unknown values get ``unknown``.
 
@@ -61,40 +52,6 @@ def ordinal_encode(df: DataFrame, scales: Mapping[str, Sequence[str | tuple[str,
     return out
 
 
-# Largest vocabulary a one-hot encoding will build; beyond it a column is not categorical.
-MAX_CATEGORIES = 10_000
-
-
-def vocabulary(df: DataFrame, col: str, max_size: int = MAX_CATEGORIES) -> list[str]:
-    """Sorted distinct non-NULL values of a categorical column (a small fitted statistic).
-
-    At most ``max_size`` + 1 values are fetched; more raise, since a one-hot
-    encoding of such a column would be unbounded.
-    """
-    values = [r[0] for r in df.select(col).filter(F.col(col).isNotNull()).distinct().limit(max_size + 1).collect()]
-    if len(values) > max_size:
-        raise ValueError(f"{col} has more than {max_size} distinct values")
-    return sorted(values)
-
-
-def one_hot_columns(col: str, vocab: Sequence[str]) -> list[Column]:
-    """One 0/1 column per vocabulary entry; NULL or unseen values give all zeros."""
-    return [F.when(F.col(col) == v, F.lit(1.0)).otherwise(F.lit(0.0)).alias(f"{col}_{v}") for v in vocab]
-
-
-def one_hot(df: DataFrame, cols: Sequence[str], vocabularies: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
-    """Replace categorical columns by indicator columns (vocabularies learned when not given)."""
-    vocabularies = dict(vocabularies or {})
-    keep = [c for c in df.columns if c not in cols]
-    extra = []
-    for c in cols:
-        vocab = vocabularies.get(c)
-        if vocab is None:
-            vocab = vocabulary(df, c)
-        extra += one_hot_columns(c, vocab)
-    return df.select(*keep, *extra)
-
-
 def fit_scaler(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float]]:
     """Mean and population standard deviation of each column, in one pass."""
     row = df.agg(*[x for c in cols for x in (F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))]).first()
@@ -113,13 +70,6 @@ def scaled_columns(cols: Sequence[str], stats: Mapping[str, tuple[float, float]]
     return out
 
 
-def standardize(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None) -> DataFrame:
-    """Standardise columns with statistics learned on ``fit_on`` (default: ``df``)."""
-    stats = fit_scaler(fit_on if fit_on is not None else df, cols)
-    keep = [c for c in df.columns if c not in cols]
-    return df.select(*keep, *scaled_columns(cols, stats))
-
-
 def split_label(key_cols: Sequence[str | Column], seed: int = 0, test_percent: int = 20) -> Column:
     """'test' for about ``test_percent`` % of keys by hash, else 'train'; stable under any partitioning."""
     h = key_hash(*key_cols, seed=seed)

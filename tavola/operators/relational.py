@@ -76,11 +76,6 @@ def global_sequence(df: DataFrame, order: Sequence[str], name: str, partitions:
     )
 
 
-def explode_list(df: DataFrame, array_col: Column, name: str) -> DataFrame:
-    """One row per element of ``array_col``; NULL or empty arrays give no rows."""
-    return df.withColumn(name, F.explode(array_col))
-
-
 def prefix_lookup(df: DataFrame, col: str, n: int, dim: DataFrame, dim_key: str, value: str) -> DataFrame:
     """Left join ``dim.value`` on the first ``n`` characters of ``col``.
 
@@ -91,26 +86,6 @@ def prefix_lookup(df: DataFrame, col: str, n: int, dim: DataFrame, dim_key: str,
     return df.join(one, F.substring(F.col(col), 1, n) == one[dim_key], "left").drop(one[dim_key])
 
 
-def dedupe_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the first row per ``keys`` (NULL keys compare equal) by ``order``."""
-    carry = [c for c in df.columns]
-    picked = first_per_group(df, keys, [F.col(o) for o in order], [c for c in carry if c not in keys])
-    return picked.select(*df.columns)
-
-
-def melt(df: DataFrame, ids: Sequence[str], values: Sequence[str], variable: str = "variable", value: str = "value") -> DataFrame:
-    """Wide to long: one row per id and value column."""
-    return df.unpivot(list(ids), list(values), variable, value)
-
-
-def group_reduce(df: DataFrame, key: str, how: str = "mean") -> DataFrame:
-    """Sum or mean of every numeric column per group, and the group size."""
-    numeric = [f.name for f in df.schema.fields if f.name != key and f.dataType.typeName() in
-               ("integer", "long", "double", "float", "short", "decimal")]
-    fn = F.avg if how == "mean" else F.sum
-    return df.groupBy(key).agg(*[fn(c).alias(c) for c in numeric], F.count(F.lit(1)).alias("size"))
-
-
 def running_total(df: DataFrame, order: str, weight: str, name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name`` = sum of ``weight`` over all rows that sort strictly before each row by ``order``.
 
