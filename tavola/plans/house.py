@@ -37,6 +37,8 @@ FILLS = {
 FLOORS = {"YearBuilt": 1924}
 CAPS = {"LotFrontage": 125, "LotArea": 17000, "TotalBsmtSF": 2500}
 TARGET_CAP_QUANTILE = 0.9
+# Text of an entry without one and without a fixed fill; the encoder takes no empty names.
+MISSING = "missing"
 # Ordinal quality scales, counting up from 0.
 _QUALITY = ["Po", ("Fa", "FA"), "TA", "Gd", "Ex"]
 SCALES = {
@@ -59,7 +61,7 @@ def cleaned(houses: DataFrame, seed: int = 0) -> DataFrame:
     df = clip(df, {k: v for k, v in FLOORS.items() if k in present}, {k: v for k, v in CAPS.items() if k in present})
     scales = {k: [(step if isinstance(step, str) else step[0]).upper() for step in scale] for k, scale in SCALES.items() if k in present}
     df = ordinal_encode(df.withColumns({name: F.upper(name) for name in scales}), scales)
-    gaps = {name: F.coalesce(name, F.lit("")) if kind == "string" else F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+    gaps = {name: F.coalesce(F.nullif(F.col(name), F.lit("")), F.lit(MISSING)) if kind == "string" else F.coalesce(F.col(name).cast("double"), F.lit(0.0))
             for name, kind in df.dtypes if name not in (ID, TARGET)}
     return df.withColumns(gaps).withColumn("split", F.when(F.col(TARGET).isNull(), "unsold").otherwise(split_label([ID], seed)))
 

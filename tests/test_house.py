@@ -17,7 +17,7 @@ def _houses(count, places):
     for i in range(count):
         area, quality = draw.randint(50, 300), draw.choice(list(STEPS))
         price = 1000 * area + 20_000 * STEPS[quality] + draw.randint(-2000, 2000)
-        rows.append((i, draw.choice([None, 5000, 90_000]), area, quality, f"place {i % places}", None, None if i % 9 == 0 else price))
+        rows.append((i, draw.choice([None, 5000, 90_000]), area, quality, i % 50 and f"place {i % places}" or draw.choice([None, ""]), None, None if i % 9 == 0 else price))
     return rows
 
 
