@@ -5,6 +5,8 @@ block of text.  Each line's ratio of characters to tags is smoothed over its
 neighbours, and a threshold splits the lines into dense and sparse ones.  The
 element that holds the dense lines is the content region; all its lines are
 kept, short ones too, but for menus, forms, adverts, comments and the like.
+These are told by their tags, or by names, which count only as long as there is
+an article beside them: a layout "with sidebar" may hold the whole page.
 """
 
 from __future__ import annotations
@@ -47,13 +49,24 @@ SIGMA = 1.5
 REGION_SHARE = 0.8
 
 
+def _named_aside(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a class, id or role marks an element as beside the article; for a piece of text it must be the whole name."""
+    names = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value).lower()
+    if tag not in BLOCKS or tag in ("ul", "ol", "dl", "figure"):
+        return bool(ASIDE_NAMES.search(names))
+    return any(map(ASIDE_NAMES.fullmatch, names.split()))
+
+
 class _Lines(HTMLParser):
-    """Cuts a page into lines: text, number of tags, enclosing parts of the page, and whether it is beside the article."""
+    """Cuts a page into lines: text, number of tags, enclosing parts of the page, and those of them beside the article.
+
+    Part 0 stands for what a tag puts beside the article.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
+        self.lines: list[tuple[str, int, tuple[int, ...], frozenset[int]]] = []
+        self.open: list[tuple[str, int, frozenset[int]]] = [("", 0, frozenset())]
         self.articles: set[int] = set()
         self.text: list[str] = []
         self.tags = self.elements = 0
@@ -85,15 +98,12 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        beside = self.open[-1][2] or tag in ASIDE
-        if tag == "header":
-            beside = beside or not any(x[0] in ("article", "main") for x in self.open)
-        if not beside and tag not in ("html", "body", "article", "main"):
-            beside = any(
-                name == "hidden" or name in ("class", "id", "role") and value and ASIDE_NAMES.search(value.lower())
-                for name, value in attrs
-            )
         self.elements += 1
+        beside = self.open[-1][2]
+        if tag in ASIDE or any(name == "hidden" for name, _ in attrs) or tag == "header" and not any(x[0] in ("article", "main") for x in self.open):
+            beside = beside | {0}
+        elif tag not in ("html", "body", "article", "main") and _named_aside(tag, attrs):
+            beside = beside | {self.elements}
         self.open.append((tag, self.elements, beside))
         if tag in ("article", "main"):
             self.articles.add(self.elements)
@@ -119,6 +129,23 @@ def smoothed(values: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
     return np.convolve(values, kernel)[middle] / np.convolve(np.ones(len(values)), kernel)[middle]
 
 
+def _aside_parts(parser: _Lines, sizes: np.ndarray) -> set[int]:
+    """Parts of the page beside the article.
+
+    If all articles lie in parts that are named so, or there is none, a part
+    that holds most of the text is not beside it, whatever its name.
+    """
+    held: dict[int, float] = {0: 0.0}
+    text, beyond_names = 0.0, False
+    for size, (_, _, elements, beside) in zip(sizes, parser.lines):
+        if 0 not in beside:
+            text += size
+            beyond_names = beyond_names or not beside and not parser.articles.isdisjoint(elements)
+            for part in beside:
+                held[part] = held.get(part, 0) + size
+    return {part for part, size in held.items() if not part or beyond_names or size < REGION_SHARE * text}
+
+
 def extract(html: str | None) -> str:
     """The article of a page, a line for each block of text; empty for a null, an empty page or one without text."""
     if not html:
@@ -127,12 +154,13 @@ def extract(html: str | None) -> str:
     parser.feed(CUT_TAG.sub("", html))
     parser.close()
     parser.end_line()
-    lines = [line for line in parser.lines if not line[3]]
-    if not lines:
-        return ""
     sizes = np.array([len(text) for text, *_ in parser.lines], dtype=float)
+    aside = _aside_parts(parser, sizes)
+    inside = np.array([not beside & aside for *_, beside in parser.lines], dtype=bool)
+    if not inside.any():
+        return ""
+    lines = [line for line, kept in zip(parser.lines, inside) if kept]
     ratios = smoothed(sizes / [max(1, tags) for _, tags, *_ in parser.lines])
-    inside = np.array([not beside for *_, beside in parser.lines])
     dense = inside & (ratios >= min(ratios.std(), ratios[inside].max()))
     held: dict[int, float] = {}
     for i in np.flatnonzero(dense):
@@ -140,7 +168,8 @@ def extract(html: str | None) -> str:
             held[element] = held.get(element, 0) + sizes[i]
     region = max(element for element, size in held.items() if size >= REGION_SHARE * sizes[dense].sum())
     path = next(elements for _, _, elements, _ in lines if region in elements)
-    region = max((element for element in path if element <= region and element in parser.articles), default=region)
+    everything = max(element for element, size in held.items() if size == sizes[dense].sum())
+    region = max((element for element in path if element <= region and element in parser.articles), default=everything)
     return "\n".join(text for text, _, elements, _ in lines if region in elements)
 
 

@@ -216,6 +216,19 @@ def test_main_text_without_what_surrounds_it():
     assert [html_text.extract(x) for x in (None, "", "<nav>a</nav>", "plain", "<article><p>x</art")] == ["", "", "", "plain", "x"]
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'><article>{0}</article><div class='sidebar'><p>Other news of the day</p></div></div>",
+    "<div class='ad-free'><div class='text'>{0}</div><div class='comments'><p>I like this a lot</p></div></div>",
+    "<nav><a>Home</a></nav><div class='intro'>{1}</div><div class='body'>{2}</div><footer>Imprint</footer>",
+])
+def test_names_and_neighbours_of_the_main_text(page):
+    """Made-up pages whose layout is named after what it lacks or holds besides, and one with its introduction apart."""
+    blocks = [f"Sentence {i} of the made-up story, long enough to count as running text on its own." for i in range(9)]
+    blocks[4] = "A term to look up"
+    marked = [f"<p class='{'search-term' if i == 4 else 'text'}'>{block}</p>" for i, block in enumerate(blocks)]
+    assert html_text.extract(page.format("".join(marked), marked[0], "".join(marked[1:]))) == "\n".join(blocks)
+
+
 def test_url_rules_and_parts(spark):
     urls = ["http://A.Example.com/en/1?x", "https://www.example.com/en/", "http://b.net/es/2#t", "http://c.net", None, "nothing", "http://notcom/x"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
