@@ -3,7 +3,7 @@
 Centroids are fitted on a bounded sample.  Every vector joins the list of its
 nearest centroid and, near a boundary, those of others about as near.  A query
 walks a graph of the centroids and searches the lists whose distance is within
-a ratio of the nearest one's.  Long lists are cut into parts of bounded size.
+a ratio of the nearest one's, and farther ones while these hold too few rows.  Long lists are cut into parts of bounded size.
 """
 
 from __future__ import annotations
@@ -60,25 +60,28 @@ class CentroidGraph:
         ring = np.arange(len(centroids))[:, None]
         self.links = np.hstack([near, (ring + 1) % len(centroids), (ring - 1) % len(centroids)])
 
-    def search(self, vector: np.ndarray, ratio: float = SEARCH_RATIO) -> list[int]:
-        """Lists within ``ratio`` of the nearest, found by walking from near to far."""
+    def search(self, vector: np.ndarray, sizes: np.ndarray, wanted: int, ratio: float = SEARCH_RATIO) -> list[int]:
+        """Lists within ``ratio`` of the nearest, found by walking from near to far, and on until ``wanted`` rows are held."""
         seen = np.zeros(len(self.centroids), dtype=bool)
         seen[0] = True
         start = float(np.linalg.norm(self.centroids[0] - vector))
         found, ahead, nearest = [(start, 0)], [(start, 0)], start
-        least = GRAPH_LINKS
+        least, held = GRAPH_LINKS, 0
         while ahead:
             distance, at = heapq.heappop(ahead)
-            if distance > ratio * nearest and least <= 0:
+            if distance > ratio * nearest and least <= 0 and held >= wanted:
                 break
             least -= 1
+            held += sizes[at]
             new = np.unique(self.links[at][~seen[self.links[at]]])
             seen[new] = True
             for one in zip(np.linalg.norm(self.centroids[new] - vector, axis=1).tolist(), new.tolist()):
                 heapq.heappush(ahead, one)
                 found.append(one)
                 nearest = min(nearest, one[0])
-        return [place for distance, place in found if distance <= ratio * nearest]
+        found.sort()
+        before = np.cumsum([0, *(sizes[place] for _, place in found[:-1])])
+        return [place for (distance, place), rows in zip(found, before) if distance <= ratio * nearest or rows < wanted]
 
 
 def search(table: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -104,11 +107,6 @@ def search(table: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         near = np.take_along_axis(distances, order, axis=1)
         return pa.array([o[n <= COPY_RATIO * n[0]] for o, n in zip(order, near)], pa.list_(pa.int32()))
 
-    @F.arrow_udf("array<int>")
-    def searched_lists(vectors: pa.Array) -> pa.Array:
-        graph = CentroidGraph(centroids)
-        return pa.array([graph.search(vector) for vector in matrix(vectors)], pa.list_(pa.int32()))
-
     schema = found_schema(pa.float64())
 
     def answer(part: pa.Table, asking: pa.Table) -> pa.Table:
@@ -126,7 +124,19 @@ def search(table: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         return packed(asking["vec_id"].to_pylist(), found, schema)
 
     members = rows.withColumn("list", F.explode(joined_lists("vector")))
-    parts = members.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"))
+    sizes = np.zeros(len(centroids), np.int64)
+    for row in members.groupBy("list").count().collect():
+        sizes[row["list"]] = row["count"]
+    parts = table.sparkSession.createDataFrame([(i, -(-n // PART_ROWS)) for i, n in enumerate(sizes.tolist()) if n], "list int, parts int")
+    graph: list[CentroidGraph] = []
+
+    @F.arrow_udf("array<int>")
+    def searched_lists(vectors: pa.Array) -> pa.Array:
+        if not graph:
+            graph.append(CentroidGraph(centroids))
+        # A vector may be in several lists, so that this many rows hold k others for sure.
+        return pa.array([graph[0].search(vector, sizes, COPIES * (k + 1)) for vector in matrix(vectors)], pa.list_(pa.int32()))
+
     asked = rows.join(queries.select("vec_id").distinct(), "vec_id", "left_semi").withColumn("list", F.explode(searched_lists("vector")))
     part, every_part = F.pmod(F.hash("vec_id"), "parts"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     filed, sent = [
@@ -134,7 +144,7 @@ def search(table: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         for side, of_side in ((members, part), (asked, every_part))
     ]
     met = filed.groupBy("list", "part").cogroup(sent.groupBy("list", "part"))
-    return ranked(met.applyInArrow(answer, FOUND.format(kind="double")), k)
+    return ranked(met.applyInArrow(answer, FOUND.format(kind="double")), k, COPIES)
 
 
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

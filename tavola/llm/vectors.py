@@ -45,9 +45,13 @@ def found_schema(kind: pa.DataType) -> pa.Schema:
     return pa.schema([("query_id", pa.int64()), ("found", pa.list_(pair))])
 
 
-def ranked(found: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best of all rows found for each query but the query itself; ties go to the smaller id."""
-    best = found.groupBy("query_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))).alias("found"))
+def ranked(found: DataFrame, k: int, copies: int = 1) -> DataFrame:
+    """The ``k`` best of all rows found for each query but the query itself; ties go to the smaller id.
+
+    A row may have been found up to ``copies`` times.
+    """
+    best = found.groupBy("query_id").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
+    best = best.withColumn("found", F.array_distinct(F.slice("found", 1, copies * (k + 1))))
     others = F.slice(F.filter("found", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
     return best.select("query_id", F.posexplode(others).alias("place", "one")).select(
         "query_id", (F.col("place") + 1).cast("int").alias("rank"), F.col("one.vec_id").alias("vec_id"), (-F.col("one.worse")).alias("score")

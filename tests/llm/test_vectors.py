@@ -46,6 +46,16 @@ def test_neighbours_reach_their_recall(spark):
     assert neighbours.search(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_neighbours_in_small_tables_are_all_found(spark):
+    """Four distinct vectors, and a group of two far from the others."""
+    far = [[1.0, 0.0], [0.0, 1.0], [-1.0, 0.0], [0.0, -1.0]]
+    for vectors in (far, [*far, [0.7, 0.7], [0.7, 0.71]], [[1.0, 0.0]] * 3):
+        table = spark.createDataFrame(list(enumerate(vectors)), SCHEMA)
+        got = [(r.rank, r.vec_id) for r in neighbours.search(table, table.filter("vec_id = 0"), 5).collect()]
+        assert sorted(vec_id for _, vec_id in got) == list(range(1, len(vectors)))
+        assert sorted(rank for rank, _ in got) == list(range(1, len(vectors)))
+
+
 def test_products_of_large_components_are_exact(spark):
     vectors = {1: [1.0, 0.0], 2: [1e6, 3.0], 3: [2e6, -1.0], 4: [-4e6, 2.0], 5: [2e6, 1.0]}
     table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
