@@ -10,12 +10,15 @@ row twice:
   identical attempt, and one attempt per batch id is read); the hourly table
   is rebuilt from these partial counts, so late rows land in their own hour.
 * ``points_running``: a stateful streaming aggregation (state kept in the
-  checkpoint) whose complete result is published as the current totals.
+  checkpoint) whose changed totals are merged into the table of all totals.
 * ``pages_cards``: stateless card extraction appended through the file sink,
   whose commit log makes the output exactly-once.
-* ``runs_upsert``: each micro-batch is merged into a versioned refined-runs
-  table keyed by order_id; the version of batch N is built from the newest
-  version of an earlier batch, so a replayed batch yields the same content.
+* ``runs_upsert``: each micro-batch is merged into the refined-runs table by
+  order_id.
+
+Merged tables lie in buckets by key.  A batch writes only the buckets it
+touches, each built from the newest one of an earlier batch, so a replayed
+batch yields the same content.
 
 All jobs run with ``availableNow`` triggers: they process what has arrived
 and stop; running them again resumes from the checkpoint.
@@ -30,11 +33,15 @@ from tavola.plans.delivery import REFINED_RUNS_SQL, refine_runs
 from tavola.plans.loyalty import points_expr
 from tavola.session import stream_location
 from tavola.sources.cards import CARD_SCHEMA, card_extractor
-from tavola.sources.publish import latest_version, publish, read_latest, version_path, versions
+from tavola.sources.publish import publish, version_path, versions
 from tavola.sources.tables import SCHEMAS, read_table, write_table
 
 
-def read_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+#: Buckets of a merged table.  A table keeps the number it began with.
+BUCKETS = 64
+
+
+def read_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 100) -> DataFrame:
     """A table as a file stream with its declared schema, oldest files first.
 
     The glob pattern lets the file source accept the table as one file or as
@@ -98,14 +105,14 @@ def points_running(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        publish(batch, f"{root}/totals", key=batch_id)
+        merge_batch(batch, f"{root}/totals", "customer_id", batch_id)
 
     _run(
-        totals.writeStream.outputMode("complete")
+        totals.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", f"{root}/checkpoint")
     )
-    current = read_latest(spark, f"{root}/totals")
+    current = merged_rows(spark, f"{root}/totals")
     return current if current is not None else totals_empty(spark)
 
 
@@ -136,24 +143,45 @@ def merge_by_key(current: DataFrame | None, updates: DataFrame, key: str) -> Dat
     return current.join(latest.select(key), key, "left_anti").unionByName(latest)
 
 
-def runs_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The refined runs table kept current by merging arriving runner rows on order_id.
+def merged_rows(spark: SparkSession, table: str, before_key: int | None = None, bucketed: bool = False) -> DataFrame | None:
+    """The table kept by ``merge_batch``: every bucket's newest rows, or those before a batch; None without any."""
+    log = versions(spark, table)
+    if log is None:
+        return None
+    written = log.select(F.col("version").alias("v"), "key")
+    if before_key is not None:
+        written = written.filter(F.col("key") < before_key)
+    if written.isEmpty():
+        return None
+    every = spark.read.option("basePath", f"{table}/_versions").parquet(version_path(table, "*"))
+    newest = every.select("v", "bucket").distinct().join(F.broadcast(written), "v").groupBy("bucket").agg(F.max_by("v", F.struct("key", "v")).alias("v"))
+    rows = every.join(F.broadcast(newest), ["v", "bucket"], "left_semi").drop("v")
+    return rows if bucketed else rows.drop("bucket")
+
+
+def merge_batch(updates: DataFrame, table: str, key: str, batch_id: int) -> None:
+    """Replace or add rows by ``key``; only the buckets of these keys are read and written."""
+    updates = updates.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")).persist()
+    try:
+        touched = [row["bucket"] for row in updates.select("bucket").distinct().collect()]
+        if touched:
+            current = merged_rows(updates.sparkSession, table, batch_id, bucketed=True)
+            current = current.filter(F.col("bucket").isin(touched)) if current is not None else None
+            publish(merge_by_key(current, updates, key).repartition("bucket"), table, key=batch_id, partition_by=["bucket"])
+    finally:
+        updates.unpersist()
 
-    Micro-batch N publishes a version built from the newest version of an
-    earlier batch; a replayed batch rebuilds the same content from the same
-    predecessor.
-    """
-    table = f"{stream_location(spark, base_dir, 'runs_upsert')}/table"
+
+def runs_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The refined runs table kept current by merging arriving runner rows on order_id."""
+    root = stream_location(spark, base_dir, "runs_upsert")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_version(spark, table, before_key=batch_id)
-        current = spark.read.parquet(version_path(table, prev)) if prev is not None else None
-        publish(merge_by_key(current, refine_runs(batch), "order_id"), table, key=batch_id)
+        merge_batch(refine_runs(batch), f"{root}/table", "order_id", batch_id)
 
     stream = read_stream(spark, base_dir, "runner_orders")
-    checkpoint = f"{stream_location(spark, base_dir, 'runs_upsert')}/checkpoint"
-    _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
-    current = read_latest(spark, table)
+    _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{root}/checkpoint"))
+    current = merged_rows(spark, f"{root}/table")
     if current is None:
         return refine_runs(read_table(spark, base_dir, "runner_orders").limit(0))
     return current

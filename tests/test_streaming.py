@@ -1,7 +1,11 @@
 import datetime as dt
+import glob
 import os
 
+from pyspark.sql import functions as F
+
 from tavola.plans import delivery, loyalty
+from tavola.session import stream_location
 from tavola.streaming import jobs
 from tests.tables import write
 
@@ -43,6 +47,28 @@ def test_points_and_upsert_streams_equal_batch(spark, tmp_tables):
     assert len(_rows(jobs.runs_upsert(spark, tmp_tables))) == 2
 
 
+def test_batches_write_only_their_buckets(spark, tmp_path):
+    """Rows arrive in files; a replay and a restart change nothing."""
+    schema = "order_id bigint, runner_id bigint, pickup_time string, distance string, duration string, cancellation string"
+    folder = tmp_path / "in" / "runner_orders.parquet"
+    os.makedirs(folder)
+    write(str(folder), "part-0", schema, [(i, 1, None, "5km", "9", None) for i in range(200)])
+    first = _rows(jobs.runs_upsert(spark, str(tmp_path / "in")))
+    write(str(folder), "part-1", schema, [(7, 1, None, "6km", "9", None)])
+    write(str(folder), "part-2", schema, [(900, 1, None, "7km", "9", None)])
+    second = _rows(jobs.runs_upsert(spark, str(tmp_path / "in")))
+    assert second == _rows(jobs.runs_upsert(spark, str(tmp_path / "in")))
+    assert sorted(set(second) - set(first)) == [(7, 1, None, 6.0, 9, None), (900, 1, None, 7.0, 9, None)] and len(second) == 201
+    table = f"{stream_location(spark, str(tmp_path / 'in'), 'runs_upsert')}/table"
+    buckets = sorted(len([f for f in os.listdir(v) if f.startswith("bucket=")]) for v in glob.glob(f"{table}/_versions/v=*"))
+    assert buckets[0] <= 2 and buckets[-1] > 50
+    updates = spark.createDataFrame([(7, 6.0)], "order_id bigint, distance_km double")
+    other = str(tmp_path / "other")
+    for batch_id in (0, 1, 1):
+        jobs.merge_batch(updates.withColumn("distance_km", F.lit(float(batch_id))), other, "order_id", batch_id)
+    assert _rows(jobs.merged_rows(spark, other)) == [(7, 1.0)] and _rows(jobs.merged_rows(spark, other, 1)) == [(7, 0.0)]
+
+
 def test_merge_by_key_replaces_rows(spark):
     cur = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     upd = spark.createDataFrame([(2, "c"), (3, "d")], "k int, v string")
