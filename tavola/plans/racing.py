@@ -8,6 +8,11 @@ aggregate.  A race is (series, season, round).
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,6 +119,57 @@ def circuit_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return poles_top.unionByName(wins_top)
 
 
+def duels(results: DataFrame) -> DataFrame:
+    """How often ``winner`` finished a race ahead of ``loser``; unclassified drivers fight no duel.
+
+    Results meet within their race, whose size the starting grid bounds.
+    """
+    race = ["series", "season", "round"]
+    finishes = results.filter(F.col("podium").isNotNull()).groupBy(*race, "driver").agg(F.min("podium").alias("podium"))
+    ahead = finishes.select(*race, F.col("driver").alias("winner"), F.col("podium").alias("_ahead"))
+    behind = finishes.select(*race, F.col("driver").alias("loser"), F.col("podium").alias("_behind"))
+    return ahead.join(behind, race).filter("_ahead < _behind").groupBy("winner", "loser").agg(F.count(F.lit(1)).alias("n"))
+
+
+def strengths(results: DataFrame) -> DataFrame:
+    """Duels, duels won and strength of every driver, on one scale for all series and seasons.
+
+    A driver of strength w beats one of strength l with probability w / (w + l).
+    The logarithms of the strengths are the weights of a logistic regression
+    without intercept, which pulls them towards 0: a driver without duels has
+    strength 1, and no unbeaten driver an infinite one.
+    """
+    spark = results.sparkSession
+    fought = duels(results).checkpoint()
+    names = StringIndexer(inputCol="driver", outputCol="_place", stringOrderType="alphabetAsc").fit(results.select("driver")).labels
+    total = fought.agg(F.sum("n")).first()[0]
+    logs = [0.0] * len(names)
+    if total:
+        size = len(names)
+        place = spark.createDataFrame(list(enumerate(names)), "_place int, driver string")
+        pair = F.udf(lambda first, second: Vectors.sparse(size, {first: 1.0, second: -1.0}), VectorUDT())
+        won = F.col("_winner") < F.col("_loser")
+        rows = (
+            fought.join(place.select(F.col("driver").alias("winner"), F.col("_place").alias("_winner")), "winner")
+            .join(place.select(F.col("driver").alias("loser"), F.col("_place").alias("_loser")), "loser")
+            .select(won.cast("double").alias("label"), F.col("n").cast("double").alias("n"),
+                    pair(F.least("_winner", "_loser"), F.greatest("_winner", "_loser")).alias("features"))
+        )
+        fit = LogisticRegression(weightCol="n", regParam=1.0 / total, fitIntercept=False, standardization=False, maxIter=1000, tol=1e-11)
+        logs = fit.fit(rows).coefficients.toArray().tolist()
+    rated = spark.createDataFrame([(name, math.exp(x)) for name, x in zip(names, logs)], "driver string, strength double")
+    sides = F.inline(F.array(
+        F.struct(F.col("winner").alias("driver"), F.col("n").alias("won")), F.struct(F.col("loser").alias("driver"), F.lit(0).cast("bigint").alias("won"))
+    ))
+    counts = fought.select("n", sides).groupBy("driver").agg(F.sum("n").alias("duels"), F.sum("won").alias("won"))
+    return rated.join(counts, "driver", "left").na.fill(0, ["duels", "won"]).select("driver", "duels", "won", "strength")
+
+
+def driver_rating(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strength of every driver from who finished ahead of whom, so that drivers who never met can be compared."""
+    return strengths(_results(spark, base_dir))
+
+
 CIRCUIT_RECORDS_SQL = """
 WITH c AS (
   SELECT trim(circuit_id) AS circuit_id, driver, count(*) FILTER (WHERE grid = 1) AS n_poles,

@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.functions.text import digits_to_int, split_into, strip_chars
@@ -179,8 +179,6 @@ def price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     a row is kept where the parsed price differs from the previous card's.
     The window runs over the cards of one listing, a handful of rows.
     """
-    from pyspark.sql import Window
-
     zip_num, zip_char, _, _ = split_into("zipcode", " ", 4)
     _, address = split_into("title", " ", 2)
     cards = raw_cards(spark, base_dir).select(
@@ -288,6 +286,67 @@ def price_by_feature(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def matches(requests: DataFrame, rows: DataFrame) -> DataFrame:
+    """For each request the number of listings that meet it, their least and mean rent, and the cheapest one.
+
+    ``type``, ``interior`` and ``neighborhood`` must be the wished ones, without
+    regard to case and surrounding white space; ``room`` and
+    ``area_square_meter`` are the least wanted.  A missing or blank wish is met
+    by every listing, and a value that a listing lacks meets no other wish.
+
+    Equal wishes are answered once.  Listings are summed up by what wishes can
+    ask for, then by falling area, so that no request meets single listings.
+    """
+    texts, least = ["type", "interior", "neighborhood"], ["room", "area_square_meter"]
+    key = [*texts, *least]
+
+    def plain(name: str) -> Column:
+        return F.lower(F.regexp_replace(name, r"^\s+|\s+$", "")).alias(name)
+
+    def same(left: str, right: str, names: list[str]) -> Column:
+        found = F.lit(True)
+        for name in names:
+            found = found & F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}"))
+        return found
+
+    # The least number stands for a missing one: only wishes without a number are at or below it.
+    numbers = [F.coalesce(name, F.lit(-(2**31))).alias(name) for name in least]
+    asked = requests.select("request_id", *[F.nullif(plain(name), F.lit("")).alias(name) for name in texts], *numbers)
+    wishes = asked.select(*key).distinct()
+    cheapest = F.struct(
+        F.col("monthly_price_euro").alias("price"), F.col("zipcode").isNull().alias("_z"), "zipcode", F.col("address").isNull().alias("_a"), "address"
+    )
+    sums = [F.sum("n").alias("n"), F.sum("total").alias("total"), F.min("best").alias("best")]
+    cells = rows.select(*map(plain, texts), *numbers, "monthly_price_euro", cheapest.alias("best")).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("monthly_price_euro").alias("total"), F.min("best").alias("best")
+    )
+    for name in texts:
+        # Once under its own value and once under no wish.
+        cells = cells.withColumn(name, F.explode(F.array_distinct(F.array(F.lit(None).cast("string"), F.col(name)))))
+    cells = cells.groupBy(*key).agg(*sums)
+    rooms = wishes.select(*texts, "room").distinct()
+    offered = (
+        rooms.alias("r").join(cells.alias("c"), same("r", "c", texts) & (F.col("c.room") >= F.col("r.room")))
+        .groupBy(*[F.col(f"r.{name}").alias(name) for name in [*texts, "room"]], F.col("c.area_square_meter").alias("area_square_meter")).agg(*sums)
+    )
+    larger = Window.partitionBy(*texts, "room").orderBy(F.desc("area_square_meter"))
+    answers = (
+        offered.withColumn("_wish", F.lit(False)).unionByName(wishes.withColumn("_wish", F.lit(True)), allowMissingColumns=True)
+        .select(*key, "_wish", *[f(name).over(larger).alias(name) for f, name in ((F.sum, "n"), (F.sum, "total"), (F.min, "best"))])
+        .filter("_wish")
+    )
+    return asked.alias("q").join(answers.alias("a"), same("q", "a", key), "left").select(
+        "request_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("matches"), F.col("best.price").alias("min_price"),
+        (F.col("total") / F.col("n")).alias("avg_price"), F.col("best.zipcode").alias("zipcode"), F.col("best.address").alias("address"),
+    )
+
+
+def match_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many listings meet each rent request, what they cost and which is the cheapest."""
+    rows = model_rows(listings(spark, base_dir), read_table(spark, base_dir, "postcode_areas"))
+    return matches(read_table(spark, base_dir, "rent_requests"), rows)
+
+
 def export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refined listings, exported as the CSV table ``listings_csv`` and loaded from it again."""
     return publish_csv(listings(spark, base_dir), table_location(spark, base_dir, "listings_csv"))

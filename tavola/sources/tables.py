@@ -36,6 +36,11 @@ SCHEMAS = {
     "listing_pages": "page_id bigint, url string, fetched_at timestamp_ntz, html string",
     "postcode_areas": "neighborhood string, zipcode_num string",
     "postcode_points": "postcode string, hit_no int, lat double, lon double",
+    "rent_requests": (
+        "request_id bigint, sent_at timestamp_ntz, type string, interior string, "
+        "neighborhood string, room int, area_square_meter int"
+    ),
+    "input_output_flows": "home string, sector_code string, country string, input_code string, value bigint",
 }
 
 
