@@ -1,11 +1,9 @@
 """Frequent itemsets and association rules.
 
-Itemsets come from MLlib's parallel FP-growth.  Rules are enumerated from
-every frequent set: each set of k items yields the 2^k - 2 splits into a
-non-empty antecedent and consequent (multi-item consequents included), taken
-by bit masks over the sorted items, and both sides' supports are looked up by
-joining back to the itemsets.  Basket sizes bound k, so the enumeration is
-exact and never capped.
+Itemsets come from MLlib's parallel FP-growth.  The rules of a frequent set
+grow by their consequent: moving one more item into it never raises the
+confidence, so that a consequent is only tried if smaller ones within it were
+confident enough.  Supports are looked up by joining back to the itemsets.
 """
 
 from __future__ import annotations
@@ -37,36 +35,31 @@ def frequent_itemsets(baskets_df: DataFrame, min_support: float, items: str = "i
 def association_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     """All rules A -> C with A + C a frequent set, with support, confidence, lift,
     leverage and conviction; rules below ``min_confidence`` are dropped."""
-    multi = itemsets.filter(F.size("items") >= 2)
-    splits = multi.select(
-        "items",
-        F.col("support"),
-        F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.size("items")).cast("int") - 2)).alias("_mask"),
-    )
-    def in_a(x, i):
-        # Item i belongs to the antecedent when bit i of the mask is set.
-        return F.col("_mask").bitwiseAND(F.pow(F.lit(2), i).cast("int")) != 0
-
-    rules = splits.select(
-        F.filter("items", in_a).alias("antecedents"),
-        F.filter("items", lambda x, i: ~in_a(x, i)).alias("consequents"),
-        "support",
-    )
-    sup = itemsets.select("items", "support")
-    a = sup.select(F.col("items").alias("antecedents"), F.col("support").alias("antecedent_support"))
-    c = sup.select(F.col("items").alias("consequents"), F.col("support").alias("consequent_support"))
-    joined = rules.join(a, "antecedents").join(c, "consequents")
-    confidence = F.col("support") / F.col("antecedent_support")
-    return (
-        joined.select(
-            "antecedents",
-            "consequents",
-            "antecedent_support",
-            "consequent_support",
-            "support",
-            confidence.alias("confidence"),
+    sizes = itemsets.select("items", "support")
+    antecedents = sizes.select(F.col("items").alias("antecedents"), F.col("support").alias("antecedent_support"))
+    splits = sizes.filter(F.size("items") >= 2).select("*", F.explode(F.transform("items", lambda item: F.array(item))).alias("consequents"))
+    rules, held = None, 1
+    while True:
+        strong = (
+            splits.withColumn("antecedents", F.array_except("items", "consequents")).join(antecedents, "antecedents")
+            .withColumn("confidence", F.col("support") / F.col("antecedent_support")).filter(F.col("confidence") >= min_confidence).checkpoint()
+        )
+        rules = strong if rules is None else rules.unionByName(strong)
+        if strong.isEmpty():
+            break
+        # Two strong consequents that differ in their last item make one of the next size.
+        held += 1
+        last = F.array_sort(F.collect_list(F.element_at("consequents", -1)))
+        splits = (
+            strong.filter(F.size("items") > held).groupBy("items", "support", F.slice("consequents", 1, held - 2).alias("_same")).agg(last.alias("_last"))
+            .select("*", F.posexplode("_last").alias("_place", "_item"))
+            .select("items", "support", "_same", "_item", F.explode(F.slice("_last", F.col("_place") + 2, F.size("_last"))).alias("_next"))
+            .select("items", "support", F.concat("_same", F.array("_item", "_next")).alias("consequents"))
         )
-        .filter(F.col("confidence") >= min_confidence)
+    consequents = sizes.select(F.col("items").alias("consequents"), F.col("support").alias("consequent_support"))
+    return (
+        rules.join(consequents, "consequents")
+        .select("antecedents", "consequents", "antecedent_support", "consequent_support", "support", "confidence")
         .withColumn("lift", F.col("confidence") / F.col("consequent_support"))
         .withColumn("leverage", F.col("support") - F.col("antecedent_support") * F.col("consequent_support"))
         .withColumn(

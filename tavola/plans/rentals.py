@@ -265,12 +265,11 @@ def compare_nearby(spark: SparkSession, base_dir: str) -> DataFrame:
     return nearby_rent(locate(listings(spark, base_dir), read_table(spark, base_dir, "postcode_points")))
 
 
-def price_by_feature(spark: SparkSession, base_dir: str) -> DataFrame:
+def feature_prices(rows: DataFrame) -> DataFrame:
     """Number of listings and mean, least and highest rent for every value of each single feature.
 
     Areas are also told apart by the type of the listing.
     """
-    rows = model_rows(listings(spark, base_dir), read_table(spark, base_dir, "postcode_areas"))
     rows = rows.withColumn("zipcode_num", F.substring("zipcode", 1, 4))
     features = ("area_square_meter", "room", "interior", "zipcode_num", "neighborhood")
     by_type = {"area_square_meter": F.col("type")}
@@ -286,6 +285,11 @@ def price_by_feature(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def price_by_feature(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rents of all priced listings by each single feature."""
+    return feature_prices(model_rows(listings(spark, base_dir), read_table(spark, base_dir, "postcode_areas")))
+
+
 def matches(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """For each request the number of listings that meet it, their least and mean rent, and the cheapest one.
 

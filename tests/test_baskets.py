@@ -41,6 +41,26 @@ def test_rules_match_brute_force(spark):
     assert top_rules(got, 5).count() == min(5, got.count())
 
 
+def test_rules_of_a_large_set_match_all_its_splits(spark):
+    """Twelve items bought together at times, half of them mostly alone."""
+    items = "abcdefghijkl"
+    baskets_of = [items] * 9 + [items[:6]] + ["a", "b", "cd", "e"] * 3
+    df = spark.createDataFrame([(b, i) for b, held in enumerate(baskets_of) for i in held], "b int, item string")
+    sets = frequent_itemsets(baskets(df, ["b"], "item"), 0.3).checkpoint()
+    support = {frozenset(r["items"]): r.support for r in sets.collect()}
+    assert len(support) == 2**12 - 1
+    want = {}
+    for whole, held in support.items():
+        if len(whole) > 9 or len(whole) < 4:
+            for size in range(1, len(whole)):
+                for left in itertools.combinations(sorted(whole), size):
+                    if held / support[frozenset(left)] >= 0.95:
+                        want[left, tuple(sorted(whole - set(left)))] = held / support[frozenset(left)]
+    got = {(tuple(r.antecedents), tuple(r.consequents)): r.confidence for r in association_rules(sets, 0.95).collect()}
+    got = {rule: x for rule, x in got.items() if not 4 <= len(rule[0]) + len(rule[1]) <= 9}
+    assert got == want and want
+
+
 @pytest.fixture(scope="module")
 def visits_dir(tmp_path_factory):
     d = str(tmp_path_factory.mktemp("visits"))

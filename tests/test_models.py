@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 
 from tavola.operators.features import clip, fit_scaler, ordinal_encode, sample_n, scaled_columns, split_label, undersample
 from tavola.operators import clusters
-from tavola.operators.models import (assign, confusion_matrix, fit_logistic, kmeans_centers, lasso, regression_metrics,
-                                     to_vector)
+from tavola.operators.models import (assign, boosted, confusion_matrix, fit_logistic, fit_svm, fit_tree, kmeans_centers, lasso,
+                                     regression_metrics, to_vector)
 
 
 def test_standardize_population_and_constant(spark):
@@ -55,6 +55,27 @@ def test_logistic_matches_numpy_objective(spark):
     assert np.abs(grad(w)).max() < 1e-2
 
 
+def _rings(spark, seed, count=600):
+    """Points within a ring around the others, which no straight line parts."""
+    points = np.random.default_rng(seed).uniform(-2, 2, (count, 2))
+    rows = [(float(a), float(b), float(1 < a * a + b * b < 3), float(a * b + a)) for a, b in points]
+    return to_vector(spark.createDataFrame(rows, "a double, b double, label double, height double"), ["a", "b"])
+
+
+def test_tree_and_svm_learn_a_ring(spark):
+    train, test = _rings(spark, 1), _rings(spark, 2)
+    common = max(test.groupBy("label").count().toPandas()["count"]) / test.count()
+    assert common < 0.65
+    for fit, least in ((fit_tree, 0.9), (fit_svm, 0.9)):
+        right = fit(train).transform(test).filter("label = prediction").count() / test.count()
+        assert right >= least, (fit.__name__, right)
+
+
+def test_boosted_trees_learn_a_curved_surface(spark):
+    found = boosted(label="height").fit(_rings(spark, 3)).transform(_rings(spark, 4))
+    assert regression_metrics(found, "height").first().r2 > 0.95
+
+
 def test_lasso_one_feature_closed_form(spark):
     xs = np.arange(1.0, 21.0)
     ys = 3.0 * xs + 1.0

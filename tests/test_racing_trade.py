@@ -1,3 +1,6 @@
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +64,67 @@ def test_trade_tree_weights_by_production(spark):
             trade.sector_tree(inputs, prod).collect()}
     assert tree[(1, "total", None, None)] == pytest.approx(round(100 * 450 / 2400, 2))
     assert tree[(1, "sector", "G", "G/b")] == 12.5
+
+
+def test_driver_strengths_balance_expected_and_won_duels(spark):
+    draw = random.Random(2)
+    skill = {f"d{i}": i / 3 for i in range(8)}
+    rows = []
+    for number in range(40):
+        field = sorted(draw.sample(sorted(skill), 5), key=lambda d: draw.gauss(-skill[d], 1))
+        rows += [("S", 2000, number, driver, None if draw.random() < 0.1 else place) for place, driver in enumerate(field, 1)]
+    rows += [*rows[:3], ("S", 2001, 1, "alone", 1), ("S", 2001, 2, "unplaced", None)]
+    schema = "series string, season int, round int, driver string, podium int"
+    found = {r.driver: r for r in racing.strengths(spark.createDataFrame(rows, schema)).collect()}
+    gradient, won, duels = ({d: 0.0 for d in found} for _ in range(3))
+    races = {}
+    for _, season, number, driver, podium in set(rows):
+        races.setdefault((season, number), []).append((driver, podium))
+    for field in races.values():
+        for a, first in field:
+            for b, second in field:
+                if first and second and first < second:
+                    lost = found[b].strength / (found[a].strength + found[b].strength)
+                    gradient[a] -= lost
+                    gradient[b] += lost
+                    won[a] += 1
+                    duels[a] += 1
+                    duels[b] += 1
+    assert {d: (r.duels, r.won) for d, r in found.items()} == {d: (duels[d], won[d]) for d in found}
+    assert max(abs(gradient[d] + np.log(found[d].strength)) for d in found) < 1e-3
+    assert found["alone"].strength == found["unplaced"].strength == 1 and found["d7"].strength > found["d0"].strength
+    turned = spark.createDataFrame([(*r[:4], r[4] and -r[4]) for r in rows], schema)
+    for r in racing.strengths(turned).collect():
+        assert r.strength == pytest.approx(1 / found[r.driver].strength, rel=1e-3)
+    unplaced = racing.strengths(spark.createDataFrame(rows[-1:], schema)).collect()
+    assert [tuple(r) for r in unplaced] == [("unplaced", 0, 0, 1.0)]
+
+
+def test_value_is_traced_through_loops_of_suppliers(spark):
+    made = {("A", "x"): 100, ("B", "x"): 50, ("B", "y"): 10, ("C", "x"): 30, ("D", "x"): 5, ("D", "y"): None}
+    used = {
+        ("A", "x", "B", "x"): 60, ("A", "x", "A", "x"): 20, ("B", "x", "A", "x"): 30, ("B", "x", "C", "z"): 15,
+        ("B", "y", "A", "x"): 10, ("C", "x", "B", "x"): 29, ("D", "x", "D", "y"): 4, ("C", "x", "A", "x"): 0,
+    }
+    rows = [(*s, "TOT", "GO", v) for s, v in made.items()] + [(*s, "TOT", "II", 7) for s in made] + [(*k, v) for k, v in used.items()]
+    flows = spark.createDataFrame(rows, "home string, sector_code string, country string, input_code string, value bigint")
+    got = {tuple(r)[:3]: r.share for r in trade.traced_origins(flows).collect()}
+    spent = {s: sum(v for k, v in used.items() if k[:2] == s) for s in made}
+
+    # Pass the value on from suppliers to users until nothing changes.
+    shares = {}
+    for _ in range(300):
+        passed = {}
+        for sector, total in made.items():
+            open_ = (total or 0) > spent[sector]
+            own = passed[sector] = {sector[0]: (total - spent[sector]) / total if open_ else 1.0}
+            for key, value in used.items():
+                if open_ and value and key[:2] == sector:
+                    for origin, share in shares.get(key[2:], {key[2]: 1.0}).items():
+                        own[origin] = own.get(origin, 0) + share * value / total
+        shares = passed
+    for sector in made:
+        assert {k[2]: v for k, v in got.items() if k[:2] == sector} == pytest.approx(shares[sector], abs=1e-9)
+    assert {k[:2] for k in got} == set(made)
+    assert {r.economy: r.region for r in trade.regions(flows).collect()} == {"A": "A", "B": "A", "C": "A", "D": "D"}
+    assert trade.traced_origins(flows.limit(0)).count() == 0
