@@ -16,6 +16,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tavola.operators.models import sized
 from tavola.sources.tables import read_table
 
 
@@ -149,7 +150,7 @@ def strengths(results: DataFrame) -> DataFrame:
         place = spark.createDataFrame(list(enumerate(names)), "_place int, driver string")
         pair = F.udf(lambda first, second: Vectors.sparse(size, {first: 1.0, second: -1.0}), VectorUDT())
         won = F.col("_winner") < F.col("_loser")
-        rows = (
+        rows = sized(
             fought.join(place.select(F.col("driver").alias("winner"), F.col("_place").alias("_winner")), "winner")
             .join(place.select(F.col("driver").alias("loser"), F.col("_place").alias("_loser")), "loser")
             .select(won.cast("double").alias("label"), F.col("n").cast("double").alias("n"),
@@ -157,6 +158,7 @@ def strengths(results: DataFrame) -> DataFrame:
         )
         fit = LogisticRegression(weightCol="n", regParam=1.0 / total, fitIntercept=False, standardization=False, maxIter=1000, tol=1e-11)
         logs = fit.fit(rows).coefficients.toArray().tolist()
+        rows.unpersist()
     rated = spark.createDataFrame([(name, math.exp(x)) for name, x in zip(names, logs)], "driver string, strength double")
     sides = F.inline(F.array(
         F.struct(F.col("winner").alias("driver"), F.col("n").alias("won")), F.struct(F.col("loser").alias("driver"), F.lit(0).cast("bigint").alias("won"))
