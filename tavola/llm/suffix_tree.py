@@ -10,7 +10,9 @@ The logarithm of a text's probability is a sum over its word sequences: what a
 sequence gains over the shorter context's say, and what it leaves as a context.
 Sequences are therefore looked up by their hash, each on its own.  The most
 frequent ones, whose number is bounded whatever the size of the corpus, travel
-with the tasks.  All others grow with the corpus and stay distributed.
+with the tasks.  All others grow with the corpus and stay distributed.  Each
+length is counted in a job of its own, and texts are scored in parts, so that
+shuffled data leave the disk before more arrive.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.llm.words import bound_batches, hash_words, mix, slices
+from tavola.session import saved
 from tavola.sources.tables import read_table
 
 #: Least share of all tokens of a sequence that travels with the tasks: at most a million for each length.
@@ -42,6 +46,8 @@ END = np.int64(-7046029254386353131)
 GATHERED = 2_000_000
 #: Sequences are dealt by hash to this many buckets, and one more for so many bytes of text.
 BUCKETS, BUCKET_BYTES = 32, 16 << 20
+#: Texts are scored in so many parts, one after the other.
+PARTS = 5
 _PLACE = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -105,58 +111,66 @@ def _buckets(texts: DataFrame) -> int:
     return BUCKETS + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
 
 
-def _repeated(texts: DataFrame) -> DataFrame:
-    """Sequences of 2 words and more that occur often enough: ``depth``, ``key``, ``context``, ``shorter`` and ``n``.
+def _dealt(keys: np.ndarray, buckets: int, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A row for each bucket of keys, with its part of every column as bytes."""
+    bucket = keys % buckets
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    columns = {name: column[order] for name, column in columns.items()}
+    for one in np.flatnonzero(np.diff(cuts)).tolist():
+        parts = [pa.array([column[cuts[one] : cuts[one + 1]].tobytes()], pa.binary()) for column in columns.values()]
+        yield pa.record_batch([pa.array([one], pa.int32()), *parts], names=["bucket", *columns])
+
+
+def _repeated(texts: DataFrame, depth: int, buckets: int) -> DataFrame:
+    """Sequences of ``depth`` + 1 words that occur often enough: ``context``, ``shorter`` and ``n``.
 
     Tasks pass on their counts packed by bucket, as most sequences occur once.
     """
-    buckets = _buckets(texts)
+    names = ["context", "shorter", "n"]
 
-    def packed(gathered: list[tuple[np.ndarray, ...]], depth: int) -> Iterator[pa.RecordBatch]:
+    def packed(gathered: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         context, shorter, keys = map(np.concatenate, zip(*gathered))
         keys, first, n = np.unique(keys, return_index=True, return_counts=True)
-        bucket = keys % buckets
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        columns = [column[order] for column in (context[first], shorter[first], n.astype(np.int32))]
-        for one in np.flatnonzero(np.diff(cuts)).tolist():
-            parts = [[column[cuts[one] : cuts[one + 1]].tobytes()] for column in columns]
-            yield pa.record_batch([pa.array([depth], pa.int32()), pa.array([one], pa.int32()), *(pa.array(p, pa.binary()) for p in parts)], names=names)
+        yield from _dealt(keys, buckets, context=context[first], shorter=shorter[first], n=n.astype(np.int32))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered: list[list[tuple[np.ndarray, ...]]] = [[] for _ in range(DEPTH)]
+        gathered: list[list[np.ndarray]] = []
         for batch in slices(batches, "text"):
-            for own, (_, *columns) in zip(gathered, sequences(*tokens(batch.column("text")))):
-                own.append(tuple(columns))
-            if sum(len(columns[0]) for columns in gathered[0]) > GATHERED:
-                for depth, own in enumerate(gathered, 1):
-                    yield from packed(own, depth)
-                    own.clear()
-        for depth, own in enumerate(gathered, 1):
-            if own:
-                yield from packed(own, depth)
+            _, *columns = next(islice(sequences(*tokens(batch.column("text"))), depth - 1, None))
+            gathered.append(columns)
+            if sum(len(keys) for *_, keys in gathered) > GATHERED:
+                yield from packed(gathered)
+                gathered.clear()
+        if gathered:
+            yield from packed(gathered)
 
     def added(pieces: pa.Table) -> pa.Table:
         context, shorter = (np.frombuffer(b"".join(pieces[name].to_pylist()), np.uint64) for name in ("context", "shorter"))
-        keys, first, place = np.unique(mix(context * _PLACE + shorter).view(np.int64), return_index=True, return_inverse=True)
+        _, first, place = np.unique(mix(context * _PLACE + shorter).view(np.int64), return_index=True, return_inverse=True)
         n = np.bincount(place, np.frombuffer(b"".join(pieces["n"].to_pylist()), np.int32)).astype(np.int64)
         often = n >= LEAST_COUNT
-        parts = [column.view(np.int64)[first[often]] for column in (context, shorter)]
-        depth = np.full(len(parts[0]), pieces["depth"][0].as_py(), np.int32)
-        return pa.table([depth, keys[often], *parts, n[often]], names=["depth", "key", "context", "shorter", "n"])
+        return pa.table([[column.tobytes()] for column in (context[first[often]], shorter[first[often]], n[often])], names=names)
 
-    names = ["depth", "bucket", "context", "shorter", "n"]
-    pieces = texts.select("text").mapInArrow(counted, "depth int, bucket int, context binary, shorter binary, n binary")
-    return pieces.groupBy("depth", "bucket").applyInArrow(added, "depth int, key long, context long, shorter long, n long")
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in zip(*batch.columns):
+                yield pa.record_batch([np.frombuffer(part.as_buffer(), np.int64) for part in row], names=names)
+
+    pieces = texts.select("text").mapInArrow(counted, "bucket int, context binary, shorter binary, n binary")
+    often = saved(pieces.groupBy("bucket").applyInArrow(added, "context binary, shorter binary, n binary"))
+    return often.mapInArrow(unpacked, "context long, shorter long, n long")
 
 
 def _judged(grams: pa.Table, contexts: pa.Table) -> pa.Table:
     """What sequences gain over their shorter forms, and what their contexts leave to the shorter ones.
 
     ``contexts`` has the count of every context.  One whose next words are
-    distributed too much like the shorter context's says changes nothing.
+    distributed too much like the shorter context's says changes nothing.  Rows
+    of contexts have no ``chance``.
     """
-    keys, n, context, shorter = (grams[name].to_numpy() for name in ("key", "n", "context", "chance"))
+    context, last, n, shorter = (grams[name].to_numpy() for name in ("context", "shorter", "n", "chance"))
+    keys = mix(context.view(np.uint64) * _PLACE + last.view(np.uint64)).view(np.int64)
     order = np.argsort(contexts["key"].to_numpy())
     (held, before), size = np.unique(context, return_inverse=True), grams.num_rows
     times = contexts["n"].to_numpy()[order[np.searchsorted(contexts["key"].to_numpy()[order], held)]] if size else np.empty(0, np.int64)
@@ -167,12 +181,12 @@ def _judged(grams: pa.Table, contexts: pa.Table) -> pa.Table:
     apart = apart + np.maximum(1 - np.bincount(before, shorter, len(held)), 0) * left * np.log(left)
     kept = apart >= LEAST_DIVERGENCE
     gain = np.where(kept[before], np.log10(chance / shorter / left[before]), 0.0)
-    none, one = np.zeros(int(kept.sum())), np.ones(size, dtype=bool)
+    none = np.zeros(int(kept.sum()))
     columns = [
         np.r_[keys, held[kept]], np.r_[n, times[kept]], np.r_[np.where(kept[before], chance, shorter), none],
-        np.r_[gain, none], np.r_[np.zeros(size), np.log10(left[kept])], np.r_[one, none.astype(bool)],
+        np.r_[gain, none], np.r_[np.zeros(size), np.log10(left[kept])],
     ]
-    return pa.table(columns, names=["key", "n", "chance", "gain", "rest", "is_last"])
+    return pa.table(columns, names=["key", "n", "chance", "gain", "rest"])
 
 
 @dataclass
@@ -230,23 +244,25 @@ def fit(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
     hash ``key`` with ``word``, ``gain`` and ``rest``.
     """
     bound_batches(texts)
-    counts = _count(texts, lambda column: tokens(column)[0]).checkpoint()
+    counts = saved(_count(texts, lambda column: tokens(column)[0]))
     sizes = counts.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("distinct")).first()
     tree = SuffixTree(sizes["total"] or 0, sizes["distinct"], *[np.empty(0)] * 4)
-    grams = _repeated(texts).checkpoint()
-    buckets = BUCKETS + tree.total // GATHERED
-    none = F.lit(0.0)
-    lower = counts.select("key", "n", ((F.col("n") + 0.5) / tree.base).alias("chance"))
+    dealt, buckets = _buckets(texts), BUCKETS + tree.total // GATHERED
+    none, telling = F.lit(0.0), "gain <> 0 or rest <> 0"
+    lower = counts.filter(F.col("n") >= LEAST_COUNT).select("key", "n", ((F.col("n") + 0.5) / tree.base).alias("chance"))
     parts = [counts.select("key", "n", F.log10(2 * F.col("n") + 1).alias("word"), none.alias("gain"), none.alias("rest"))]
     for depth in range(1, DEPTH + 1):
-        own = grams.filter(F.col("depth") == depth).join(lower.select(F.col("key").alias("shorter"), "chance"), "shorter")
+        own = _repeated(texts, depth, dealt).join(lower.select(F.col("key").alias("shorter"), "chance"), "shorter")
         judged = (
-            own.select("key", "n", "context", "chance").groupBy(F.pmod("context", F.lit(buckets)))
+            own.groupBy(F.pmod("context", F.lit(buckets)))
             .cogroup(lower.select("key", "n").groupBy(F.pmod("key", F.lit(buckets))))
-            .applyInArrow(_judged, "key long, n long, chance double, gain double, rest double, is_last boolean").checkpoint()
+            .applyInArrow(_judged, "key long, n long, chance double, gain double, rest double")
         )
-        lower = judged.filter("is_last").select("key", "n", "chance")
-        parts.append(judged.filter("gain <> 0 or rest <> 0").select("key", "n", none.alias("word"), "gain", "rest"))
+        # Longer sequences build on all chances, but nothing does on those of the longest.
+        judged = saved(judged if depth < DEPTH else judged.filter(telling).drop("chance"))
+        if depth < DEPTH:
+            lower = judged.filter("chance > 0").select("key", "n", "chance")
+        parts.append(judged.filter(telling).select("key", "n", none.alias("word"), "gain", "rest"))
     known = parts[0]
     for part in parts[1:]:
         known = known.union(part)
@@ -265,7 +281,7 @@ def score(docs: DataFrame, tree: SuffixTree, others: DataFrame) -> DataFrame:
     """
     bound_batches(docs)
     buckets = _buckets(docs)
-    names = ["bucket", "ids", "sizes", "keys", "sums"]
+    names, columns_of_others = ["bucket", "ids", "sizes", "keys", "sums"], others.columns
 
     def sums_of(table: tuple[np.ndarray, ...], keys: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """For each text the known words, their logarithms and what sequences add; and which keys the table lacks."""
@@ -301,8 +317,23 @@ def score(docs: DataFrame, tree: SuffixTree, others: DataFrame) -> DataFrame:
                     parts = ids.tobytes(), sizes[one].astype(np.int32).tobytes(), keys[order[cuts[one] : cuts[one + 1]]].tobytes(), own
                     yield pa.record_batch([pa.array([one], pa.int32()), *(pa.array([part], pa.binary()) for part in parts)], names=names)
 
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered: list[pa.RecordBatch] = []
+        for batch in batches:
+            gathered.append(batch)
+            if sum(one.num_rows for one in gathered) > GATHERED / 2:
+                yield from packed(gathered)
+                gathered.clear()
+        if gathered:
+            yield from packed(gathered)
+
+    def packed(gathered: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = {name: np.concatenate([batch.column(name).to_numpy() for batch in gathered]) for name in columns_of_others}
+        yield from _dealt(columns["key"], buckets, **columns)
+
     def answered(pieces: pa.Table, rows: pa.Table) -> pa.Table:
-        table = _merged(rows)
+        kinds = {"key": np.int64, "word": np.float64, "gain": np.float64, "rest": np.float64}
+        table = _merged(pa.table({name: np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in kinds.items()}))
         ids_of, out = [np.empty(0, np.int64)], [np.empty((4, 0))]
         for ids, sizes, keys, own in zip(*(pieces[name] for name in names[1:])):
             ids, sizes, keys = (np.frombuffer(x.as_buffer(), kind) for x, kind in ((ids, np.int64), (sizes, np.int32), (keys, np.int64)))
@@ -315,12 +346,19 @@ def score(docs: DataFrame, tree: SuffixTree, others: DataFrame) -> DataFrame:
             out.append(sums[:, used])
         return pa.table([np.concatenate(ids_of), *np.hstack(out)], names=["doc_id", "tokens", "known", "word", "more"])
 
-    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(asked, "bucket int, ids binary, sizes binary, keys binary, sums binary")
-    sums = (
-        pieces.groupBy("bucket").cogroup(others.groupBy(F.pmod("key", F.lit(buckets)).cast("int")))
-        .applyInArrow(answered, "doc_id long, tokens double, known double, word double, more double")
-        .groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in ("tokens", "known", "word", "more")])
-    )
+    def sums_in(texts: DataFrame) -> DataFrame:
+        pieces = texts.mapInArrow(asked, "bucket int, ids binary, sizes binary, keys binary, sums binary")
+        return (
+            pieces.groupBy("bucket").cogroup(table.groupBy("bucket"))
+            .applyInArrow(answered, "doc_id long, tokens double, known double, word double, more double")
+            .groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in ("tokens", "known", "word", "more")])
+        )
+
+    table = others.mapInArrow(dealt, "bucket int, key binary, word binary, gain binary, rest binary")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    sums, *more = [saved(sums_in(texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)) == part))) for part in range(PARTS)]
+    for part in more:
+        sums = sums.union(part)
     base = F.col("word") + F.col("tokens") * math.log10(0.5 / tree.base)
     return sums.select(
         "doc_id", F.col("tokens").cast("long").alias("n_tokens"), F.col("known").cast("long").alias("n_known"),

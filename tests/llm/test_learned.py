@@ -1,10 +1,15 @@
 """What the fitted text models say, against plain versions of their methods or held-out rows."""
 
 import math
+import os
+import tempfile
+import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tavola.llm import suffix_tree, url_filter
 
@@ -65,6 +70,23 @@ def test_suffix_tree_scores_match_a_plain_tree(spark, monkeypatch, share):
     assert [found[i] for i in range(len(texts))] == pytest.approx(wanted, rel=1e-6)
 
 
+def test_fitting_leaves_no_shuffled_sequences_on_disk(spark):
+    def kept():
+        root = os.environ.get("SPARK_LOCAL_DIRS") or spark.sparkContext.getConf().get("spark.local.dir", tempfile.gettempdir())
+        return {path: path.stat().st_size for path in Path(root).glob("**/blockmgr-*/*/shuffle_*.data") if path.exists()}
+
+    texts = spark.range(0, 400, 1, 4).select(F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(500)), lambda i: F.hash("id", i))).alias("text"))
+    before = kept()
+    suffix_tree.fit(texts)
+    for _ in range(50):
+        # Spark removes the files in the background.
+        left = sum(size for path, size in kept().items() if path not in before)
+        if left < 1 << 20:
+            break
+        time.sleep(0.2)
+    assert left < 1 << 20
+
+
 def test_urls_without_a_rule_follow_those_with_one(spark):
     """Made-up URLs: what the ruled hosts publish tells which paths to block elsewhere."""
     draw = np.random.default_rng(3)
