@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -143,3 +145,16 @@ def test_rent_features_vocabularies_and_unknowns(spark):
     vec = enc.transform(unseen).first().features.toArray().tolist()
     assert vec == [0, 0, 0, 0, 0, 0, 0, 0, 9, 10]
     assert score is not None
+
+
+def test_fits_to_the_sample_run_in_tasks(spark, monkeypatch):
+    here, settled = os.getpid(), clusters.settled
+
+    def in_a_task(*args):
+        assert os.getpid() != here
+        return settled(*args)
+
+    monkeypatch.setattr(clusters, "settled", in_a_task)
+    rows = spark.createDataFrame([(0.0,), (2.0,), (10.0,), (14.0,)], "x double")
+    costs = clusters.cluster_costs(rows, ["x"], [1, 2, 4])
+    assert costs == pytest.approx({1: 131.0, 2: 10.0, 4: 0.0})
