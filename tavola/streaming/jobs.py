@@ -29,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tavola.llm.words import bound_batches
 from tavola.plans.delivery import REFINED_RUNS_SQL, refine_runs
 from tavola.plans.loyalty import points_expr
 from tavola.session import stream_location
@@ -123,9 +124,9 @@ def totals_empty(spark: SparkSession) -> DataFrame:
 def pages_cards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listing cards extracted as pages arrive, appended exactly once to the raw listings table."""
     root = stream_location(spark, base_dir, "pages_cards")
-    cards = read_stream(spark, base_dir, "listing_pages").select("page_id", "html").mapInPandas(
-        card_extractor(), CARD_SCHEMA
-    )
+    pages = read_stream(spark, base_dir, "listing_pages").select("page_id", "html")
+    bound_batches(pages)
+    cards = pages.mapInPandas(card_extractor(), CARD_SCHEMA)
     _run(
         cards.writeStream.format("parquet")
         .option("path", f"{root}/cards")

@@ -2,6 +2,7 @@ import datetime as dt
 import glob
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tavola.plans import delivery, loyalty
@@ -73,3 +74,24 @@ def test_merge_by_key_replaces_rows(spark):
     cur = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     upd = spark.createDataFrame([(2, "c"), (3, "d")], "k int, v string")
     assert _rows(jobs.merge_by_key(cur, upd, "k")) == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_page_stream_holds_few_pages_at_a_time(spark, tmp_path, monkeypatch):
+    def sizes():
+        def extract(batches):
+            for batch in batches:
+                yield pd.DataFrame({name: [None] for name in names} | {"page_id": [int(batch["html"].str.len().sum())], "card_pos": [len(batch)]})[names]
+        names = [field.split()[0] for field in jobs.CARD_SCHEMA.split(", ")]
+        return extract
+
+    monkeypatch.setattr(jobs, "card_extractor", sizes)
+    # Another test may have set the limit already.
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    src = str(tmp_path / "in")
+    folder = os.path.join(src, "listing_pages.parquet")
+    os.makedirs(folder)
+    # Long made-up pages without cards.
+    write(folder, "a", "page_id bigint, url string, fetched_at timestamp_ntz, html string", [(i, None, None, "<p>x</p>" * 12_500) for i in range(300)])
+    held = jobs.pages_cards(spark, src).collect()
+    assert sum(row.card_pos for row in held) == 300
+    assert max(row.page_id for row in held) < 6 << 20
