@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tavola.operators.features import clip, fit_scaler, ordinal_encode, sample_n, scaled_columns, split_label, undersample
 from tavola.operators import clusters
 from tavola.operators.models import (assign, boosted, confusion_matrix, fit_logistic, fit_svm, fit_tree, kmeans_centers, lasso,
-                                     regression_metrics, to_vector)
+                                     regression_metrics, to_vector, sized)
 
 
 def test_standardize_population_and_constant(spark):
@@ -114,6 +114,12 @@ def test_kmeans_recovers_planted_clusters(spark):
     assert sorted(r["count"] for r in labels) == [50, 50, 50]
 
 
+def test_training_rows_spread_over_tasks(spark):
+    rows = sized(spark.range(120_000))
+    assert rows.rdd.getNumPartitions() == 3 and rows.count() == 120_000
+    rows.unpersist()
+
+
 def test_confusion_matrix_and_metrics(spark):
     scored = spark.createDataFrame([(1.0, 1.0), (1.0, 1.0), (0.0, 1.0)], "label double, prediction double")
     cm = {(r.actual, r.predicted): r.n for r in confusion_matrix(scored).collect()}
