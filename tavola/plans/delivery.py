@@ -29,7 +29,7 @@ from tavola.functions.text import (
     parse_timestamp,
 )
 from tavola.functions.timefn import minute_boundaries, week_number, weekday_name
-from tavola.operators.relational import neighbouring_events
+from tavola.operators.relational import enough_partitions, neighbouring_events, spread
 from tavola.session import table_location
 from tavola.sources.tables import read_table, write_table
 
@@ -443,10 +443,11 @@ def reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def after_cancellation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every cancelled order with its customer's orders just before and after it, and the hours until the next."""
-    orders = read_table(spark, base_dir, "customer_orders").select("order_id", "customer_id", "order_time").distinct()
+    lines_df = read_table(spark, base_dir, "customer_orders").select("order_id", "customer_id", "order_time")
+    orders = spread(lines_df, "order_id").distinct()
     cancelled = orders.join(_runs(spark, base_dir).filter("cancellation is not null").select("order_id", "cancellation"), "order_id")
     microseconds = F.timestamp_diff("MICROSECOND", F.col("order_time"), F.col("next.order_time"))
-    return neighbouring_events(cancelled, orders, "customer_id", "order_time").select(
+    return neighbouring_events(cancelled, orders, "customer_id", "order_time", partitions=enough_partitions(lines_df)).select(
         "order_id", "customer_id", "order_time", "cancellation",
         F.col("previous.order_id").alias("previous_order_id"), F.col("previous.order_time").alias("previous_order_time"),
         F.col("next.order_id").alias("next_order_id"), F.col("next.order_time").alias("next_order_time"),

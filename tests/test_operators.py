@@ -4,6 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tavola.operators import relational
 from tavola.operators.features import recode
 from tavola.operators.profiling import target_by
 from tavola.operators.relational import (charge_once, int_avg, nearest_event,
@@ -43,6 +44,22 @@ def test_neighbouring_events_equal_brute_force(spark, strict):
         assert got[i] == (min(before, key=lambda e: (-e[1], e[2]), default=None), min(after, key=lambda e: e[1:], default=None))
 
 
+def test_large_tables_spread_over_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 50)
+    rows = spark.range(2000).withColumn("half", F.expr("id div 2"))
+    assert relational.enough_partitions(rows) == 40
+    dealt = relational.spread(rows, "half")
+    assert dealt.rdd.getNumPartitions() == 40 and dealt.exceptAll(rows).isEmpty() and dealt.count() == 2000
+    assert relational.spread(rows.limit(100), "half").rdd.getNumPartitions() < 40
+
+
+def test_windows_of_neighbouring_events_follow_the_partitions(spark):
+    events = spark.range(3000).select(F.lit("a").alias("k"), F.col("id").alias("t"), F.col("id").alias("v"))
+    found = neighbouring_events(events, events, "k", "t", partitions=60)
+    assert found.filter("coalesce(previous.v, -1) = v - 1 and coalesce(next.v, 3000) = v + 1").count() == 3000
+    assert found.select(F.spark_partition_id()).distinct().count() > 20
+
+
 def test_rank_where_gaps_and_nulls(spark):
     df = spark.createDataFrame([("a", 1, False), ("a", 2, True), ("a", 2, True), ("a", 3, True), ("b", 1, None)],
                                "k string, d int, ok boolean")
