@@ -91,7 +91,8 @@ def delivered(df: DataFrame) -> DataFrame:
 
 
 def _runs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return refine_runs(read_table(spark, base_dir, "runner_orders"))
+    # Joins on order_id take over the partitions of the runs.
+    return refine_runs(spread(read_table(spark, base_dir, "runner_orders"), "order_id"))
 
 
 def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
