@@ -78,7 +78,7 @@ def fit_models(rows: DataFrame, seed: int = 0):
     """
     enc = fit_encoder(rows)
     data = drop_outliers(rows).withColumn("split", split_label(KEY, seed)).withColumn("label", F.col(LABEL).cast("double"))
-    train = sized(enc.transform(data.filter(F.col("split") == "train")))
+    train = sized(enc.transform(data.filter(F.col("split") == "train")).select("label", "features"))
     test = data.filter(F.col("split") == "test")
     fitted = {
         "ols": fit_ols(train),
