@@ -47,7 +47,7 @@ GATHERED = 2_000_000
 #: Sequences are dealt by hash to this many buckets, and one more for so many bytes of text.
 BUCKETS, BUCKET_BYTES = 32, 16 << 20
 #: Texts are scored in so many parts, one after the other.
-PARTS = 5
+PARTS = 4
 _PLACE = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -126,6 +126,7 @@ def _repeated(texts: DataFrame, depth: int, buckets: int) -> DataFrame:
     """Sequences of ``depth`` + 1 words that occur often enough: ``context``, ``shorter`` and ``n``.
 
     Tasks pass on their counts packed by bucket, as most sequences occur once.
+    These take most disk for the longest sequences, whose sums are saved first.
     """
     names = ["context", "shorter", "n"]
 
@@ -150,7 +151,8 @@ def _repeated(texts: DataFrame, depth: int, buckets: int) -> DataFrame:
         _, first, place = np.unique(mix(context * _PLACE + shorter).view(np.int64), return_index=True, return_inverse=True)
         n = np.bincount(place, np.frombuffer(b"".join(pieces["n"].to_pylist()), np.int32)).astype(np.int64)
         often = n >= LEAST_COUNT
-        return pa.table([[column.tobytes()] for column in (context[first[often]], shorter[first[often]], n[often])], names=names)
+        sums = context[first[often]].view(np.int64), shorter[first[often]].view(np.int64), n[often]
+        return pa.table([[column.tobytes()] for column in sums] if depth == DEPTH else list(sums), names=names)
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,6 +160,8 @@ def _repeated(texts: DataFrame, depth: int, buckets: int) -> DataFrame:
                 yield pa.record_batch([np.frombuffer(part.as_buffer(), np.int64) for part in row], names=names)
 
     pieces = texts.select("text").mapInArrow(counted, "bucket int, context binary, shorter binary, n binary")
+    if depth < DEPTH:
+        return pieces.groupBy("bucket").applyInArrow(added, "context long, shorter long, n long")
     often = saved(pieces.groupBy("bucket").applyInArrow(added, "context binary, shorter binary, n binary"))
     return often.mapInArrow(unpacked, "context long, shorter long, n long")
 
@@ -232,9 +236,9 @@ class SuffixTree:
 
 
 def _merged(rows: pa.Table) -> tuple[np.ndarray, ...]:
-    """Sorted keys, and the sums of ``word``, ``gain`` and ``rest`` of each."""
+    """Sorted keys, and the sums of every other column for each."""
     keys, place = np.unique(rows["key"].to_numpy(), return_inverse=True)
-    return keys, *(np.bincount(place, rows[name].to_numpy(), len(keys)) for name in ("word", "gain", "rest"))
+    return keys, *(np.bincount(place, rows[name].to_numpy(), len(keys)) for name in rows.column_names if name != "key")
 
 
 def fit(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
@@ -267,7 +271,7 @@ def fit(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
     for part in parts[1:]:
         known = known.union(part)
     carried = F.col("n") >= CARRIED_SHARE * tree.total
-    tree.keys, tree.word, tree.gain, tree.rest = _merged(known.filter(carried).toArrow())
+    tree.keys, tree.word, tree.gain, tree.rest = _merged(known.filter(carried).drop("n").toArrow())
     return tree, known.filter(~carried).drop("n")
 
 
@@ -281,7 +285,7 @@ def score(docs: DataFrame, tree: SuffixTree, others: DataFrame) -> DataFrame:
     """
     bound_batches(docs)
     buckets = _buckets(docs)
-    names, columns_of_others = ["bucket", "ids", "sizes", "keys", "sums"], others.columns
+    names = ["bucket", "ids", "sizes", "keys", "sums"]
 
     def sums_of(table: tuple[np.ndarray, ...], keys: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """For each text the known words, their logarithms and what sequences add; and which keys the table lacks."""
@@ -291,10 +295,10 @@ def score(docs: DataFrame, tree: SuffixTree, others: DataFrame) -> DataFrame:
         if not len(place):
             return np.zeros((3, size)), ~found
         word = table[1][place]
-        return np.stack([np.bincount(owner, column, size) for column in (word > 0, word, table[2][place] + table[3][place])]), ~found
+        return np.stack([np.bincount(owner, column, size) for column in (word > 0, word, table[2][place])]), ~found
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = tree.keys, tree.word, tree.gain, tree.rest
+        carried = tree.keys, tree.word, tree.gain + tree.rest
         for batch in slices(batches, "text"):
             found, bounds = tokens(batch.column("text"))
             ids = batch.column("doc_id").to_numpy()
@@ -328,12 +332,16 @@ def score(docs: DataFrame, tree: SuffixTree, others: DataFrame) -> DataFrame:
             yield from packed(gathered)
 
     def packed(gathered: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = {name: np.concatenate([batch.column(name).to_numpy() for batch in gathered]) for name in columns_of_others}
-        yield from _dealt(columns["key"], buckets, **columns)
+        key, value, single = (np.concatenate([batch.column(name).to_numpy(zero_copy_only=False) for batch in gathered]) for name in ("key", "value", "single"))
+        for kind in (True, False):
+            of_kind = single == kind
+            for row in _dealt(key[of_kind], buckets, key=key[of_kind], value=value[of_kind]):
+                yield row.append_column("single", pa.array([kind]))
 
     def answered(pieces: pa.Table, rows: pa.Table) -> pa.Table:
-        kinds = {"key": np.int64, "word": np.float64, "gain": np.float64, "rest": np.float64}
-        table = _merged(pa.table({name: np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in kinds.items()}))
+        key, value = (np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in (("key", np.int64), ("value", np.float64)))
+        single = np.repeat(np.array(rows["single"].to_pylist(), bool), [len(keys) // 8 for keys in rows["key"].to_pylist()])
+        table = _merged(pa.table({"key": key, "word": np.where(single, value, 0), "more": np.where(single, 0, value)}))
         ids_of, out = [np.empty(0, np.int64)], [np.empty((4, 0))]
         for ids, sizes, keys, own in zip(*(pieces[name] for name in names[1:])):
             ids, sizes, keys = (np.frombuffer(x.as_buffer(), kind) for x, kind in ((ids, np.int64), (sizes, np.int32), (keys, np.int64)))
@@ -354,7 +362,9 @@ def score(docs: DataFrame, tree: SuffixTree, others: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in ("tokens", "known", "word", "more")])
         )
 
-    table = others.mapInArrow(dealt, "bucket int, key binary, word binary, gain binary, rest binary")
+    # Each row has one logarithm besides zeros.
+    others = others.select("key", F.expr("word + gain + rest").alias("value"), (F.col("word") > 0).alias("single"))
+    table = others.mapInArrow(dealt, "bucket int, key binary, value binary, single boolean")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sums, *more = [saved(sums_in(texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)) == part))) for part in range(PARTS)]
     for part in more:

@@ -87,6 +87,14 @@ def test_fitting_leaves_no_shuffled_sequences_on_disk(spark):
     assert left < 1 << 20
 
 
+def test_only_the_longest_sequences_are_saved_before_they_are_judged(spark):
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.glob("rdd-*"))
+    suffix_tree.fit(spark.createDataFrame([("a b c a b c a b c",)], "text string"))
+    # The words, what sequences of each length say, and the sums of the longest.
+    assert len(set(folder.glob("rdd-*")) - before) == 1 + suffix_tree.DEPTH + 1
+
+
 def test_urls_without_a_rule_follow_those_with_one(spark):
     """Made-up URLs: what the ruled hosts publish tells which paths to block elsewhere."""
     draw = np.random.default_rng(3)
