@@ -73,6 +73,18 @@ def sequences(found: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarra
         yield ends, context.view(np.int64), shorter.view(np.int64), keys[ends].view(np.int64)
 
 
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal keys together, and where each run of them begins in it."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    return order, np.flatnonzero(np.r_[np.ones(min(len(keys), 1), bool), ordered[1:] != ordered[:-1]])
+
+
+def _by_place(places: np.ndarray, size: int) -> np.ndarray:
+    """Stable order of places below ``size``; NumPy sorts short integers in one pass."""
+    return np.argsort(places.astype(np.min_scalar_type(size)), kind="stable")
+
+
 def _sums(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     if counts is None:
         return np.unique(keys, return_counts=True)
@@ -114,7 +126,7 @@ def _buckets(texts: DataFrame) -> int:
 def _dealt(keys: np.ndarray, buckets: int, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A row for each bucket of keys, with its part of every column as bytes."""
     bucket = keys % buckets
-    order = np.argsort(bucket, kind="stable")
+    order = _by_place(bucket, buckets)
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
     columns = {name: column[order] for name, column in columns.items()}
     for one in np.flatnonzero(np.diff(cuts)).tolist():
@@ -132,8 +144,9 @@ def _repeated(texts: DataFrame, depth: int, buckets: int) -> DataFrame:
 
     def packed(gathered: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         context, shorter, keys = map(np.concatenate, zip(*gathered))
-        keys, first, n = np.unique(keys, return_index=True, return_counts=True)
-        yield from _dealt(keys, buckets, context=context[first], shorter=shorter[first], n=n.astype(np.int32))
+        order, starts = _runs(keys)
+        first, n = order[starts], np.diff(starts, append=len(keys))
+        yield from _dealt(keys[first], buckets, context=context[first], shorter=shorter[first], n=n.astype(np.int32))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered: list[list[np.ndarray]] = []
@@ -148,10 +161,11 @@ def _repeated(texts: DataFrame, depth: int, buckets: int) -> DataFrame:
 
     def added(pieces: pa.Table) -> pa.Table:
         context, shorter = (np.frombuffer(b"".join(pieces[name].to_pylist()), np.uint64) for name in ("context", "shorter"))
-        _, first, place = np.unique(mix(context * _PLACE + shorter).view(np.int64), return_index=True, return_inverse=True)
-        n = np.bincount(place, np.frombuffer(b"".join(pieces["n"].to_pylist()), np.int32)).astype(np.int64)
+        order, starts = _runs(mix(context * _PLACE + shorter))
+        n = np.add.reduceat(np.frombuffer(b"".join(pieces["n"].to_pylist()), np.int32)[order], starts, dtype=np.int64)
         often = n >= LEAST_COUNT
-        sums = context[first[often]].view(np.int64), shorter[first[often]].view(np.int64), n[often]
+        first = order[starts[often]]
+        sums = context[first].view(np.int64), shorter[first].view(np.int64), n[often]
         return pa.table([[column.tobytes()] for column in sums] if depth == DEPTH else list(sums), names=names)
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,8 +251,9 @@ class SuffixTree:
 
 def _merged(rows: pa.Table) -> tuple[np.ndarray, ...]:
     """Sorted keys, and the sums of every other column for each."""
-    keys, place = np.unique(rows["key"].to_numpy(), return_inverse=True)
-    return keys, *(np.bincount(place, rows[name].to_numpy(), len(keys)) for name in rows.column_names if name != "key")
+    keys = rows["key"].to_numpy()
+    order, starts = _runs(keys)
+    return keys[order[starts]], *(np.add.reduceat(rows[name].to_numpy()[order], starts) for name in rows.column_names if name != "key")
 
 
 def fit(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
@@ -310,9 +325,10 @@ def score(docs: DataFrame, tree: SuffixTree, others: DataFrame) -> DataFrame:
                 sums += own
                 missing.append((keys[lacks], text[ends][lacks]))
             keys, owner = map(np.concatenate, zip(*missing))
-            cell = keys % buckets * size + owner
-            order = np.argsort(cell, kind="stable")
-            sizes = np.bincount(cell, minlength=buckets * size).reshape(buckets, size)
+            bucket = keys % buckets
+            order = _by_place(owner, size)
+            order = order[_by_place(bucket[order], buckets)]
+            sizes = np.bincount(bucket * size + owner, minlength=buckets * size).reshape(buckets, size)
             cuts = np.r_[0, sizes.sum(axis=1).cumsum()]
             home = int(ids[0] % buckets)
             for one in range(buckets):

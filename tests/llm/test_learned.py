@@ -95,6 +95,13 @@ def test_only_the_longest_sequences_are_saved_before_they_are_judged(spark):
     assert len(set(folder.glob("rdd-*")) - before) == 1 + suffix_tree.DEPTH + 1
 
 
+def test_equal_sequences_are_brought_together():
+    for keys, lengths in ([5, -3, 5, 9, -3, 5], {-3: 2, 5: 3, 9: 1}), ([], {}):
+        keys = np.array(keys, np.int64)
+        order, starts = suffix_tree._runs(keys)
+        assert dict(zip(keys[order[starts]].tolist(), np.diff(starts, append=len(keys)).tolist())) == lengths
+
+
 def test_urls_without_a_rule_follow_those_with_one(spark):
     """Made-up URLs: what the ruled hosts publish tells which paths to block elsewhere."""
     draw = np.random.default_rng(3)
